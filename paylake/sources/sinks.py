@@ -33,7 +33,7 @@ def write_run(
     fmt: str = "parquet",
 ) -> None:
     """Write one run's rows under ``<partition>/run=<run_no>``, replacing a failed attempt."""
-    cols = list(partition_cols or ["event_date"]) + ["run"]
+    cols = list(["event_date"] if partition_cols is None else partition_cols) + ["run"]
     (
         df.withColumn("run", F.lit(run_no).cast("long"))
         .write.format(fmt)
