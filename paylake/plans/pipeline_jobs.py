@@ -33,9 +33,10 @@ GENERATOR_SEED = 42
 
 
 def run_bronze_stream(spark: SparkSession, records_folder: str, cfg: LedgerConfig,
-                      glob: str | None = None) -> DataFrame:
+                      glob: str | None = None, recursive: bool = False) -> DataFrame:
     """Run the Bronze stream over every record available now; return Bronze."""
-    query = start_bronze(spark, read_topic_export(spark, records_folder, glob), cfg, available_now=True)
+    records = read_topic_export(spark, records_folder, glob, recursive=recursive)
+    query = start_bronze(spark, records, cfg, available_now=True)
     query.awaitTermination()
     return spark.read.format(cfg.table_format).load(cfg.bronze)
 

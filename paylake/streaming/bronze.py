@@ -82,10 +82,16 @@ def read_topic(spark: SparkSession, cfg: LedgerConfig) -> DataFrame:
 
 
 def read_topic_export(
-    spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """A folder of exported topic records (Parquet) as a stream of records."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
