@@ -86,6 +86,13 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*EVENT_FIELDS, "event_ts_utc", "event_date", "ingested_at")
 
 
+def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dedup with per-id state kept only within the watermark; ids may pass again."""
+    r = _replay(spark, data_dir)
+    kept = mb.bounded_first_arrivals(r["judged"])
+    return kept.select(*EVENT_FIELDS, "event_ts_utc", "event_date", "ingested_at")
+
+
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the Silver stream writes over the whole Bronze table."""
     r = _replay(spark, data_dir)

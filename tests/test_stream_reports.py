@@ -43,3 +43,44 @@ def test_stream_dedup_keeps_earliest_batch(spark, sf01):
         "WHERE validation_reason IS NULL GROUP BY transaction_id"
     )
     assert_same(got, sf01, sql)
+
+
+def _scripted_bronze(spark):
+    """Seven landing batches of made-up valid events on one day."""
+    import datetime as dt
+
+    from tests.test_streaming_silver import BATCHES
+
+    rows = []
+    for n, batch in enumerate(BATCHES):
+        for tid, hm in batch:
+            rows.append((tid, "1001", 10.0, "USD", f"2024-01-05T{hm}:00Z", dt.datetime(2024, 1, 5, 21, n)))
+    from paylake.schemas import BRONZE_LANDED_SCHEMA
+
+    return spark.createDataFrame(rows, BRONZE_LANDED_SCHEMA)
+
+
+def test_replay_matches_live_stream_on_scripted_feed(spark):
+    from paylake.config import prepare_session
+    from paylake.operators import microbatch as mb
+    from paylake.operators.quality import validate
+
+    prepare_session(spark)
+    r = mb.replay(validate(_scripted_bronze(spark)))
+    assert sorted(x.transaction_id for x in r["kept"].collect()) == ["a", "b", "c", "d", "g", "h", "i"]
+    late = sorted(x.transaction_id for x in r["judged"].where("late").collect())
+    assert late == ["e", "f"]
+    bounded = sorted(x.transaction_id for x in mb.bounded_first_arrivals(r["judged"]).collect())
+    assert bounded == ["a", "a", "b", "c", "d", "g", "h", "i"]
+
+
+def test_bounded_dedup_on_tables(spark, sf01):
+    from pyspark.sql import functions as F
+
+    bounded = sp.stream_dedup_bounded(spark, sf01)
+    unbounded = sp.silver_rows(spark, sf01)
+    ids_b = {r.transaction_id for r in bounded.select("transaction_id").distinct().collect()}
+    ids_u = {r.transaction_id for r in unbounded.select("transaction_id").collect()}
+    assert ids_b == ids_u
+    assert bounded.count() >= unbounded.count()
+    assert bounded.groupBy("transaction_id", "ingested_at").count().where(F.col("count") > 1).count() == 0
