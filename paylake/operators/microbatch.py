@@ -52,18 +52,18 @@ def with_thresholds(
     row per landing batch, whose size follows the landing schedule and not
     the data volume.
     """
-    cols = [BATCH_KEY, "max_event_ts"]
-    rows = summary.select(*cols, F.lit(False).alias("_prior"))
+    rows = summary.withColumn("_prior", F.lit(False))
     if prior is not None:
-        rows = prior.select(*cols, F.lit(True).alias("_prior")).unionByName(rows)
+        rows = prior.select(BATCH_KEY, "max_event_ts", F.lit(True).alias("_prior")).unionByName(
+            rows, allowMissingColumns=True
+        )
     order = Window.orderBy(BATCH_KEY)
     upto_two_before = order.rowsBetween(Window.unboundedPreceding, -2)
     numbered = rows.withColumn("batch_no", F.row_number().over(order) - 1).withColumn(
         "threshold",
         F.max("max_event_ts").over(upto_two_before) - F.expr(f"INTERVAL {delay}"),
     )
-    numbered = numbered.where(~F.col("_prior")).select(BATCH_KEY, "batch_no", "threshold")
-    return summary.join(numbered, BATCH_KEY)
+    return numbered.where(~F.col("_prior")).drop("_prior")
 
 
 def judge_lateness(validated: DataFrame, thresholds: DataFrame) -> DataFrame:
