@@ -67,6 +67,29 @@ def money_total() -> Column:
     )
 
 
+def money_rank_keys() -> dict[str, Column]:
+    """Non-NULL sort keys of a money sum; larger keys mean larger sums.
+
+    ``mk_class`` orders NaN above +Infinity above finite sums above
+    -Infinity above an empty sum; finite sums then compare by their rare
+    oversized double part and their exact decimal part.
+    """
+    nan, pinf, ninf = F.col("m_nan"), F.col("m_pinf"), F.col("m_ninf")
+    klass = (
+        F.when(F.coalesce(F.col("m_n"), F.lit(0)) == 0, F.lit(0))
+        .when((nan > 0) | ((pinf > 0) & (ninf > 0)), F.lit(4))
+        .when(pinf > 0, F.lit(3))
+        .when(ninf > 0, F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    zero = F.lit(0).cast(EXACT_TYPE)
+    return {
+        "mk_class": klass,
+        "mk_huge": F.when(klass == 2, F.coalesce(F.col("m_huge"), F.lit(0.0))).otherwise(F.lit(0.0)),
+        "mk_exact": F.when(klass == 2, F.coalesce(F.col("m_exact"), zero)).otherwise(zero),
+    }
+
+
 def money_order_desc() -> list[Column]:
     """Sort keys that order money sums from largest to smallest, exactly.
 

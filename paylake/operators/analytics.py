@@ -18,6 +18,7 @@ from paylake.functions.money import (
     merge_money_aggs,
     money_aggs,
     money_order_desc,
+    money_rank_keys,
     money_total,
     sum_cents,
 )
@@ -93,9 +94,41 @@ def rank_by_volume(per_user: DataFrame, group: list[str]) -> DataFrame:
     return per_user.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
+def distributed_dense_rank(rows: DataFrame, group: list[str], keys: list[str]) -> DataFrame:
+    """Dense rank of ``keys`` (descending) within ``group``, without whole-group tasks.
+
+    A window partitioned by ``group`` sorts each group in one task, so a
+    group's size bounds the job. Here the distinct key values are
+    range-partitioned on ``(group, keys)``: each range partition ranks its
+    slice locally, the per-partition counts of each group (a table of at
+    most partitions x groups rows) give each slice its offset, and the ranks
+    are joined back to the rows. Every step is bounded by a range partition.
+    """
+    desc = [F.col(k).desc() for k in keys]
+    distinct = rows.select(*group, *keys).distinct()
+    sliced = distinct.repartitionByRange(*[F.col(g) for g in group], *desc).withColumn(
+        "_slice", F.spark_partition_id()
+    )
+    local = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*desc))
+    )
+    counts = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = local.join(offsets.select("_slice", *group, "_offset"), ["_slice", *group]).select(
+        *group, *keys, (F.col("_offset") + F.col("_local")).cast("int").alias("rank")
+    )
+    return rows.join(ranked, [*group, *keys])
+
+
 def rank_users_daily(silver: DataFrame) -> DataFrame:
-    """Every user ranked by daily volume within day and currency."""
-    ranked = rank_by_volume(user_totals(silver), DAY_CURRENCY)
+    """Every user ranked by daily volume within day and currency.
+
+    With no cut, a per-group window would sort every user of a day and
+    currency in one task; the distributed dense rank spreads that work.
+    """
+    per_user = user_totals(silver).withColumns(money_rank_keys())
+    ranked = distributed_dense_rank(per_user, DAY_CURRENCY, ["mk_class", "mk_huge", "mk_exact"])
     return ranked.select(*USER_DAY, money_total().alias("amount_sum"), "tx_count", "rank")
 
 

@@ -27,6 +27,9 @@ from paylake.operators.quality import valid_rows
 from paylake.schemas import EVENT_FIELDS
 
 BATCH_KEY = "ingested_at"
+# Largest batch summary (one row per landing batch) joined by broadcast; a
+# month of two-minute landings is about 21,600 rows.
+MAX_BROADCAST_BATCHES = 2_000_000
 
 
 def batch_summary(validated: DataFrame) -> DataFrame:
@@ -66,16 +69,29 @@ def with_thresholds(
     return numbered.where(~F.col("_prior")).drop("_prior")
 
 
-def judge_lateness(validated: DataFrame, thresholds: DataFrame) -> DataFrame:
+def materialize_summary(thresholds: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the per-batch summary and count its rows.
+
+    The summary is small and read by several consumers; checkpointing it to
+    the cluster's checkpoint folder computes it once, cuts its lineage and
+    gives the row count that decides whether it may be broadcast.
+    """
+    saved = thresholds.checkpoint(eager=True)
+    return saved, saved.count()
+
+
+def judge_lateness(validated: DataFrame, thresholds: DataFrame, n_batches: int | None = None) -> DataFrame:
     """Attach each row's batch number and threshold, and flag late valid rows.
 
-    The threshold side has one row per landing batch; adaptive execution
-    broadcasts it once it has measured it, else the join shuffles on the
-    batch key.
+    The threshold side has one row per landing batch. It is broadcast when
+    its counted size is within ``MAX_BROADCAST_BATCHES``, so a landing batch
+    holding a large share of the rows never lands in one join task; beyond
+    that bound the join shuffles on the batch key.
     """
-    return validated.join(
-        thresholds.select(BATCH_KEY, "batch_no", "threshold"), BATCH_KEY
-    ).withColumn(
+    side = thresholds.select(BATCH_KEY, "batch_no", "threshold")
+    if n_batches is not None and n_batches <= MAX_BROADCAST_BATCHES:
+        side = F.broadcast(side)
+    return validated.join(side, BATCH_KEY).withColumn(
         "late",
         F.col("validation_reason").isNull()
         & F.coalesce(F.col("event_ts_utc") <= F.col("threshold"), F.lit(False)),
@@ -107,8 +123,10 @@ def replay(
     (every row with its batch, threshold and late flag) and ``kept`` (the
     first non-late arrival of each valid id, with its ``ingested_at``).
     """
-    thresholds = with_thresholds(batch_summary(validated), delay, prior)
-    judged = judge_lateness(validated, thresholds)
+    thresholds, n_batches = materialize_summary(
+        with_thresholds(batch_summary(validated), delay, prior)
+    )
+    judged = judge_lateness(validated, thresholds, n_batches)
     candidates = valid_rows(judged.where(~F.col("late"))).select(
         *EVENT_FIELDS, "event_ts_utc", "event_date", BATCH_KEY
     )

@@ -126,13 +126,17 @@ class SilverReplay:
         kept = result["kept"]
         fmt = self.cfg.table_format
         if path_exists(self.spark, self.cfg.silver):
+            kept = kept.checkpoint(eager=True)
             earlier = (
                 self.spark.read.format(fmt)
                 .load(self.cfg.silver)
                 .where(F.col("run") < run_no)
                 .select("transaction_id")
             )
-            kept = kept.join(earlier, "transaction_id", "left_anti")
+            # Ids of this run already in Silver: the scan of Silver's id column
+            # probes this run's ids (the smaller side), so Silver is not shuffled.
+            seen = earlier.join(kept.select("transaction_id"), "transaction_id", "left_semi")
+            kept = kept.join(seen.distinct(), "transaction_id", "left_anti")
         write_run(
             kept.select(*SILVER_COLUMNS, "ingested_at"), self.cfg.silver, run_no, ["event_date"], fmt
         )

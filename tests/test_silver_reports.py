@@ -64,3 +64,26 @@ def test_amount_quantiles_rank_error(spark, sf01):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks, (q, v)
             assert min(abs(k - exact_rank) for k in ranks) <= max(1, 0.01 * len(xs))
+
+
+def test_distributed_dense_rank_matches_window(spark):
+    """Made-up sums with many ties, split over many range partitions."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from paylake.operators.analytics import distributed_dense_rank
+
+    rows = [(g, u, float((u * 7 + g) % 13)) for g in range(3) for u in range(400)]
+    rows += [(5, 0, 1.0)]
+    df = spark.createDataFrame(rows, "g int, u int, k double").repartition(11)
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = distributed_dense_rank(df, ["g"], ["k"])
+        got = {(r.g, r.u): r["rank"] for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    w = Window.partitionBy("g").orderBy(F.col("k").desc())
+    want = {(r.g, r.u): r["rank"] for r in df.withColumn("rank", F.dense_rank().over(w)).collect()}
+    assert got == want
