@@ -158,3 +158,10 @@ SELECT batch_id, event_date, currency, count(*) AS copies,
 FROM gold_daily_appends WHERE batch_id IS NOT NULL
 GROUP BY batch_id, event_date, currency HAVING count(*) > 1
 """
+
+GOLD_TOP_USERS_JOB_SQL = (
+    GOLD_BATCH_TOP_USERS_SQL.replace(
+        "SELECT event_date, currency, user_id, amount_sum, tx_count, rank FROM (",
+        "SELECT commit_version AS batch_id, event_date, currency, user_id, amount_sum, tx_count, rank FROM (",
+    )
+)

@@ -17,7 +17,7 @@ from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.operators import microbatch as mb
 from paylake.operators import synthetic
 from paylake.operators.quality import valid_rows, validate
-from paylake.schemas import BRONZE_COLUMNS, EVENT_FIELDS, SILVER_COLUMNS
+from paylake.schemas import BRONZE_COLUMNS, EVENT_FIELDS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from paylake.sources import topic
 from paylake.sources.sinks import overwrite_partitions
 from paylake.sources.tables import read_table
@@ -122,3 +122,39 @@ def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic valid events sized and timed after the Silver table."""
     prepare_session(spark)
     return synthetic.generate_like(read_table(spark, data_dir, "tx_silver"), GENERATOR_SEED)
+
+
+def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Silver stage over every landed batch; return its quarantine table."""
+    prepare_session(spark)
+    cfg = LedgerConfig(root=shared_work_dir(spark, "quarantine"))
+    SilverReplay(spark, cfg).run(read_table(spark, data_dir, "tx_bronze"))
+    return spark.read.format(cfg.table_format).load(cfg.quarantine).select(*QUARANTINE_COLUMNS)
+
+
+def silver_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver stage's per-landing-batch log: rows in, valid, late, written, threshold."""
+    prepare_session(spark)
+    cfg = LedgerConfig(root=shared_work_dir(spark, "silver-log"))
+    log = SilverReplay(spark, cfg).run(read_table(spark, data_dir, "tx_bronze"))
+    return log.select(
+        "ingested_at",
+        F.col("batch_no").cast("long").alias("batch_no"),
+        "input_rows",
+        "valid_rows",
+        "max_event_ts",
+        "threshold",
+        "late_rows",
+        "written",
+    )
+
+
+def gold_top_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Gold writer over every Silver commit; return its top-users table."""
+    prepare_session(spark)
+    cfg = LedgerConfig(root=shared_work_dir(spark, "gold-top"))
+    silver = read_table(spark, data_dir, "tx_silver")
+    GoldWriter(spark, cfg, batch_col="commit_version").write_batch(silver, 0)
+    return spark.read.parquet(cfg.gold_top_users).select(
+        "batch_id", "event_date", "currency", "user_id", "amount_sum", "tx_count", "rank"
+    )

@@ -192,3 +192,14 @@ FROM per_batch
 )
 
 SILVER_IDS_SQL = _BRONZE_VALIDATED + _KEPT + "SELECT transaction_id, ingested_at FROM kept"
+
+SILVER_REPLAY_LOG_SQL = (
+    _BRONZE_VALIDATED
+    + _KEPT
+    + """
+SELECT n.ingested_at, n.batch_no, n.input_rows, n.valid_rows, n.max_event_ts, n.threshold,
+       (SELECT count(*) FROM judged j WHERE j.ingested_at = n.ingested_at AND j.late) AS late_rows,
+       (SELECT count(*) FROM kept k WHERE k.ingested_at = n.ingested_at) AS written
+FROM numbered n
+"""
+)

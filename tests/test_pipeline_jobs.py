@@ -195,3 +195,22 @@ def test_generator_is_valid_and_repeatable(spark, sf01):
     assert other.join(gen, "transaction_id").count() == 0
     first_ts = gen.agg(F.min(F.to_timestamp("timestamp"))).first()[0]
     assert first_ts >= silver.agg(F.min("event_ts_utc")).first()[0]
+
+
+def test_quarantine_job_holds_every_reject_once(spark, sf01):
+    from paylake.plans import bronze_reports
+
+    got = pj.quarantine_job(spark, sf01)
+    want = bronze_reports.quarantine_rows(spark, sf01)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_silver_replay_log_matches_sql(spark, sf01):
+    assert_same(pj.silver_replay_log(spark, sf01), sf01, sp.SILVER_REPLAY_LOG_SQL)
+
+
+def test_gold_top_users_job_matches_sql(spark, sf01):
+    from paylake.plans import gold_reports
+
+    assert_same(pj.gold_top_users_job(spark, sf01), sf01, gold_reports.GOLD_TOP_USERS_JOB_SQL)
