@@ -36,6 +36,26 @@ class LedgerConfig:
     starting_offsets: str = "earliest"
     extra: dict = field(default_factory=dict)
 
+    @classmethod
+    def from_env(cls, environ: dict | None = None) -> "LedgerConfig":
+        """Settings from environment variables, as the pipeline's jobs are launched.
+
+        ``DATA_ROOT`` (default ``data/<ENV>``, ``ENV`` default ``dev``) roots every
+        table and checkpoint; ``SOURCE_TIMEZONE``, ``ALLOWED_CURRENCIES``,
+        ``KAFKA_BOOTSTRAP_SERVERS``, ``KAFKA_TOPIC`` and ``STARTING_OFFSETS``
+        override the other defaults.
+        """
+        env = os.environ if environ is None else environ
+        root = env.get("DATA_ROOT") or f"data/{env.get('ENV', 'dev')}"
+        return cls(
+            root=root,
+            source_tz=env.get("SOURCE_TIMEZONE", "UTC"),
+            allowed_currencies=env.get("ALLOWED_CURRENCIES", DEFAULT_ALLOWED_CURRENCIES),
+            topic_servers=env.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9094"),
+            topic=env.get("KAFKA_TOPIC", "transactions"),
+            starting_offsets=env.get("STARTING_OFFSETS", "earliest"),
+        )
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 

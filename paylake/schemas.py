@@ -56,3 +56,17 @@ AGGREGATES_DAILY_SCHEMA = StructType(
         StructField("unique_users", LongType(), True),
     ]
 )
+
+# The Bronze table as the Silver stream reads it: the landed event fields
+# and the partition columns the Bronze writer adds.
+BRONZE_STREAM_SCHEMA = StructType(
+    EVENT_SCHEMA.fields
+    + [
+        StructField("event_ts", TimestampType(), True),
+        StructField("event_date", DateType(), True),
+        StructField("run", LongType(), True),
+    ]
+)
+
+# The Silver table as the Gold stream reads it.
+SILVER_STREAM_SCHEMA = SILVER_SCHEMA

@@ -24,3 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a table folder written by one of the pipeline's jobs."""
     return spark.read.format(fmt).load(path)
+
+
+def read_stream(
+    spark: SparkSession,
+    path: str,
+    schema,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A table folder as a stream of its new files, under a declared schema.
+
+    Declaring the schema (partition columns included) lets a stream start
+    before the table has any data.
+    """
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
