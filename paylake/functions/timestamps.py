@@ -24,13 +24,19 @@ ISO_TIMESTAMP_PATTERN = (
 )
 
 
+# A time given to the minute and followed by a zone, which Spark's parser
+# only reads once seconds are spelled out.
+_MINUTES_THEN_ZONE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def parse_event_time(text: Column) -> Column:
     """Timestamp text to an instant; NULL when it does not parse.
 
     Zone-less text is read in the session zone, which ``prepare_session``
     pins to UTC.
     """
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(text))
+    spelled = F.regexp_replace(text, _MINUTES_THEN_ZONE, "$1:00$2")
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(spelled))
 
 
 def shift_from_zone(ts: Column, source_tz: str) -> Column:

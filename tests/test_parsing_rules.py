@@ -36,6 +36,10 @@ SET_CASES = [
     ({"timestamp": "2024-01-05T23:30:00-03:00"}, None),
     ({"timestamp": "2024-01-05 10:00:00"}, None),
     ({"timestamp": "2024-01-05T10:00:00.123Z"}, None),
+    ({"timestamp": "2024-01-05T10:00Z"}, None),
+    ({"timestamp": "2024-01-05T10:00-03:00"}, None),
+    ({"timestamp": "2024-01-05T10:00:00 UTC"}, "TIMESTAMP_INVALID"),
+    ({"timestamp": "2024-1-5T10:00:00Z"}, "TIMESTAMP_INVALID"),
 ]
 RAW_CASES = [("garbage", "MISSING_TRANSACTION_ID"),
              ('{"transaction_id":"t1","amount":', "MISSING_TRANSACTION_ID"),
@@ -65,6 +69,7 @@ def test_set_cases(spark):
     assert got[4].transaction_id == "\t"
     import datetime as dt
     assert got[20].event_ts_utc == dt.datetime(2024, 1, 6, 2, 30)
+    assert got[24].event_ts_utc == dt.datetime(2024, 1, 5, 13, 0)
 
 
 def test_raw_cases_and_payload(spark):
