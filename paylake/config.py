@@ -107,6 +107,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Folders chosen for local-mode sessions that name no checkpoint directory.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
@@ -114,11 +118,8 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     comes from ``spark.checkpoint.dir``; only a local-mode session without
     that setting gets a temporary folder, so tests can run anywhere.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            base = jdir.get()
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = base or _LOCAL_WORK_DIRS.get(spark.sparkContext.applicationId)
     if not base:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -127,8 +128,7 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
                 "so that jobs can write their tables and checkpoints there"
             )
         base = tempfile.mkdtemp(prefix="paylake-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-    elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        _LOCAL_WORK_DIRS[spark.sparkContext.applicationId] = base
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
