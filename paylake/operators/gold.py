@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from paylake.config import DEFAULT_TOP_K
 from paylake.functions.money import (
-    PARTS,
     merge_money_aggs,
     money_aggs,
     money_order_desc,
@@ -170,5 +169,3 @@ def replay_audit(appends: DataFrame) -> DataFrame:
         )
     )
 
-
-STATE_COLUMNS = ["batch_id", *DAY_CURRENCY, "user_id", *PARTS, "tx_count"]

@@ -21,7 +21,7 @@ from paylake.schemas import BRONZE_COLUMNS, EVENT_FIELDS, QUARANTINE_COLUMNS, SI
 from paylake.sources import topic
 from paylake.sources.sinks import overwrite_partitions
 from paylake.sources.tables import read_table
-from paylake.streaming.bronze import read_topic_export, start_bronze
+from paylake.streaming.bronze import BronzeIngest, read_topic_export, start_bronze
 from paylake.streaming.gold import GoldWriter
 from paylake.streaming.silver import SilverReplay
 
@@ -66,8 +66,6 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepare_session(spark)
     cfg = LedgerConfig(root=shared_work_dir(spark, "medallion"))
-    from paylake.streaming.bronze import BronzeIngest
-
     BronzeIngest(spark, cfg).write_batch(read_table(spark, data_dir, "tx_messages"), 0)
     bronze = spark.read.format(cfg.table_format).load(cfg.bronze)
     landed = bronze.select(*EVENT_FIELDS, F.lit(0).cast("timestamp").alias("ingested_at"))

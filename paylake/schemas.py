@@ -46,17 +46,6 @@ SILVER_SCHEMA = StructType(
     ]
 )
 
-AGGREGATES_DAILY_SCHEMA = StructType(
-    [
-        StructField("event_date", DateType(), True),
-        StructField("currency", StringType(), True),
-        StructField("total_amount", DoubleType(), True),
-        StructField("tx_count", LongType(), True),
-        StructField("avg_amount", DoubleType(), True),
-        StructField("unique_users", LongType(), True),
-    ]
-)
-
 # The Bronze table as the Silver stream reads it: the landed event fields
 # and the partition columns the Bronze writer adds.
 BRONZE_STREAM_SCHEMA = StructType(

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylake.config import LedgerConfig
 from paylake.operators import gold
-from paylake.sources.sinks import overwrite_partitions, path_exists, replace_batches
+from paylake.sources.sinks import overwrite_partitions, replace_batches
 
 
 class GoldWriter:
@@ -55,9 +55,6 @@ class GoldWriter:
             gold.cumulative_top_users(state, self.cfg.top_k), self.cfg.gold_cumulative_top_users
         )
 
-    def table(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
-
 
 def start_gold(
     spark: SparkSession,

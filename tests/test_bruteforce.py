@@ -1,6 +1,5 @@
 """Queries without SQL statements, checked against plain Python over the tables."""
 
-import datetime as dt
 import json
 import math
 import os

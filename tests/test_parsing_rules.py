@@ -4,7 +4,6 @@ All messages here are made up for the tests.
 """
 import json
 
-import pytest
 
 from paylake.config import prepare_session
 from paylake.operators import ingest, quality
