@@ -148,26 +148,6 @@ def late_per_batch(summary: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_pass(group):
-    """Walk one id's candidate batches in order, re-admitting it once its state expired.
-
-    A kept copy's state lives until the eviction watermark of a later batch
-    reaches its event time plus the delay; the first copy of the id in a batch
-    whose late threshold is at or past that expiry passes again.
-    """
-    group = group.sort_values("batch_no")
-    keep = []
-    expires = None
-    for row in group.itertuples(index=False):
-        if expires is None or (row.threshold is not None and row.threshold == row.threshold
-                               and expires <= row.threshold):
-            keep.append(True)
-            expires = row.expires_at
-        else:
-            keep.append(False)
-    return group[keep].drop(columns=["batch_no", "threshold", "expires_at", "n_batches"])
-
-
 def bounded_first_arrivals(judged: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
     """Deduplicate with state kept only within the watermark.
 
@@ -176,25 +156,49 @@ def bounded_first_arrivals(judged: DataFrame, delay: str = DEFAULT_WATERMARK_DEL
     passes again in batch ``n`` when its kept copy's event time plus the delay
     is at or before batch ``n``'s late threshold (its state was evicted).
 
-    Each id is first reduced to one candidate per landing batch, so the
-    per-id walk sees at most one row per landing batch; ids that occur in a
-    single batch never leave the JVM.
+    Each id is first reduced to one candidate per landing batch, so an id's
+    candidates number at most the landing batches. They are folded in batch
+    order with Spark's ``aggregate`` higher-order function, carrying the
+    expiry of the last kept copy, so the walk runs in the JVM.
     """
     cols = [*EVENT_FIELDS, "event_ts_utc", "event_date", BATCH_KEY]
+    fields = [c for c in cols if c != "transaction_id"]
     candidates = valid_rows(judged.where(~F.col("late"))).select(*cols, "batch_no", "threshold")
-    fields = [c for c in cols if c not in ("transaction_id", BATCH_KEY)]
     per_batch = (
         candidates.groupBy("transaction_id", "batch_no", "threshold")
-        .agg(F.min(F.struct(F.col(BATCH_KEY), *[F.col(c) for c in fields])).alias("_c"))
-        .select("transaction_id", "batch_no", "threshold", "_c.*")
-        .withColumn("expires_at", F.col("event_ts_utc") + F.expr(f"INTERVAL {delay}"))
+        .agg(F.min(F.struct(*[F.col(c) for c in [BATCH_KEY] + [f for f in fields if f != BATCH_KEY]])).alias("_c"))
+        .select(
+            "transaction_id",
+            F.struct(
+                "batch_no",
+                "threshold",
+                (F.col("_c.event_ts_utc") + F.expr(f"INTERVAL {delay}")).alias("expires_at"),
+                *[F.col(f"_c.{f}").alias(f) for f in fields],
+            ).alias("cand"),
+        )
+    )
+    walked = per_batch.groupBy("transaction_id").agg(
+        F.array_sort(F.collect_list("cand")).alias("cands")
+    )
+
+    def step(acc, cand):
+        passes = acc["expires"].isNull() | (
+            cand["threshold"].isNotNull() & (acc["expires"] <= cand["threshold"])
+        )
+        return F.when(
+            passes,
+            F.struct(
+                cand["expires_at"].alias("expires"),
+                F.concat(acc["kept"], F.array(cand)).alias("kept"),
+            ),
+        ).otherwise(acc)
+
+    start = F.struct(
+        F.lit(None).cast("timestamp").alias("expires"),
+        F.filter(F.col("cands"), lambda c: F.lit(False)).alias("kept"),
     )
-    counted = per_batch.join(
-        per_batch.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n_batches")),
+    kept = walked.select(
         "transaction_id",
+        F.explode(F.aggregate("cands", start, step, lambda acc: acc["kept"])).alias("k"),
     )
-    single = counted.where(F.col("n_batches") == 1).select(*cols)
-    multi = counted.where(F.col("n_batches") > 1)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in multi.select(*cols).schema.fields)
-    walked = multi.groupBy("transaction_id").applyInPandas(_bounded_pass, schema)
-    return single.unionByName(walked.select(*cols))
+    return kept.select("transaction_id", *[F.col(f"k.{f}").alias(f) for f in fields]).select(*cols)

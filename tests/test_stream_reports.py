@@ -84,3 +84,23 @@ def test_bounded_dedup_on_tables(spark, sf01):
     assert ids_b == ids_u
     assert bounded.count() >= unbounded.count()
     assert bounded.groupBy("transaction_id", "ingested_at").count().where(F.col("count") > 1).count() == 0
+
+
+def test_bounded_first_copies_equal_unbounded_rows(spark, data_root):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from paylake.config import prepare_session
+    from paylake.operators import microbatch as mb
+    from paylake.operators.quality import validate
+    from paylake.sources.tables import read_table
+
+    prepare_session(spark)
+    odd = os.path.join(data_root, "odd")
+    r = mb.replay(validate(read_table(spark, odd, "tx_bronze")))
+    bounded = mb.bounded_first_arrivals(r["judged"])
+    first = bounded.withColumn(
+        "n", F.row_number().over(Window.partitionBy("transaction_id").orderBy("ingested_at"))
+    ).where("n = 1").drop("n")
+    kept = r["kept"].select(*first.columns)
+    assert first.exceptAll(kept).count() == 0 and kept.exceptAll(first).count() == 0
