@@ -29,6 +29,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--cumulative", action="store_true")
     parser.add_argument("--bounded-dedup", action="store_true")
     parser.add_argument("--topic-export", help="read topic records from this folder instead of Kafka")
+    parser.add_argument(
+        "--state-partitions", type=int, help="shuffle partitions of a new Silver stream's dedup state"
+    )
     args = parser.parse_args(argv)
 
     spark = prepare_session(SparkSession.builder.appName(f"paylake-{args.stage}").getOrCreate())
@@ -38,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
         queries = [start_bronze(spark, records, cfg, args.available_now)]
     elif args.stage == "silver":
         bronze = read_stream(spark, cfg.bronze, BRONZE_STREAM_SCHEMA, cfg.table_format)
-        queries = list(start_silver(spark, bronze, cfg, args.bounded_dedup, args.available_now))
+        queries = list(
+            start_silver(spark, bronze, cfg, args.bounded_dedup, args.available_now, args.state_partitions)
+        )
     else:
         silver = read_stream(spark, cfg.silver, SILVER_STREAM_SCHEMA, cfg.table_format)
         queries = [start_gold(spark, silver, cfg, args.cumulative, args.available_now)]

@@ -49,14 +49,34 @@ def silver_streams(
     return deduped, quarantined_rows(validated).select(*QUARANTINE_COLUMNS)
 
 
+# State store for the deduplication state: RocksDB keeps it off the JVM heap,
+# so the unbounded id memory grows on local disk rather than executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession, state_partitions: int | None = None) -> None:
+    """Session settings for the stateful Silver stream.
+
+    ``state_partitions`` sets the shuffle partition count, which a stateful
+    query fixes at its first checkpoint; it has no effect on a query that
+    resumes from an existing checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+
+
 def start_silver(
     spark: SparkSession,
     bronze: DataFrame,
     cfg: LedgerConfig,
     bounded: bool = False,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the Silver and quarantine writers over a Bronze stream."""
+    use_rocksdb_state(spark, state_partitions)
     deduped, rejected = silver_streams(bronze, cfg, bounded)
     deduped = deduped.observe("silver_metrics", F.count(F.lit(1)).alias("valid_rows"))
     reason = F.col("validation_reason")

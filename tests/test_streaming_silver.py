@@ -44,7 +44,6 @@ def _stage(spark, folder):
 
 def _run(spark, bounded):
     prepare_session(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
     root = shared_work_dir(spark, "silver-stream")
     feed = os.path.join(root, "feed")
     _stage(spark, feed)
@@ -55,7 +54,9 @@ def _run(spark, bounded):
         .option("pathGlobFilter", "*.parquet")
         .parquet(feed)
     )
-    silver_q, quarantine_q = start_silver(spark, stream, cfg, bounded=bounded, available_now=True)
+    silver_q, quarantine_q = start_silver(
+        spark, stream, cfg, bounded=bounded, available_now=True, state_partitions=2
+    )
     silver_q.awaitTermination()
     quarantine_q.awaitTermination()
     spark.conf.set("spark.sql.shuffle.partitions", "8")
