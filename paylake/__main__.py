@@ -18,7 +18,7 @@ from paylake.config import LedgerConfig, prepare_session
 from paylake.schemas import BRONZE_STREAM_SCHEMA, SILVER_STREAM_SCHEMA
 from paylake.sources.tables import read_stream
 from paylake.streaming.bronze import read_topic, read_topic_export, start_bronze
-from paylake.streaming.gold import start_gold
+from paylake.streaming.gold import GoldWriter, start_gold
 from paylake.streaming.silver import start_silver
 
 
@@ -29,6 +29,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--cumulative", action="store_true")
     parser.add_argument("--bounded-dedup", action="store_true")
     parser.add_argument("--topic-export", help="read topic records from this folder instead of Kafka")
+    parser.add_argument(
+        "--refresh-every", type=int, default=1, help="refresh whole-day Gold tables every N batches"
+    )
     parser.add_argument(
         "--state-partitions", type=int, help="shuffle partitions of a new Silver stream's dedup state"
     )
@@ -46,10 +49,13 @@ def main(argv: list[str] | None = None) -> None:
         )
     else:
         silver = read_stream(spark, cfg.silver, SILVER_STREAM_SCHEMA, cfg.table_format)
-        queries = [start_gold(spark, silver, cfg, args.cumulative, args.available_now)]
+        writer = GoldWriter(spark, cfg, args.cumulative, refresh_every=args.refresh_every)
+        queries = [start_gold(spark, silver, cfg, args.cumulative, args.available_now, writer=writer)]
     if args.available_now:
         for q in queries:
             q.awaitTermination()
+        if args.stage == "gold":
+            writer.refresh_pending()
     else:
         spark.streams.awaitAnyTermination()
 

@@ -18,16 +18,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylake.config import LedgerConfig
 from paylake.operators import gold
-from paylake.sources.sinks import overwrite_partitions, replace_batches
+from paylake.sources.sinks import overwrite_partitions, path_exists, replace_batches, write_run
 
 
 class GoldWriter:
+    """Writes Gold tables for each Silver micro-batch.
+
+    With ``cumulative``, the per-batch per-user totals are upserted every
+    batch, and the whole-day tables are refreshed every ``refresh_every``
+    batches for all dates touched since the last refresh. Refreshing reads a
+    day's worth of per-user state, so on a large feed a refresh every few
+    micro-batches keeps the stream ahead of its input; 1 refreshes every
+    batch. A refresh rewrites whole date partitions and is safe to repeat.
+    """
+
     def __init__(self, spark: SparkSession, cfg: LedgerConfig, cumulative: bool = False,
-                 batch_col: str | None = None):
+                 batch_col: str | None = None, refresh_every: int = 1):
         self.spark = spark
         self.cfg = cfg
         self.cumulative = cumulative
         self.batch_col = batch_col
+        self.refresh_every = max(1, refresh_every)
+        self.touched_log = cfg.path("state/gold_touched_dates")
+        self.refresh_log = cfg.path("state/gold_refreshes")
 
     def _with_batch_id(self, batch_df: DataFrame, batch_id: int) -> DataFrame:
         if self.batch_col and self.batch_col in batch_df.columns:
@@ -43,17 +56,44 @@ class GoldWriter:
             self.spark, gold.batch_top_users(rows, self.cfg.top_k, "batch_id"), self.cfg.gold_top_users
         )
         if self.cumulative:
-            self._update_cumulative(rows)
+            self._update_cumulative(rows, batch_id)
+
+    def _update_cumulative(self, rows: DataFrame, batch_id: int) -> None:
+        replace_batches(self.spark, gold.batch_user_totals(rows, "batch_id"), self.cfg.gold_user_batches)
+        write_run(rows.select("event_date").distinct(), self.touched_log, batch_id, [])
+        last = self._last_refresh()
+        if last is not None and batch_id - last < self.refresh_every:
+            return
+        self.refresh(batch_id, after=last)
 
-    def _update_cumulative(self, rows: DataFrame) -> None:
-        state_path = self.cfg.gold_user_batches
-        replace_batches(self.spark, gold.batch_user_totals(rows, "batch_id"), state_path)
-        touched = [r[0] for r in rows.select("event_date").distinct().collect()]
-        state = self.spark.read.parquet(state_path).where(F.col("event_date").isin(touched))
+    def _last_refresh(self) -> int | None:
+        if not path_exists(self.spark, self.refresh_log):
+            return None
+        return self.spark.read.parquet(self.refresh_log).agg(F.max("run")).first()[0]
+
+    def refresh_pending(self) -> None:
+        """Refresh the dates touched since the last refresh, if any (end of a run)."""
+        if not self.cumulative or not path_exists(self.spark, self.touched_log):
+            return
+        last = self._last_refresh()
+        newest = self.spark.read.parquet(self.touched_log).agg(F.max("run")).first()[0]
+        if newest is not None and (last is None or newest > last):
+            self.refresh(newest, after=last)
+
+    def refresh(self, batch_id: int, after: int | None = None) -> None:
+        """Recompute the whole-day tables for dates touched after the last refresh."""
+        touched = self.spark.read.parquet(self.touched_log)
+        if after is not None:
+            touched = touched.where(F.col("run") > after)
+        dates = [r[0] for r in touched.select("event_date").distinct().collect()]
+        state = self.spark.read.parquet(self.cfg.gold_user_batches).where(
+            F.col("event_date").isin(dates)
+        )
         overwrite_partitions(gold.cumulative_aggregates(state), self.cfg.gold_cumulative_aggregates)
         overwrite_partitions(
             gold.cumulative_top_users(state, self.cfg.top_k), self.cfg.gold_cumulative_top_users
         )
+        write_run(self.spark.createDataFrame([(batch_id,)], "refreshed_at long"), self.refresh_log, batch_id, [])
 
 
 def start_gold(
@@ -62,9 +102,11 @@ def start_gold(
     cfg: LedgerConfig,
     cumulative: bool = False,
     available_now: bool = False,
+    refresh_every: int = 1,
+    writer: GoldWriter | None = None,
 ) -> StreamingQuery:
     """Start the Gold stream over a streaming Silver DataFrame."""
-    writer = GoldWriter(spark, cfg, cumulative)
+    writer = writer or GoldWriter(spark, cfg, cumulative, refresh_every=refresh_every)
     query = silver_stream.writeStream.foreachBatch(writer.write_batch).option(
         "checkpointLocation", cfg.checkpoint("gold")
     )

@@ -81,3 +81,18 @@ def test_per_batch_and_cumulative_worked_example(spark):
     assert (cum.total_amount, cum.tx_count, cum.avg_amount, cum.distinct_users) == (230.0, 5, 46.0, 3)
     top = spark.read.parquet(cfg.gold_cumulative_top_users).collect()
     assert [(r.user_id, r.amount_sum, r.rank) for r in top] == [("u2", 100.0, 1)]
+
+
+def test_refresh_every_few_batches_gives_same_tables(spark, sf001):
+    silver = read_table(spark, sf001, "tx_silver")
+    cfg = LedgerConfig(root=shared_work_dir(spark, "gold-refresh"))
+    writer = GoldWriter(spark, cfg, cumulative=True, batch_col="commit_version", refresh_every=2)
+    cuts = [r[0] for r in silver.select(F.percentile_approx("commit_version", [0.25, 0.5, 0.75])).collect()][0]
+    bounds = [-1, *cuts, 10**12]
+    for i in range(4):
+        piece = silver.where((F.col("commit_version") > bounds[i]) & (F.col("commit_version") <= bounds[i + 1]))
+        writer.write_batch(piece, i)
+    writer.refresh_pending()
+    got = spark.read.parquet(cfg.gold_cumulative_aggregates).select(
+        "event_date", "currency", "total_amount", "tx_count", "avg_amount", "distinct_users")
+    assert_same(got, sf001, gr.GOLD_CUMULATIVE_AGGREGATES_SQL)

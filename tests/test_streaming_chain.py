@@ -17,7 +17,7 @@ def test_live_chain(spark, sf001, monkeypatch):
     monkeypatch.setenv("DATA_ROOT", root)
     main(["bronze", "--available-now", "--topic-export", export])
     main(["silver", "--available-now"])
-    main(["gold", "--available-now", "--cumulative"])
+    main(["gold", "--available-now", "--cumulative", "--refresh-every", "3"])
     cfg = LedgerConfig.from_env()
 
     messages = read_table(spark, sf001, "tx_messages")
