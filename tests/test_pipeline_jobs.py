@@ -214,3 +214,20 @@ def test_gold_top_users_job_matches_sql(spark, sf01):
     from paylake.plans import gold_reports
 
     assert_same(pj.gold_top_users_job(spark, sf01), sf01, gold_reports.GOLD_TOP_USERS_JOB_SQL)
+
+
+def test_bronze_ingest_matches_python_parse_on_odd_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    got = sorted((tuple(r) for r in pj.bronze_ingest(spark, odd).select(*FIELDS).collect()), key=_key)
+    want = sorted((tuple(r) for r in _records(odd)), key=_key)
+    assert [_key(r) for r in got] == [_key(r) for r in want]
+
+
+def test_silver_job_ids_on_odd_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    got = pj.silver_job(spark, odd).select("transaction_id")
+    assert_same(got, odd, "SELECT transaction_id FROM (" + sp.SILVER_IDS_SQL + ")")
+
+
+def test_medallion_on_odd_rows_matches_python(spark, data_root):
+    test_medallion_matches_python_pipeline(spark, os.path.join(data_root, "odd"))
