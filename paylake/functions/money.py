@@ -5,8 +5,11 @@ order of addition, which on a cluster depends on partitioning. Ranking users
 by volume needs equal sums to tie wherever they are computed, so sums are
 kept as a small set of partial aggregates:
 
-* the exact sum of the finite amounts as ``decimal(38,10)`` (each double
-  enters by its shortest decimal spelling, which is how it was sent),
+* the exact sum of the finite amounts, each entering by its shortest
+  decimal spelling (how it was sent): amounts with at most four decimals
+  and below 1e11 in size are summed as whole ten-thousandths in a ``long``
+  (for them ``round(amount * 1e4)`` is exactly that spelling scaled), and
+  the rare others as ``decimal(38,9)``,
 * counts of NaN, +Infinity and -Infinity amounts,
 * a double sum of the rare finite amounts too large for the decimal.
 
@@ -23,23 +26,37 @@ from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(38,10)"
 CENTS_TYPE = "decimal(28,2)"
+# Amounts outside the ten-thousandths path are summed at this precision.
+REST_TYPE = "decimal(38,9)"
+UNITS_PER_ONE = 10_000
+UNITS_LIMIT = 1e11
 
 # Names of the partial-aggregate columns of one money sum.
-PARTS = ["m_n", "m_exact", "m_huge", "m_nan", "m_pinf", "m_ninf"]
+PARTS = ["m_n", "m_units", "m_exact", "m_huge", "m_nan", "m_pinf", "m_ninf"]
 
 
 def is_finite(amount: Column) -> Column:
     return ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
 
 
+def _units(amount: Column) -> tuple[Column, Column]:
+    """Whole ten-thousandths of an amount, and whether that is exact."""
+    scaled = F.round(amount * F.lit(float(UNITS_PER_ONE)))
+    exact = (F.abs(amount) < F.lit(UNITS_LIMIT)) & (scaled / F.lit(float(UNITS_PER_ONE)) == amount)
+    return scaled.cast("long"), exact
+
+
 def money_aggs(amount: Column) -> list[Column]:
     """Partial aggregates of a money column, named by ``PARTS``."""
     finite = is_finite(amount)
-    as_exact = amount.try_cast(EXACT_TYPE)
+    units, in_units = _units(amount)
+    in_units = finite & in_units
+    rest = F.when(finite & ~in_units, amount.try_cast(REST_TYPE))
     return [
         F.count(amount).alias("m_n"),
-        F.sum(F.when(finite, as_exact)).alias("m_exact"),
-        F.sum(F.when(finite & as_exact.isNull(), amount)).alias("m_huge"),
+        F.sum(F.when(in_units, units)).alias("m_units"),
+        F.sum(rest).alias("m_exact"),
+        F.sum(F.when(finite & ~in_units & rest.isNull(), amount)).alias("m_huge"),
         F.count_if(F.isnan(amount)).alias("m_nan"),
         F.count_if(amount == F.lit(float("inf"))).alias("m_pinf"),
         F.count_if(amount == F.lit(float("-inf"))).alias("m_ninf"),
@@ -51,9 +68,18 @@ def merge_money_aggs() -> list[Column]:
     return [F.sum(c).alias(c) for c in PARTS]
 
 
+def exact_sum() -> Column:
+    """The exact sum of the finite amounts below the oversized ones, as a decimal."""
+    units = (F.coalesce(F.col("m_units"), F.lit(0)).cast("decimal(38,0)") / F.lit(UNITS_PER_ONE)).cast(
+        "decimal(30,4)"
+    )
+    rest = F.coalesce(F.col("m_exact"), F.lit(0)).cast("decimal(30,9)")
+    return units + rest
+
+
 def money_total() -> Column:
     """The double total of a money sum, from its partial columns."""
-    n, exact, huge = F.col("m_n"), F.col("m_exact"), F.col("m_huge")
+    n, exact, huge = F.col("m_n"), exact_sum(), F.col("m_huge")
     nan, pinf, ninf = F.col("m_nan"), F.col("m_pinf"), F.col("m_ninf")
     finite_total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(
         huge, F.lit(0.0)
@@ -82,11 +108,11 @@ def money_rank_keys() -> dict[str, Column]:
         .when(ninf > 0, F.lit(1))
         .otherwise(F.lit(2))
     )
-    zero = F.lit(0).cast(EXACT_TYPE)
+    zero = F.lit(0).cast("decimal(36,9)")
     return {
         "mk_class": klass,
         "mk_huge": F.when(klass == 2, F.coalesce(F.col("m_huge"), F.lit(0.0))).otherwise(F.lit(0.0)),
-        "mk_exact": F.when(klass == 2, F.coalesce(F.col("m_exact"), zero)).otherwise(zero),
+        "mk_exact": F.when(klass == 2, exact_sum()).otherwise(zero),
     }
 
 
@@ -105,7 +131,7 @@ def money_order_desc() -> list[Column]:
         .when(ninf > 0, F.lit(1))
         .otherwise(F.lit(2))
     )
-    finite = F.when(klass == 2, F.coalesce(F.col("m_exact"), F.lit(0).cast(EXACT_TYPE)))
+    finite = F.when(klass == 2, exact_sum())
     huge = F.when(klass == 2, F.coalesce(F.col("m_huge"), F.lit(0.0)))
     return [klass.desc(), huge.desc_nulls_last(), finite.desc_nulls_last()]
 
@@ -116,5 +142,21 @@ def cents(amount: Column) -> Column:
 
 
 def sum_cents(amount: Column) -> Column:
-    """Exact sum of the rounded amounts as ``decimal(28,2)``."""
-    return F.sum(cents(amount)).cast(CENTS_TYPE)
+    """Exact sum of the rounded amounts as ``decimal(28,2)``; NULL if none.
+
+    Amounts on the ten-thousandths path are rounded to cents in ``long``
+    arithmetic (half away from zero) and summed as ``long``; the others are
+    rounded and summed as decimals.
+    """
+    finite = is_finite(amount)
+    units, in_units = _units(amount)
+    in_units = finite & in_units
+    whole_cents = F.signum(units).cast("long") * F.floor((F.abs(units) + F.lit(50)) / F.lit(100)).cast("long")
+    fast = F.sum(F.when(in_units, whole_cents))
+    slow = F.sum(F.when(finite & ~in_units, F.round(amount.try_cast(EXACT_TYPE), 2)))
+    fast_dec = (fast.cast("decimal(38,0)") / F.lit(100)).cast(CENTS_TYPE)
+    return (
+        F.when(fast.isNull() & slow.isNull(), F.lit(None).cast(CENTS_TYPE))
+        .otherwise(F.coalesce(fast_dec, F.lit(0).cast(CENTS_TYPE)) + F.coalesce(slow, F.lit(0)).cast(CENTS_TYPE))
+        .cast(CENTS_TYPE)
+    )
