@@ -54,6 +54,34 @@ def partition_layout(spark: SparkSession, path: str, partition_col: str) -> list
     return out
 
 
+def finish_interrupted_swaps(spark: SparkSession, path: str) -> list[str]:
+    """Complete partition swaps that a stopped compaction left half done.
+
+    A partition whose folder was moved aside but not replaced gets the
+    compacted folder when it was fully written, otherwise its old folder
+    back. Returns the partitions restored.
+    """
+    fs, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(f"{path.rstrip('/')}/_compaction")
+    restored = []
+    if not fs.exists(root):
+        return restored
+    for run in fs.listStatus(root):
+        old_root = Path(run.getPath(), "old")
+        if not fs.exists(old_root):
+            continue
+        for moved in fs.listStatus(old_root):
+            name = moved.getPath().getName()
+            live = Path(f"{path.rstrip('/')}/{name}")
+            if fs.exists(live):
+                continue
+            new_dir = Path(run.getPath(), f"new/{name}")
+            fs.rename(new_dir if fs.exists(new_dir) else moved.getPath(), live)
+            restored.append(name)
+    return restored
+
+
 def compact_table(
     spark: SparkSession,
     path: str,
@@ -64,8 +92,10 @@ def compact_table(
     """Compact every partition holding more files than its bytes need.
 
     Returns the partitions rewritten, with their file counts before and the
-    number of files they were rewritten into.
+    number of files they were rewritten into. A swap left half done by an
+    earlier, stopped compaction is completed first.
     """
+    finish_interrupted_swaps(spark, path)
     plan = []
     for p in partition_layout(spark, path, partition_col):
         want = max(1, math.ceil(p["bytes"] / target_file_bytes))
