@@ -88,3 +88,22 @@ def test_restart_adds_nothing(spark):
     quarantine_schema = "transaction_id string, validation_reason string, event_date date"
     assert spark.read.schema(quarantine_schema).parquet(cfg.quarantine).count() == 0
     assert spark.read.parquet(cfg.silver).where(F.col("event_date").isNull()).count() == 0
+
+
+def test_silver_stream_starts_before_bronze_has_data(spark):
+    from paylake.schemas import BRONZE_STREAM_SCHEMA
+    from paylake.sources.tables import read_stream
+
+    prepare_session(spark)
+    root = shared_work_dir(spark, "silver-empty-start")
+    cfg = LedgerConfig(root=root)
+    os.makedirs(cfg.bronze, exist_ok=True)
+    s, q = start_silver(spark, read_stream(spark, cfg.bronze, BRONZE_STREAM_SCHEMA), cfg, available_now=True)
+    s.awaitTermination()
+    q.awaitTermination()
+    rows = [("t1", "1001", 5.0, "USD", "2024-01-05T10:00:00Z", dt.datetime(2024, 1, 5, 10), dt.date(2024, 1, 5), 0)]
+    spark.createDataFrame(rows, BRONZE_STREAM_SCHEMA).write.mode("append").partitionBy("event_date", "run").parquet(cfg.bronze)
+    s, q = start_silver(spark, read_stream(spark, cfg.bronze, BRONZE_STREAM_SCHEMA), cfg, available_now=True)
+    s.awaitTermination()
+    q.awaitTermination()
+    assert [r.transaction_id for r in spark.read.parquet(cfg.silver).collect()] == ["t1"]
