@@ -29,31 +29,38 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five event fields parsed from every topic record."""
     return ingest.parse_events(_table(spark, data_dir, "tx_messages"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic record's text and whether it is JSON."""
     return ingest.decode_messages(_table(spark, data_dir, "tx_messages"))
 
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that are not one JSON object, with their original text."""
     return ingest.malformed_messages(_table(spark, data_dir, "tx_messages"))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset range, records, gaps and redeliveries per topic partition."""
     return ingest.offset_gap_report(_table(spark, data_dir, "tx_messages"))
 
 
 def bronze_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event time and UTC date parsed from the raw timestamp text."""
     bronze = _table(spark, data_dir, "tx_bronze")
     return ingest.add_event_time(bronze).select("timestamp", "event_ts", "event_date")
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze fields after trimming ids and normalising the currency."""
     return quality.normalize(_table(spark, data_dir, "tx_bronze")).select(*EVENT_FIELDS)
 
 
 def utc_event_time(spark: SparkSession, data_dir: str, source_tz: str = REPORT_SOURCE_TZ) -> DataFrame:
+    """Event time shifted from a configured source zone to UTC."""
     shifted = quality.to_utc(_table(spark, data_dir, "tx_bronze"), source_tz)
     return shifted.select(
         "timestamp", "event_ts_utc", F.to_date("event_ts_utc").alias("event_date")
@@ -61,6 +68,7 @@ def utc_event_time(spark: SparkSession, data_dir: str, source_tz: str = REPORT_S
 
 
 def currency_allow_list(spark: SparkSession, data_dir: str, allowed: str = REPORT_ALLOW_LIST) -> DataFrame:
+    """Each distinct currency value, its normal form and its verdict."""
     return quality.currency_allow_list(_table(spark, data_dir, "tx_bronze"), allowed)
 
 
@@ -69,38 +77,46 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Bronze row with its first failing validation rule, or none."""
     return _validated(spark, data_dir).select(*EVENT_FIELDS, "event_ts_utc", "validation_reason")
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows that pass every rule, dated by UTC event time."""
     return quality.valid_rows(_validated(spark, data_dir)).select(
         *EVENT_FIELDS, "event_ts_utc", "event_date"
     )
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected Bronze rows with reason, JSON payload and unshifted date."""
     return quality.quarantined_rows(_validated(spark, data_dir)).select(
         *EVENT_FIELDS, "event_ts_utc", "validation_reason", "raw_payload", "event_date"
     )
 
 
 def split_valid_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of the valid and quarantine branches."""
     return quality.branch_counts(_validated(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected Bronze rows per validation reason."""
     return quality.reason_counts(_validated(spark, data_dir))
 
 
 def dq_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Bronze date: rows in, valid, rejects per reason, duplicates, reject rate."""
     return quality.dq_daily_metrics(_table(spark, data_dir, "tx_bronze"))
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ids that arrive more than once, with copies, versions and span."""
     return quality.duplicate_transactions(_table(spark, data_dir, "tx_bronze"))
 
 
 def late_arrival_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival-delay percentiles per landing day."""
     return quality.late_arrival_quantiles(_table(spark, data_dir, "tx_bronze"))
 
 
@@ -135,7 +151,7 @@ SELECT currency, upper(trim(currency, ' ')) AS currency_norm,
 FROM (SELECT DISTINCT currency FROM tx_bronze)
 """
 
-_VALIDATED = f"""
+BRONZE_VALIDATED_SQL = f"""
 WITH normalized AS (
   SELECT trim(transaction_id, ' ') AS transaction_id, trim(user_id, ' ') AS user_id,
          amount, upper(trim(currency, ' ')) AS currency, timestamp, ingested_at,
@@ -153,7 +169,7 @@ validated AS (
 """
 
 VALIDATE_EVENTS_SQL = (
-    _VALIDATED
+    BRONZE_VALIDATED_SQL
     + """
 SELECT transaction_id, user_id, amount, currency, timestamp, event_ts_utc, validation_reason
 FROM validated
@@ -161,7 +177,7 @@ FROM validated
 )
 
 VALID_ROWS_SQL = (
-    _VALIDATED
+    BRONZE_VALIDATED_SQL
     + """
 SELECT transaction_id, user_id, amount, currency, timestamp, event_ts_utc,
        CAST(event_ts_utc AS DATE) AS event_date
@@ -170,7 +186,7 @@ FROM validated WHERE validation_reason IS NULL
 )
 
 SPLIT_VALID_REJECTED_SQL = (
-    _VALIDATED
+    BRONZE_VALIDATED_SQL
     + """
 SELECT 'valid' AS branch, count_if(validation_reason IS NULL) AS n_rows FROM validated
 UNION ALL
@@ -179,7 +195,7 @@ SELECT 'quarantine', count_if(validation_reason IS NOT NULL) FROM validated
 )
 
 REJECT_REASON_COUNTS_SQL = (
-    _VALIDATED
+    BRONZE_VALIDATED_SQL
     + """
 SELECT validation_reason, count(*) AS count FROM validated
 WHERE validation_reason IS NOT NULL GROUP BY validation_reason
@@ -187,7 +203,7 @@ WHERE validation_reason IS NOT NULL GROUP BY validation_reason
 )
 
 DQ_DAILY_METRICS_SQL = (
-    _VALIDATED
+    BRONZE_VALIDATED_SQL
     + """
 , dated AS (SELECT *, CAST(event_ts_utc AS DATE) AS event_date FROM validated)
 SELECT event_date, count(*) AS input_rows,
@@ -207,7 +223,7 @@ FROM dated GROUP BY event_date
 )
 
 DUPLICATE_TRANSACTIONS_SQL = (
-    _VALIDATED
+    BRONZE_VALIDATED_SQL
     + """
 SELECT transaction_id, count(*) AS copies,
        count(DISTINCT (user_id, CASE WHEN isnan(amount) THEN 'nan' ELSE CAST(amount AS VARCHAR) END,

@@ -71,6 +71,7 @@ def _cumulative(spark: SparkSession, data_dir: str) -> GoldWriter:
 
 
 def gold_cumulative_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-day totals per currency kept by the cumulative Gold writer."""
     writer = _cumulative(spark, data_dir)
     return spark.read.parquet(writer.cfg.gold_cumulative_aggregates).select(
         "event_date", "currency", "total_amount", "tx_count", "avg_amount", "distinct_users"
@@ -78,6 +79,7 @@ def gold_cumulative_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_cumulative_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-day top users kept by the cumulative Gold writer."""
     writer = _cumulative(spark, data_dir)
     return spark.read.parquet(writer.cfg.gold_cumulative_top_users).select(
         "event_date", "currency", "user_id", "amount_sum", "tx_count", "rank"
@@ -85,11 +87,13 @@ def gold_cumulative_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rollup_from_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True daily totals rebuilt from appended per-batch Gold rows."""
     prepare_session(spark)
     return gold.rollup_from_appends(read_table(spark, data_dir, "gold_daily_appends"))
 
 
 def gold_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold batches appended more than once, and whether the copies agree."""
     prepare_session(spark)
     return gold.replay_audit(read_table(spark, data_dir, "gold_daily_appends"))
 

@@ -15,31 +15,38 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each ledger table."""
     prepare_session(spark)
     return profile.row_counts({t: read_table(spark, data_dir, t) for t in LEDGER_TABLES})
 
 
 def partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct Silver event dates, ascending."""
     return profile.partition_values(_silver(spark, data_dir))
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per event date and their share."""
     return profile.partition_row_counts(_silver(spark, data_dir))
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten Silver rows with the smallest transaction ids."""
     return profile.preview(_silver(spark, data_dir), 10, "transaction_id")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver table's schema, preview, row count and partitions in one report."""
     return profile.profile(_silver(spark, data_dir), 10, "transaction_id")
 
 
 def data_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files a scan of Silver reads, with rows and bytes per file."""
     return profile.data_files(_silver(spark, data_dir))
 
 
 def silver_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Silver row that breaks a validation or deduplication promise."""
     return profile.silver_integrity_check(_silver(spark, data_dir))
 
 

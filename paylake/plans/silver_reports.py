@@ -21,54 +21,67 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aggregates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per currency: sum, count, mean, and the non-NULL user count."""
     return analytics.aggregates_daily(_silver(spark, data_dir))
 
 
 def aggregates_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per currency with a true distinct-user count."""
     return analytics.aggregates_daily_distinct(_silver(spark, data_dir))
 
 
 def aggregates_daily_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per currency in exact cents (NaN and Infinity left out)."""
     return analytics.aggregates_daily_exact(_silver(spark, data_dir))
 
 
 def user_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and transaction count per day, currency and user."""
     return analytics.user_daily_totals(_silver(spark, data_dir))
 
 
 def rank_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user dense-ranked by daily volume within day and currency."""
     return analytics.rank_users_daily(_silver(spark, data_dir))
 
 
 def top_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users among the ten largest distinct daily volumes per day and currency."""
     return analytics.top_users_daily(_silver(spark, data_dir))
 
 
 def top_users_daily_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top users per day and currency ranked on exact cent sums."""
     return analytics.top_users_daily_exact(_silver(spark, data_dir))
 
 
 def top_users_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top users per currency over every date held in Silver."""
     return analytics.top_users_period(_silver(spark, data_dir))
 
 
 def user_totals_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and currency: volume, count, first and last event, active days."""
     return analytics.user_totals_period(_silver(spark, data_dir))
 
 
 def currency_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each currency's share of the day's transaction count."""
     return analytics.currency_share_daily(_silver(spark, data_dir))
 
 
 def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct users per day and currency."""
     return analytics.approx_distinct_users_daily(_silver(spark, data_dir))
 
 
 def amount_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p95 and p99 of finite amounts per day and currency."""
     return analytics.amount_quantiles_daily(_silver(spark, data_dir))
 
 
 def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with at least 1% of their currency's transactions over the period."""
     return analytics.heavy_users(_silver(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.config import prepare_session
+from paylake.plans.bronze_reports import BRONZE_VALIDATED_SQL
 from paylake.operators import microbatch as mb
 from paylake.operators.quality import valid_rows, validate
 from paylake.schemas import EVENT_FIELDS
@@ -24,6 +25,7 @@ def _replay(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def watermark_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing batch: rows, valid rows, latest event, threshold, late rows."""
     r = _replay(spark, data_dir)
     return mb.late_per_batch(r["summary"], r["judged"]).select(
         "ingested_at",
@@ -37,6 +39,7 @@ def watermark_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows the Silver stream drops as late, with their threshold."""
     r = _replay(spark, data_dir)
     return r["judged"].where(F.col("late")).select(
         "transaction_id", "event_ts_utc", "ingested_at", "threshold"
@@ -44,6 +47,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each landing batch adds to Silver."""
     r = _replay(spark, data_dir)
     return mb.written_per_batch(r["summary"], r["kept"]).select(
         "ingested_at", F.col("written").alias("valid_rows")
@@ -66,6 +70,7 @@ def quarantine_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing batch: rows in = written + quarantined + duplicates + late."""
     r = _replay(spark, data_dir)
     counts = mb.late_per_batch(mb.written_per_batch(r["summary"], r["kept"]), r["judged"])
     return counts.select(
@@ -102,23 +107,9 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same per-batch semantics in SQL: batches numbered in landing order,
 # thresholds from the running maximum of batches up to n-2, first non-late
 # arrival per id.
-_BRONZE_VALIDATED = """
-WITH normalized AS (
-  SELECT trim(transaction_id, ' ') AS transaction_id, trim(user_id, ' ') AS user_id,
-         amount, upper(trim(currency, ' ')) AS currency, timestamp, ingested_at,
-         CASE WHEN regexp_full_match(timestamp,
-           '[0-9]{4}(-[0-9]{2}(-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?')
-         THEN TRY_CAST(timestamp AS TIMESTAMPTZ) END AS event_ts_utc
-  FROM tx_bronze),
-validated AS (
-  SELECT *, CASE
-      WHEN coalesce(transaction_id, '') = '' THEN 'MISSING_TRANSACTION_ID'
-      WHEN coalesce(user_id, '') = '' THEN 'MISSING_USER_ID'
-      WHEN amount IS NULL THEN 'AMOUNT_NULL'
-      WHEN amount <= 0 THEN 'AMOUNT_NON_POSITIVE'
-      WHEN coalesce(currency, '') NOT IN ('USD', 'ARS', 'EUR') THEN 'CURRENCY_INVALID'
-      WHEN event_ts_utc IS NULL THEN 'TIMESTAMP_INVALID' END AS validation_reason
-  FROM normalized),
+_BRONZE_VALIDATED = (
+    BRONZE_VALIDATED_SQL.rstrip()
+    + """,
 batches AS (
   SELECT ingested_at, count(*) AS input_rows, count_if(validation_reason IS NULL) AS valid_rows,
          max(CASE WHEN validation_reason IS NULL THEN event_ts_utc END) AS max_event_ts
@@ -133,6 +124,7 @@ judged AS (
          v.validation_reason IS NULL AND coalesce(v.event_ts_utc <= n.threshold, false) AS late
   FROM validated v JOIN numbered n USING (ingested_at))
 """
+)
 
 WATERMARK_PER_BATCH_SQL = (
     _BRONZE_VALIDATED
