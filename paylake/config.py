@@ -131,3 +131,9 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(base.rstrip("/") + "/rdd")
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder, chosen as in ``shared_work_dir``."""
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        shared_work_dir(spark, "checkpoint")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.config import DEFAULT_WATERMARK_DELAY
+from paylake.config import DEFAULT_WATERMARK_DELAY, ensure_checkpoint_dir
 from paylake.operators.quality import valid_rows
 from paylake.schemas import EVENT_FIELDS
 
@@ -76,6 +76,7 @@ def materialize_summary(thresholds: DataFrame) -> tuple[DataFrame, int]:
     the cluster's checkpoint folder computes it once, cuts its lineage and
     gives the row count that decides whether it may be broadcast.
     """
+    ensure_checkpoint_dir(thresholds.sparkSession)
     saved = thresholds.checkpoint(eager=True)
     return saved, saved.count()
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.config import ensure_checkpoint_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -71,6 +73,7 @@ def replace_batches(
     rows are checkpointed to the cluster's checkpoint folder before the
     overwrite, so the write never reads the files it replaces.
     """
+    ensure_checkpoint_dir(spark)
     rows = rows.checkpoint(eager=True)
     if path_exists(spark, path):
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
