@@ -24,6 +24,7 @@ from paylake.sources.tables import read_table
 from paylake.streaming.bronze import BronzeIngest, read_topic_export, start_bronze
 from paylake.streaming.gold import GoldWriter
 from paylake.streaming.silver import SilverReplay
+from paylake.plans.stream_reports import STREAM_DEDUP_SQL
 
 # Date range rebuilt by the Silver backfill report.
 BACKFILL_FIRST = dt.date(2025, 6, 10)
@@ -156,3 +157,10 @@ def gold_top_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(cfg.gold_top_users).select(
         "batch_id", "event_date", "currency", "user_id", "amount_sum", "tx_count", "rank"
     )
+
+
+SILVER_BACKFILL_SQL = (
+    "SELECT * FROM ("
+    + STREAM_DEDUP_SQL
+    + ") WHERE event_date BETWEEN DATE '2025-06-10' AND DATE '2025-06-12'"
+).replace(", f.ingested_at", "")

@@ -195,3 +195,25 @@ SELECT n.ingested_at, n.batch_no, n.input_rows, n.valid_rows, n.max_event_ts, n.
 FROM numbered n
 """
 )
+
+# Whole Silver rows: the kept copy of an id is the smallest
+# (ingested_at, user_id, amount, currency, timestamp, event_ts_utc, event_date)
+# among its earliest non-late valid copies, as the job orders them.
+_FIRST_COPY = """
+SELECT transaction_id, f.user_id, f.amount, f.currency, f.timestamp, f.event_ts_utc,
+       f.event_date{extra}
+FROM (
+  SELECT transaction_id,
+         min(struct_pack(ingested_at := ingested_at, user_id := user_id, amount := amount,
+                         currency := currency, timestamp := timestamp,
+                         event_ts_utc := event_ts_utc,
+                         event_date := CAST(event_ts_utc AS DATE))) AS f
+  FROM {source} WHERE validation_reason IS NULL{late}
+  GROUP BY transaction_id)
+"""
+
+SILVER_JOB_SQL = _BRONZE_VALIDATED + _FIRST_COPY.format(extra="", source="judged", late=" AND NOT late")
+
+STREAM_DEDUP_SQL = BRONZE_VALIDATED_SQL + _FIRST_COPY.format(
+    extra=", f.ingested_at", source="validated", late=""
+)

@@ -104,3 +104,13 @@ def test_bounded_first_copies_equal_unbounded_rows(spark, data_root):
     ).where("n = 1").drop("n")
     kept = r["kept"].select(*first.columns)
     assert first.exceptAll(kept).count() == 0 and kept.exceptAll(first).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_whole_silver_rows_match_sql(spark, data_root, folder):
+    from paylake.plans import pipeline_jobs as pj
+
+    d = os.path.join(data_root, folder)
+    assert_same(sp.stream_dedup(spark, d), d, sp.STREAM_DEDUP_SQL)
+    assert_same(pj.silver_job(spark, d), d, sp.SILVER_JOB_SQL)
+    assert_same(pj.silver_backfill(spark, d), d, pj.SILVER_BACKFILL_SQL)
