@@ -164,3 +164,6 @@ SILVER_BACKFILL_SQL = (
     + STREAM_DEDUP_SQL
     + ") WHERE event_date BETWEEN DATE '2025-06-10' AND DATE '2025-06-12'"
 ).replace(", f.ingested_at", "")
+
+# Publishing and parsing back gives every Silver event unchanged.
+PUBLISH_ROUNDTRIP_SQL = "SELECT transaction_id, user_id, amount, currency, timestamp FROM tx_silver"
