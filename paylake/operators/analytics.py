@@ -284,3 +284,32 @@ def heavy_users(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(F.col("est_share") >= min_share)
         .select("currency", "user_id", "est_share")
     )
+
+
+def commit_latency_daily(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Seconds from event time to Silver commit, per UTC commit day.
+
+    Exact row count, mean and maximum; median, p95 and p99 from Spark's
+    mergeable quantile sketch (rank error at most n / ``accuracy``).
+    """
+    lag = (F.unix_micros("commit_ts") - F.unix_micros("event_ts_utc")) / F.lit(1_000_000.0)
+    q = F.percentile_approx("lag_s", [0.5, 0.95, 0.99], accuracy)
+    return (
+        silver.select(F.to_date("commit_ts").alias("commit_date"), lag.alias("lag_s"))
+        .groupBy("commit_date")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg("lag_s").alias("mean_lag_s"),
+            q.alias("q"),
+            F.max("lag_s").alias("max_lag_s"),
+        )
+        .select(
+            "commit_date",
+            "n_rows",
+            "mean_lag_s",
+            F.col("q")[0].alias("p50_lag_s"),
+            F.col("q")[1].alias("p95_lag_s"),
+            F.col("q")[2].alias("p99_lag_s"),
+            "max_lag_s",
+        )
+    )

@@ -169,3 +169,32 @@ def replay_audit(appends: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def reconcile_with_silver(silver: DataFrame, appends: DataFrame) -> DataFrame:
+    """Silver's daily totals against the Gold rollup of appended batches.
+
+    One row per (date, currency) present on either side, with both counts
+    and totals and their differences (Gold minus Silver); a missing side
+    counts as zero. Both sides are aggregated before the full outer join,
+    so the join holds one row per date and currency.
+    """
+    s = silver.groupBy(*DAY_CURRENCY).agg(
+        *money_aggs(F.col("amount")), F.count(F.lit(1)).alias("silver_tx_count")
+    ).select(*DAY_CURRENCY, "silver_tx_count", money_total().alias("silver_total"))
+    g = rollup_from_appends(appends).select(
+        *DAY_CURRENCY,
+        F.col("tx_count").alias("gold_tx_count"),
+        F.col("total_amount").alias("gold_total"),
+    )
+    joined = s.join(g, DAY_CURRENCY, "full")
+    zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
+    return joined.select(
+        *DAY_CURRENCY,
+        F.coalesce("silver_tx_count", zero_l).alias("silver_tx_count"),
+        F.coalesce("gold_tx_count", zero_l).alias("gold_tx_count"),
+        (F.coalesce("gold_tx_count", zero_l) - F.coalesce("silver_tx_count", zero_l)).alias("tx_count_diff"),
+        F.coalesce("silver_total", zero_d).alias("silver_total"),
+        F.coalesce("gold_total", zero_d).alias("gold_total"),
+        (F.coalesce("gold_total", zero_d) - F.coalesce("silver_total", zero_d)).alias("total_diff"),
+    )

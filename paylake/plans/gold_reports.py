@@ -169,3 +169,26 @@ GOLD_TOP_USERS_JOB_SQL = (
         "SELECT commit_version AS batch_id, event_date, currency, user_id, amount_sum, tx_count, rank FROM (",
     )
 )
+
+
+def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's daily counts and totals against the Gold rollup, with differences."""
+    prepare_session(spark)
+    return gold.reconcile_with_silver(
+        read_table(spark, data_dir, "tx_silver"), read_table(spark, data_dir, "gold_daily_appends")
+    )
+
+
+GOLD_SILVER_RECONCILIATION_SQL = f"""
+WITH s AS (
+  SELECT event_date, currency, count(*) AS silver_tx_count,
+         {_MONEY.format(c='amount')} AS silver_total
+  FROM tx_silver GROUP BY event_date, currency),
+g AS ({GOLD_ROLLUP_FROM_APPENDS_SQL})
+SELECT coalesce(s.event_date, g.event_date) AS event_date, coalesce(s.currency, g.currency) AS currency,
+       coalesce(silver_tx_count, 0) AS silver_tx_count, coalesce(g.tx_count, 0) AS gold_tx_count,
+       coalesce(g.tx_count, 0) - coalesce(silver_tx_count, 0) AS tx_count_diff,
+       coalesce(silver_total, 0.0) AS silver_total, coalesce(g.total_amount, 0.0) AS gold_total,
+       coalesce(g.total_amount, 0.0) - coalesce(silver_total, 0.0) AS total_diff
+FROM s FULL OUTER JOIN g ON s.event_date = g.event_date AND s.currency = g.currency
+"""

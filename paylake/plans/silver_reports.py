@@ -180,3 +180,8 @@ SELECT currency, user_id, est_share FROM (
   FROM tx_silver GROUP BY currency, user_id)
 WHERE est_share >= 0.01
 """
+
+
+def commit_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from event time to Silver commit per commit day: mean, percentiles, maximum."""
+    return analytics.commit_latency_daily(_silver(spark, data_dir))

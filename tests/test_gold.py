@@ -96,3 +96,9 @@ def test_refresh_every_few_batches_gives_same_tables(spark, sf001):
     got = spark.read.parquet(cfg.gold_cumulative_aggregates).select(
         "event_date", "currency", "total_amount", "tx_count", "avg_amount", "distinct_users")
     assert_same(got, sf001, gr.GOLD_CUMULATIVE_AGGREGATES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gold_silver_reconciliation_matches_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same(gr.gold_silver_reconciliation(spark, d), d, gr.GOLD_SILVER_RECONCILIATION_SQL)

@@ -87,3 +87,23 @@ def test_distributed_dense_rank_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("k").desc())
     want = {(r.g, r.u): r["rank"] for r in df.withColumn("rank", F.dense_rank().over(w)).collect()}
     assert got == want
+
+
+def test_commit_latency_rank_error(spark, sf01):
+    import math
+
+    rows = duck_rows(
+        sf01,
+        "SELECT CAST(commit_ts AS DATE), list((epoch_us(commit_ts) - epoch_us(event_ts_utc)) / 1e6 "
+        "ORDER BY epoch_us(commit_ts) - epoch_us(event_ts_utc)) FROM tx_silver GROUP BY 1",
+    )
+    exact = {d: xs for d, xs in rows}
+    out = sr.commit_latency_daily(spark, sf01).collect()
+    assert {r.commit_date for r in out} == set(exact)
+    for r in out:
+        xs = exact[r.commit_date]
+        assert r.n_rows == len(xs) and math.isclose(r.max_lag_s, xs[-1], abs_tol=1e-6)
+        assert math.isclose(r.mean_lag_s, sum(xs) / len(xs), rel_tol=1e-9, abs_tol=1e-6)
+        for q, v in ((0.5, r.p50_lag_s), (0.95, r.p95_lag_s), (0.99, r.p99_lag_s)):
+            ranks = [i + 1 for i, x in enumerate(xs) if math.isclose(x, v, abs_tol=1e-6)]
+            assert ranks and min(abs(k - math.ceil(q * len(xs))) for k in ranks) <= max(1, 0.01 * len(xs))
