@@ -16,6 +16,19 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
+# Text shaped like one JSON object: braces first and last, white space around.
+OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+
+
+def has_object_shape(text: Column) -> Column:
+    """Starts with ``{`` and ends with ``}``, white space aside.
+
+    Spark's JSON reader stops after the first complete value, so text with
+    junk after an object would otherwise read as that object.
+    """
+    return text.rlike(OBJECT_SHAPE)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object under the event parser's rules.
 
@@ -23,12 +36,18 @@ def is_json_object(text: Column) -> Column:
     events, so an object holding ``NaN`` or ``Infinity`` counts as an object
     exactly when the event parser would read its fields.
     """
-    return F.from_json(text, "map<string,string>").isNotNull()
+    return has_object_shape(text) & F.from_json(text, "map<string,string>").isNotNull()
+
+
+# Text shaped like one JSON value of any kind, white space around.
+VALUE_SHAPE = (
+    r'^[ \t\n\r]*(\{[\s\S]*\}|\[[\s\S]*\]|"[\s\S]*"|-?[0-9][0-9.eE+-]*|true|false|null)[ \t\n\r]*$'
+)
 
 
 def is_json_value(text: Column) -> Column:
     """True when the text is a JSON value of any kind: object, array, scalar."""
-    return is_json_object(text) | F.try_parse_json(text).isNotNull()
+    return is_json_object(text) | (text.rlike(VALUE_SHAPE) & F.try_parse_json(text).isNotNull())
 
 
 def json_payload(fields: list[str]) -> Column:

@@ -41,6 +41,9 @@ SET_CASES = [
     ({"timestamp": "2024-1-5T10:00:00Z"}, "TIMESTAMP_INVALID"),
 ]
 RAW_CASES = [("garbage", "MISSING_TRANSACTION_ID"),
+             ('{"transaction_id":"t1","user_id":1,"amount":1,"currency":"USD","timestamp":"2024"} tail',
+              "MISSING_TRANSACTION_ID"),
+             (' {"transaction_id":"t1","user_id":1,"amount":1,"currency":"USD","timestamp":"2024"}\n', None),
              ('{"transaction_id":"t1","amount":', "MISSING_TRANSACTION_ID"),
              ('[{"transaction_id":"t1"}]', "MISSING_TRANSACTION_ID")]
 
@@ -111,12 +114,15 @@ def test_number_text_and_non_finite(spark):
 
 
 def test_decode_and_malformed(spark):
-    values = [b'{"a":1}', b"[1,2]", b"garbage", None, b"\xff\xfe{", b'{"amount": NaN}', b'"s"', b'{"a":']
+    values = [b'{"a":1}', b"[1,2]", b"garbage", None, b"\xff\xfe{", b'{"amount": NaN}', b'"s"', b'{"a":',
+              b'{"a":1} tail', b"[1] x", b" 12 ", b"null"]
     prepare_session(spark)
     rows = [(0, i, v, None) for i, v in enumerate(values)]
     msgs = spark.createDataFrame(rows, "topic_part int, msg_offset long, msg_value binary, broker_ts timestamp")
     dec = {r.msg_offset: r for r in ingest.decode_messages(msgs).collect()}
-    assert [dec[i].is_json for i in range(len(values))] == [True, True, False, None, False, True, True, False]
+    assert [dec[i].is_json for i in range(len(values))] == [
+        True, True, False, None, False, True, True, False, False, False, True, True]
     assert dec[4].text == "��{"
     mal = {r.msg_offset: r.kind for r in ingest.malformed_messages(msgs).collect()}
-    assert mal == {1: "not_object", 2: "not_json", 3: "null", 4: "not_utf8", 6: "not_object", 7: "not_json"}
+    assert mal == {1: "not_object", 2: "not_json", 3: "null", 4: "not_utf8", 6: "not_object", 7: "not_json",
+                   8: "not_json", 9: "not_json", 10: "not_object", 11: "not_object"}
