@@ -16,17 +16,23 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-# Text shaped like one JSON object: braces first and last, white space around.
-OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+# JSON white space, trimmed before looking at a value's first and last characters.
+JSON_SPACE = " \t\n\r"
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(JSON_SPACE))
 
 
 def has_object_shape(text: Column) -> Column:
     """Starts with ``{`` and ends with ``}``, white space aside.
 
     Spark's JSON reader stops after the first complete value, so text with
-    junk after an object would otherwise read as that object.
+    junk after an object would otherwise read as that object. Comparing the
+    first and last characters is far cheaper than a pattern match.
     """
-    return text.rlike(OBJECT_SHAPE)
+    t = _trimmed(text)
+    return t.startswith("{") & t.endswith("}")
 
 
 def is_json_object(text: Column) -> Column:
@@ -39,15 +45,20 @@ def is_json_object(text: Column) -> Column:
     return has_object_shape(text) & F.from_json(text, "map<string,string>").isNotNull()
 
 
-# Text shaped like one JSON value of any kind, white space around.
-VALUE_SHAPE = (
-    r'^[ \t\n\r]*(\{[\s\S]*\}|\[[\s\S]*\]|"[\s\S]*"|-?[0-9][0-9.eE+-]*|true|false|null)[ \t\n\r]*$'
-)
+def _value_shape(text: Column) -> Column:
+    """First and last characters fit one JSON value of some kind."""
+    t = _trimmed(text)
+    return (
+        (t.startswith("[") & t.endswith("]"))
+        | (t.startswith('"') & t.endswith('"') & (F.length(t) >= 2))
+        | t.isin("true", "false", "null")
+        | t.rlike(r"^-?[0-9][0-9.eE+-]*$")
+    )
 
 
 def is_json_value(text: Column) -> Column:
     """True when the text is a JSON value of any kind: object, array, scalar."""
-    return is_json_object(text) | (text.rlike(VALUE_SHAPE) & F.try_parse_json(text).isNotNull())
+    return is_json_object(text) | (_value_shape(text) & F.try_parse_json(text).isNotNull())
 
 
 def json_payload(fields: list[str]) -> Column:
