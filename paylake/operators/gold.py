@@ -75,6 +75,32 @@ def batch_top_users(
     return rank_top(per_user, group, k)
 
 
+def aggregates_from_user_totals(per_user: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Per-batch daily totals derived from per-batch per-user totals.
+
+    ``unique_users`` keeps its per-row meaning: the rows with a non-NULL
+    user, which is the transaction count of the non-NULL user rows.
+    """
+    keys = [batch_col, *DAY_CURRENCY]
+    return (
+        per_user.groupBy(*keys)
+        .agg(
+            *merge_money_aggs(),
+            F.sum("tx_count").alias("tx_count"),
+            F.sum(F.when(F.col("user_id").isNotNull(), F.col("tx_count")).otherwise(F.lit(0))).alias(
+                "unique_users"
+            ),
+        )
+        .select(
+            *keys,
+            money_total().alias("total_amount"),
+            "tx_count",
+            (money_total() / F.col("tx_count")).alias("avg_amount"),
+            "unique_users",
+        )
+    )
+
+
 def merge_user_totals(state: DataFrame) -> DataFrame:
     """Whole-day per-user totals from per-batch state rows."""
     return state.groupBy(*DAY_CURRENCY, "user_id").agg(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paylake.config import LedgerConfig
+from paylake.config import LedgerConfig, ensure_checkpoint_dir
 from paylake.operators import gold
 from paylake.sources.sinks import overwrite_partitions, path_exists, replace_batches, write_run
 
@@ -51,16 +51,22 @@ class GoldWriter:
         if batch_df.isEmpty():
             return
         rows = self._with_batch_id(batch_df, batch_id)
-        replace_batches(self.spark, gold.batch_aggregates(rows, "batch_id"), self.cfg.gold_aggregates)
+        # One pass over the batch: per-user totals feed the daily totals, the
+        # top users and (when cumulative) the state of record.
+        ensure_checkpoint_dir(self.spark)
+        per_user = gold.batch_user_totals(rows, "batch_id").checkpoint(eager=True)
+        replace_batches(self.spark, gold.aggregates_from_user_totals(per_user), self.cfg.gold_aggregates)
         replace_batches(
-            self.spark, gold.batch_top_users(rows, self.cfg.top_k, "batch_id"), self.cfg.gold_top_users
+            self.spark,
+            gold.rank_top(per_user, ["batch_id", *gold.DAY_CURRENCY], self.cfg.top_k),
+            self.cfg.gold_top_users,
         )
         if self.cumulative:
-            self._update_cumulative(rows, batch_id)
+            self._update_cumulative(per_user, batch_id)
 
-    def _update_cumulative(self, rows: DataFrame, batch_id: int) -> None:
-        replace_batches(self.spark, gold.batch_user_totals(rows, "batch_id"), self.cfg.gold_user_batches)
-        write_run(rows.select("event_date").distinct(), self.touched_log, batch_id, [])
+    def _update_cumulative(self, per_user: DataFrame, batch_id: int) -> None:
+        replace_batches(self.spark, per_user, self.cfg.gold_user_batches)
+        write_run(per_user.select("event_date").distinct(), self.touched_log, batch_id, [])
         last = self._last_refresh()
         if last is not None and batch_id - last < self.refresh_every:
             return
