@@ -66,15 +66,19 @@ def replace_batches(
     batch_col: str = "batch_id",
     partition_col: str = "event_date",
     fmt: str = "parquet",
+    materialize: bool = True,
 ) -> None:
     """Upsert whole batches: rows of a batch id already stored are replaced.
 
     Only the partitions the new rows touch are read and rewritten. The merged
     rows are checkpointed to the cluster's checkpoint folder before the
-    overwrite, so the write never reads the files it replaces.
+    overwrite, so the write never reads the files it replaces. ``rows`` is
+    checkpointed first unless the caller says it is cheap to recompute
+    (``materialize=False``, e.g. when it derives from a checkpoint).
     """
     ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     if path_exists(spark, path):
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
         old = spark.read.format(fmt).load(path).where(F.col(partition_col).isin(touched))

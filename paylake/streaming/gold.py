@@ -55,17 +55,23 @@ class GoldWriter:
         # top users and (when cumulative) the state of record.
         ensure_checkpoint_dir(self.spark)
         per_user = gold.batch_user_totals(rows, "batch_id").checkpoint(eager=True)
-        replace_batches(self.spark, gold.aggregates_from_user_totals(per_user), self.cfg.gold_aggregates)
+        replace_batches(
+            self.spark,
+            gold.aggregates_from_user_totals(per_user),
+            self.cfg.gold_aggregates,
+            materialize=False,
+        )
         replace_batches(
             self.spark,
             gold.rank_top(per_user, ["batch_id", *gold.DAY_CURRENCY], self.cfg.top_k),
             self.cfg.gold_top_users,
+            materialize=False,
         )
         if self.cumulative:
             self._update_cumulative(per_user, batch_id)
 
     def _update_cumulative(self, per_user: DataFrame, batch_id: int) -> None:
-        replace_batches(self.spark, per_user, self.cfg.gold_user_batches)
+        replace_batches(self.spark, per_user, self.cfg.gold_user_batches, materialize=False)
         write_run(per_user.select("event_date").distinct(), self.touched_log, batch_id, [])
         last = self._last_refresh()
         if last is not None and batch_id - last < self.refresh_every:
