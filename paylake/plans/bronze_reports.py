@@ -188,9 +188,9 @@ FROM validated WHERE validation_reason IS NULL
 SPLIT_VALID_REJECTED_SQL = (
     BRONZE_VALIDATED_SQL
     + """
-SELECT 'valid' AS branch, count_if(validation_reason IS NULL) AS n_rows FROM validated
+SELECT 'valid' AS branch, CAST(count_if(validation_reason IS NULL) AS BIGINT) AS n_rows FROM validated
 UNION ALL
-SELECT 'quarantine', count_if(validation_reason IS NOT NULL) FROM validated
+SELECT 'quarantine', CAST(count_if(validation_reason IS NOT NULL) AS BIGINT) FROM validated
 """
 )
 
@@ -207,16 +207,16 @@ DQ_DAILY_METRICS_SQL = (
     + """
 , dated AS (SELECT *, CAST(event_ts_utc AS DATE) AS event_date FROM validated)
 SELECT event_date, count(*) AS input_rows,
-       count_if(validation_reason IS NULL) AS valid_rows,
-       count_if(validation_reason IS NOT NULL) AS rejected_rows,
-       count_if(validation_reason IS NOT DISTINCT FROM 'MISSING_TRANSACTION_ID') AS missing_transaction_id,
-       count_if(validation_reason IS NOT DISTINCT FROM 'MISSING_USER_ID') AS missing_user_id,
-       count_if(validation_reason IS NOT DISTINCT FROM 'AMOUNT_NULL') AS amount_null,
-       count_if(validation_reason IS NOT DISTINCT FROM 'AMOUNT_NON_POSITIVE') AS amount_non_positive,
-       count_if(validation_reason IS NOT DISTINCT FROM 'CURRENCY_INVALID') AS currency_invalid,
-       count_if(validation_reason IS NOT DISTINCT FROM 'TIMESTAMP_INVALID') AS timestamp_invalid,
-       count_if(validation_reason IS NULL)
-         - count(DISTINCT CASE WHEN validation_reason IS NULL THEN transaction_id END) AS duplicate_rows,
+       CAST(count_if(validation_reason IS NULL) AS BIGINT) AS valid_rows,
+       CAST(count_if(validation_reason IS NOT NULL) AS BIGINT) AS rejected_rows,
+       CAST(count_if(validation_reason IS NOT DISTINCT FROM 'MISSING_TRANSACTION_ID') AS BIGINT) AS missing_transaction_id,
+       CAST(count_if(validation_reason IS NOT DISTINCT FROM 'MISSING_USER_ID') AS BIGINT) AS missing_user_id,
+       CAST(count_if(validation_reason IS NOT DISTINCT FROM 'AMOUNT_NULL') AS BIGINT) AS amount_null,
+       CAST(count_if(validation_reason IS NOT DISTINCT FROM 'AMOUNT_NON_POSITIVE') AS BIGINT) AS amount_non_positive,
+       CAST(count_if(validation_reason IS NOT DISTINCT FROM 'CURRENCY_INVALID') AS BIGINT) AS currency_invalid,
+       CAST(count_if(validation_reason IS NOT DISTINCT FROM 'TIMESTAMP_INVALID') AS BIGINT) AS timestamp_invalid,
+       CAST(count_if(validation_reason IS NULL)
+         - count(DISTINCT CASE WHEN validation_reason IS NULL THEN transaction_id END) AS BIGINT) AS duplicate_rows,
        count_if(validation_reason IS NOT NULL) / count(*) AS reject_rate
 FROM dated GROUP BY event_date
 """

@@ -168,7 +168,7 @@ FROM tx_silver GROUP BY user_id, currency
 
 CURRENCY_SHARE_DAILY_SQL = """
 SELECT event_date, currency, count(*) AS tx_count,
-       sum(count(*)) OVER (PARTITION BY event_date) AS day_count,
+       CAST(sum(count(*)) OVER (PARTITION BY event_date) AS BIGINT) AS day_count,
        count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS share
 FROM tx_silver GROUP BY event_date, currency
 """

@@ -111,7 +111,7 @@ _BRONZE_VALIDATED = (
     BRONZE_VALIDATED_SQL.rstrip()
     + """,
 batches AS (
-  SELECT ingested_at, count(*) AS input_rows, count_if(validation_reason IS NULL) AS valid_rows,
+  SELECT ingested_at, count(*) AS input_rows, CAST(count_if(validation_reason IS NULL) AS BIGINT) AS valid_rows,
          max(CASE WHEN validation_reason IS NULL THEN event_ts_utc END) AS max_event_ts
   FROM validated GROUP BY ingested_at),
 numbered AS (
@@ -146,7 +146,7 @@ QUARANTINE_BATCH_METRICS_SQL = (
     _BRONZE_VALIDATED
     + """
 SELECT ingested_at, validation_reason, count(*) AS rejected_rows,
-       sum(count(*)) OVER (PARTITION BY ingested_at) AS batch_rejected
+       CAST(sum(count(*)) OVER (PARTITION BY ingested_at) AS BIGINT) AS batch_rejected
 FROM validated WHERE validation_reason IS NOT NULL
 GROUP BY ingested_at, validation_reason
 """
