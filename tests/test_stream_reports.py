@@ -114,3 +114,32 @@ def test_whole_silver_rows_match_sql(spark, data_root, folder):
     assert_same(sp.stream_dedup(spark, d), d, sp.STREAM_DEDUP_SQL)
     assert_same(pj.silver_job(spark, d), d, sp.SILVER_JOB_SQL)
     assert_same(pj.silver_backfill(spark, d), d, pj.SILVER_BACKFILL_SQL)
+
+
+def test_hot_transaction_id_across_many_batches(spark):
+    """A made-up feed where one id holds a third of all rows, spread over 50 landing batches."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from paylake.config import prepare_session
+    from paylake.operators import microbatch as mb
+    from paylake.operators.quality import validate
+    from paylake.schemas import BRONZE_LANDED_SCHEMA
+
+    prepare_session(spark)
+    base = dt.datetime(2025, 6, 1)
+    rows = []
+    for b in range(50):
+        landed = base + dt.timedelta(minutes=2 * b)
+        stamp = (base + dt.timedelta(minutes=2 * b)).strftime("%Y-%m-%dT%H:%M:%SZ")
+        rows += [("hot", "7000007", 1.0 + b, "USD", stamp, landed)] * 100
+        rows += [(f"id-{b}-{i}", "1001", 2.0, "EUR", stamp, landed) for i in range(200)]
+    bronze = spark.createDataFrame(rows, BRONZE_LANDED_SCHEMA).repartition(16)
+    r = mb.replay(validate(bronze))
+    kept = r["kept"]
+    assert kept.count() == 1 + 50 * 200
+    hot = kept.where(F.col("transaction_id") == "hot").collect()
+    assert len(hot) == 1 and hot[0].ingested_at == base and hot[0].amount == 1.0
+    bounded = mb.bounded_first_arrivals(r["judged"]).where(F.col("transaction_id") == "hot")
+    assert 1 <= bounded.count() <= 50
