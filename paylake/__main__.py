@@ -1,8 +1,10 @@
-"""Start one pipeline stage as a long-running streaming job.
+"""Start one pipeline stage as a long-running streaming job, or inspect data.
 
-    spark-submit -m paylake bronze   # topic -> Bronze
+    python -m paylake bronze         # topic -> Bronze
     python -m paylake silver         # Bronze -> Silver + quarantine
     python -m paylake gold           # Silver -> Gold (add --cumulative for whole-day tables)
+    python -m paylake profile PATH   # schema, preview, row count and partitions of a table
+    python -m paylake decode PATH    # exported topic records as text, flagged when not JSON
 
 Settings come from environment variables (see ``LedgerConfig.from_env``).
 ``--available-now`` processes what is there and stops, for scheduled runs.
@@ -15,6 +17,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from paylake.config import LedgerConfig, prepare_session
+from paylake.operators.ingest import decode_messages
+from paylake.operators.profile import profile
 from paylake.schemas import BRONZE_STREAM_SCHEMA, SILVER_STREAM_SCHEMA
 from paylake.sources.tables import read_stream
 from paylake.streaming.bronze import read_topic, read_topic_export, start_bronze
@@ -22,9 +26,22 @@ from paylake.streaming.gold import GoldWriter, start_gold
 from paylake.streaming.silver import start_silver
 
 
+def inspect(spark: SparkSession, what: str, path: str | None, rows: int) -> None:
+    """Print a table profile, or decoded topic records, for a person to read."""
+    if not path:
+        raise SystemExit(f"{what} needs a PATH")
+    if what == "profile":
+        report = profile(spark.read.parquet(path), 10)
+    else:
+        report = decode_messages(spark.read.parquet(path)).orderBy("topic_part", "msg_offset")
+    report.show(rows, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="paylake")
-    parser.add_argument("stage", choices=["bronze", "silver", "gold"])
+    parser.add_argument("stage", choices=["bronze", "silver", "gold", "profile", "decode"])
+    parser.add_argument("path", nargs="?", help="table folder for profile, record export for decode")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print for profile and decode")
     parser.add_argument("--available-now", action="store_true")
     parser.add_argument("--cumulative", action="store_true")
     parser.add_argument("--bounded-dedup", action="store_true")
@@ -39,6 +56,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = prepare_session(SparkSession.builder.appName(f"paylake-{args.stage}").getOrCreate())
     cfg = LedgerConfig.from_env()
+    if args.stage in ("profile", "decode"):
+        inspect(spark, args.stage, args.path, args.rows)
+        return
     if args.stage == "bronze":
         records = read_topic_export(spark, args.topic_export) if args.topic_export else read_topic(spark, cfg)
         queries = [start_bronze(spark, records, cfg, args.available_now)]

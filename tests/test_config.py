@@ -21,3 +21,15 @@ def test_allow_list_parsing():
     assert parse_allow_list(" usd, ARS ,eur,,") == ["USD", "ARS", "EUR"]
     assert parse_allow_list("") == []
     assert parse_allow_list(None) == ["USD", "ARS", "EUR"]
+
+
+def test_inspection_commands_print_reports(spark, sf001, capsys):
+    import os
+
+    from paylake.__main__ import main
+
+    main(["profile", os.path.join(sf001, "tx_silver.parquet"), "--rows", "5"])
+    out = capsys.readouterr().out
+    assert "schema" in out and "transaction_id" in out
+    main(["decode", os.path.join(sf001, "tx_messages.parquet"), "--rows", "3"])
+    assert "is_json" in capsys.readouterr().out
