@@ -126,39 +126,34 @@ def dq_daily_metrics(bronze: DataFrame, allowed=None, source_tz: str = "UTC") ->
 
     Rows are dated by their unshifted timestamp; unparseable ones share the
     NULL date. ``duplicate_rows`` is the valid rows minus the distinct ids
-    among them, computed by a two-level aggregation (per date and id, then
-    per date) so that no id list is ever gathered.
+    among them. One scan feeds a two-level aggregation: first per date and
+    valid id (every rejected row of a date shares one NULL key), then per
+    date, where the non-NULL keys are exactly the distinct valid ids.
     """
     checked = validate(bronze, allowed, source_tz).withColumn(
         "event_date", utc_date(parse_event_time(F.col("timestamp")))
     )
     reason = F.col("validation_reason")
-    per_date = checked.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(reason.isNull()).alias("valid_rows"),
-        F.count_if(reason.isNotNull()).alias("rejected_rows"),
+    valid_id = F.when(reason.isNull(), F.col("transaction_id"))
+    per_id = checked.groupBy("event_date", valid_id.alias("valid_id")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(reason.isNull()).alias("valid"),
         *[F.count_if(reason == F.lit(r)).alias(r.lower()) for r in REASONS],
     )
-    distinct_ids = (
-        checked.where(reason.isNull())
-        .groupBy("event_date", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
-    )
-    return (
-        per_date.join(distinct_ids, per_date["event_date"].eqNullSafe(distinct_ids["event_date"]), "left")
-        .select(
-            per_date["event_date"],
-            "input_rows",
-            "valid_rows",
-            "rejected_rows",
-            *[r.lower() for r in REASONS],
-            (F.col("valid_rows") - F.coalesce(F.col("distinct_ids"), F.lit(0))).alias(
-                "duplicate_rows"
-            ),
-            (F.col("rejected_rows") / F.col("input_rows")).alias("reject_rate"),
-        )
+    per_date = per_id.groupBy("event_date").agg(
+        F.sum("n").alias("input_rows"),
+        F.sum("valid").alias("valid_rows"),
+        *[F.sum(r.lower()).alias(r.lower()) for r in REASONS],
+        F.count("valid_id").alias("distinct_ids"),
+    )
+    return per_date.select(
+        "event_date",
+        "input_rows",
+        "valid_rows",
+        (F.col("input_rows") - F.col("valid_rows")).alias("rejected_rows"),
+        *[r.lower() for r in REASONS],
+        (F.col("valid_rows") - F.col("distinct_ids")).alias("duplicate_rows"),
+        ((F.col("input_rows") - F.col("valid_rows")) / F.col("input_rows")).alias("reject_rate"),
     )
 
 
