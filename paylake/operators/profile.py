@@ -124,33 +124,36 @@ def silver_integrity_check(silver: DataFrame, currencies=SILVER_CURRENCIES) -> D
 
     One output row per failing (check, row): ``duplicate_id``,
     ``untrimmed_id``, ``non_finite_amount``, ``non_positive_amount``,
-    ``bad_currency`` and ``date_mismatch``. Duplicate ids are found by an
-    aggregation and joined back, so a hot id is pre-aggregated rather than
-    gathered in one window partition.
+    ``bad_currency`` and ``date_mismatch``. Each row is checked once in a
+    single pass that lists its failing checks; duplicate ids come from one
+    aggregation joined back, which pre-aggregates a hot id instead of
+    gathering it in one window partition.
     """
     tid, uid, amount = F.col("transaction_id"), F.col("user_id"), F.col("amount")
     rows = silver.select("transaction_id", "user_id", "amount", "currency", "event_ts_utc", "event_date")
     dup_ids = (
         rows.groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("transaction_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("transaction_id", F.lit(True).alias("_dup"))
     )
-    duplicates = rows.join(dup_ids, rows["transaction_id"].eqNullSafe(dup_ids["transaction_id"]), "left_semi")
+    flagged = rows.join(dup_ids, "transaction_id", "left")
 
     def untrimmed(c):
         return (c == "") | (c != F.trim(c))
 
     checks = {
+        "duplicate_id": F.coalesce(F.col("_dup"), F.lit(False)),
         "untrimmed_id": F.coalesce(untrimmed(tid) | untrimmed(uid), F.lit(False)),
         "non_finite_amount": F.coalesce(~is_finite(amount), F.lit(False)),
         "non_positive_amount": F.coalesce(amount <= 0, F.lit(False)),
         "bad_currency": ~F.coalesce(F.col("currency").isin(list(currencies)), F.lit(False)),
         "date_mismatch": ~F.col("event_date").eqNullSafe(F.to_date("event_ts_utc")),
     }
-    out = [duplicates.select(F.lit("duplicate_id").alias("check_name"), "transaction_id", "amount", "event_date")]
-    for name, failing in checks.items():
-        out.append(
-            rows.where(failing).select(F.lit(name).alias("check_name"), "transaction_id", "amount", "event_date")
-        )
-    return reduce(DataFrame.unionByName, out)
+    failing = F.filter(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
+        lambda c: c.isNotNull(),
+    )
+    return flagged.select(
+        F.explode(failing).alias("check_name"), "transaction_id", "amount", "event_date"
+    )
