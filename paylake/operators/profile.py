@@ -76,6 +76,7 @@ def profile(df: DataFrame, n: int = 10, order_by: str | None = None) -> DataFram
     Rows are ``(section, position, name, value)``: ``schema`` rows name each
     column and its type, ``preview`` rows hold a row as JSON text,
     ``row_count`` holds the count and ``partition`` rows the sorted dates.
+    The count and the partitions come from one per-partition count.
     """
     spark = df.sparkSession
     schema_rows = spark.createDataFrame(
@@ -92,18 +93,19 @@ def profile(df: DataFrame, n: int = 10, order_by: str | None = None) -> DataFram
         F.lit(None).cast("string").alias("name"),
         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"),
     )
-    count = row_count(df).select(
+    col = partition_column(df)
+    per_partition = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows")) if col else None
+    counted = per_partition.agg(F.sum("n_rows").alias("n_rows")) if col else row_count(df)
+    count = counted.select(
         F.lit("row_count").alias("section"),
         F.lit(0).cast("long").alias("position"),
         F.lit("rows").alias("name"),
-        F.col("n_rows").cast("string").alias("value"),
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("string").alias("value"),
     )
     parts = [schema_rows, previews, count]
-    col = partition_column(df)
     if col is not None:
-        values = df.select(col).distinct()
         parts.append(
-            values.select(
+            per_partition.select(
                 F.lit("partition").alias("section"),
                 F.row_number().over(Window.orderBy(F.col(col).asc_nulls_first())).cast("long").alias(
                     "position"
