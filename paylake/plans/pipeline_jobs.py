@@ -17,10 +17,18 @@ from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.operators import microbatch as mb
 from paylake.operators import synthetic
 from paylake.operators.quality import valid_rows, validate
-from paylake.schemas import BRONZE_COLUMNS, EVENT_FIELDS, QUARANTINE_COLUMNS, SILVER_COLUMNS
+from paylake.schemas import (
+    BRONZE_COLUMNS,
+    BRONZE_TABLE_SCHEMA,
+    EVENT_FIELDS,
+    QUARANTINE_COLUMNS,
+    QUARANTINE_TABLE_SCHEMA,
+    SILVER_COLUMNS,
+    SILVER_TABLE_SCHEMA,
+)
 from paylake.sources import topic
 from paylake.sources.sinks import overwrite_partitions
-from paylake.sources.tables import read_table
+from paylake.sources.tables import read_path, read_table
 from paylake.streaming.bronze import BronzeIngest, read_topic_export, start_bronze
 from paylake.streaming.gold import GoldWriter
 from paylake.streaming.silver import SilverReplay
@@ -39,7 +47,7 @@ def run_bronze_stream(spark: SparkSession, records_folder: str, cfg: LedgerConfi
     records = read_topic_export(spark, records_folder, glob, recursive=recursive)
     query = start_bronze(spark, records, cfg, available_now=True)
     query.awaitTermination()
-    return spark.read.format(cfg.table_format).load(cfg.bronze)
+    return read_path(spark, cfg.bronze, cfg.table_format, BRONZE_TABLE_SCHEMA)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,7 @@ def silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     cfg = LedgerConfig(root=shared_work_dir(spark, "silver"))
     SilverReplay(spark, cfg).run(read_table(spark, data_dir, "tx_bronze"))
-    return spark.read.format(cfg.table_format).load(cfg.silver).select(*SILVER_COLUMNS)
+    return read_path(spark, cfg.silver, cfg.table_format, SILVER_TABLE_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +76,10 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     cfg = LedgerConfig(root=shared_work_dir(spark, "medallion"))
     BronzeIngest(spark, cfg).write_batch(read_table(spark, data_dir, "tx_messages"), 0)
-    bronze = spark.read.format(cfg.table_format).load(cfg.bronze)
+    bronze = read_path(spark, cfg.bronze, cfg.table_format, BRONZE_TABLE_SCHEMA)
     landed = bronze.select(*EVENT_FIELDS, F.lit(0).cast("timestamp").alias("ingested_at"))
     SilverReplay(spark, cfg).run(landed)
-    silver = spark.read.format(cfg.table_format).load(cfg.silver).select(*SILVER_COLUMNS)
+    silver = read_path(spark, cfg.silver, cfg.table_format, SILVER_TABLE_SCHEMA).select(*SILVER_COLUMNS)
     GoldWriter(spark, cfg).write_batch(silver, 0)
     return spark.read.parquet(cfg.gold_top_users).select(
         "event_date", "currency", "user_id", "amount_sum", "tx_count", "rank"
@@ -128,7 +136,9 @@ def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
     cfg = LedgerConfig(root=shared_work_dir(spark, "quarantine"))
     SilverReplay(spark, cfg).run(read_table(spark, data_dir, "tx_bronze"))
-    return spark.read.format(cfg.table_format).load(cfg.quarantine).select(*QUARANTINE_COLUMNS)
+    return read_path(spark, cfg.quarantine, cfg.table_format, QUARANTINE_TABLE_SCHEMA).select(
+        *QUARANTINE_COLUMNS
+    )
 
 
 def silver_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:

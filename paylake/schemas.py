@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -59,3 +60,62 @@ BRONZE_STREAM_SCHEMA = StructType(
 
 # The Silver table as the Gold stream reads it.
 SILVER_STREAM_SCHEMA = SILVER_SCHEMA
+
+# Tables as the pipeline's own jobs write them (partition columns last), read
+# back under these schemas so that a table with no rows yet still reads.
+BRONZE_TABLE_SCHEMA = StructType(
+    [
+        StructField("topic_part", IntegerType(), True),
+        StructField("msg_offset", LongType(), True),
+        StructField("broker_ts", TimestampType(), True),
+    ]
+    + EVENT_SCHEMA.fields
+    + [
+        StructField("event_ts", TimestampType(), True),
+        StructField("event_date", DateType(), True),
+        StructField("run", LongType(), True),
+    ]
+)
+
+SILVER_TABLE_SCHEMA = StructType(
+    SILVER_SCHEMA.fields[:-1]
+    + [
+        StructField("ingested_at", TimestampType(), True),
+        StructField("event_date", DateType(), True),
+        StructField("run", LongType(), True),
+    ]
+)
+
+QUARANTINE_TABLE_SCHEMA = StructType(
+    EVENT_SCHEMA.fields
+    + [
+        StructField("event_ts_utc", TimestampType(), True),
+        StructField("validation_reason", StringType(), True),
+        StructField("raw_payload", StringType(), True),
+        StructField("ingested_at", TimestampType(), True),
+        StructField("event_date", DateType(), True),
+        StructField("run", LongType(), True),
+    ]
+)
+
+OFFSETS_LOG_SCHEMA = StructType(
+    [
+        StructField("topic_part", IntegerType(), True),
+        StructField("max_offset", LongType(), True),
+        StructField("run", LongType(), True),
+    ]
+)
+
+SILVER_BATCH_LOG_SCHEMA = StructType(
+    [
+        StructField("ingested_at", TimestampType(), True),
+        StructField("input_rows", LongType(), True),
+        StructField("valid_rows", LongType(), True),
+        StructField("max_event_ts", TimestampType(), True),
+        StructField("batch_no", IntegerType(), True),
+        StructField("threshold", TimestampType(), True),
+        StructField("written", LongType(), True),
+        StructField("late_rows", LongType(), True),
+        StructField("run", LongType(), True),
+    ]
+)

@@ -21,9 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a table folder written by one of the pipeline's jobs."""
-    return spark.read.format(fmt).load(path)
+def read_path(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Scan a table folder written by one of the pipeline's jobs.
+
+    With its declared ``schema`` a folder that holds no rows yet reads as
+    an empty table instead of failing schema inference.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def read_stream(

@@ -34,7 +34,9 @@ from pyspark.sql.types import (
 
 from paylake.config import LedgerConfig
 from paylake.operators.ingest import RECORD_KEY, bronze_rows, distinct_records
+from paylake.schemas import BRONZE_TABLE_SCHEMA, OFFSETS_LOG_SCHEMA
 from paylake.sources.sinks import path_exists, write_run
+from paylake.sources.tables import read_path
 
 # Columns of a topic record, as the Kafka source gives them (renamed).
 TOPIC_RECORD_SCHEMA = StructType(
@@ -111,7 +113,9 @@ class BronzeIngest:
         """Highest landed offset per topic partition, over earlier runs."""
         if not path_exists(self.spark, self.offsets_path):
             return None
-        log = self.spark.read.parquet(self.offsets_path).where(F.col("run") < before_run)
+        log = read_path(self.spark, self.offsets_path, "parquet", OFFSETS_LOG_SCHEMA).where(
+            F.col("run") < before_run
+        )
         return log.groupBy("topic_part").agg(F.max("max_offset").alias("committed"))
 
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
@@ -125,7 +129,7 @@ class BronzeIngest:
             keep=RECORD_KEY + ["broker_ts"],
         )
         write_run(landed, self.cfg.bronze, batch_id, ["event_date"], self.cfg.table_format)
-        written = self.spark.read.format(self.cfg.table_format).load(self.cfg.bronze)
+        written = read_path(self.spark, self.cfg.bronze, self.cfg.table_format, BRONZE_TABLE_SCHEMA)
         offsets = (
             written.where(F.col("run") == batch_id)
             .groupBy("topic_part")

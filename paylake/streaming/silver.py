@@ -25,8 +25,14 @@ from paylake.config import LedgerConfig
 from paylake.functions.rules import REASONS
 from paylake.operators import microbatch as mb
 from paylake.operators.quality import quarantined_rows, valid_rows, validate
-from paylake.schemas import QUARANTINE_COLUMNS, SILVER_COLUMNS
+from paylake.schemas import (
+    QUARANTINE_COLUMNS,
+    SILVER_BATCH_LOG_SCHEMA,
+    SILVER_COLUMNS,
+    SILVER_TABLE_SCHEMA,
+)
 from paylake.sources.sinks import path_exists, write_run
+from paylake.sources.tables import read_path
 
 
 def silver_streams(
@@ -127,7 +133,7 @@ class SilverReplay:
     def _log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.log_path):
             return None
-        return self.spark.read.parquet(self.log_path)
+        return read_path(self.spark, self.log_path, "parquet", SILVER_BATCH_LOG_SCHEMA)
 
     def run(self, bronze: DataFrame) -> DataFrame:
         """Process the new landing batches; returns this run's per-batch log."""
@@ -137,6 +143,7 @@ class SilverReplay:
             last = log.agg(
                 F.max("run").alias("run"), F.max(F.unix_micros("ingested_at")).alias("at")
             ).first()
+        if log is not None and last["run"] is not None:
             run_no = int(last["run"]) + 1
             prior = log.select("ingested_at", "max_event_ts")
             bronze = bronze.where(F.unix_micros("ingested_at") > F.lit(last["at"]))
@@ -148,8 +155,7 @@ class SilverReplay:
         if path_exists(self.spark, self.cfg.silver):
             kept = kept.checkpoint(eager=True)
             earlier = (
-                self.spark.read.format(fmt)
-                .load(self.cfg.silver)
+                read_path(self.spark, self.cfg.silver, fmt, SILVER_TABLE_SCHEMA)
                 .where(F.col("run") < run_no)
                 .select("transaction_id")
             )
@@ -167,8 +173,10 @@ class SilverReplay:
             ["event_date"],
             fmt,
         )
-        written = self.spark.read.format(fmt).load(self.cfg.silver).where(F.col("run") == run_no)
+        written = read_path(self.spark, self.cfg.silver, fmt, SILVER_TABLE_SCHEMA).where(
+            F.col("run") == run_no
+        )
         batch_log = mb.late_per_batch(mb.written_per_batch(result["summary"], written), judged)
         write_run(batch_log, self.log_path, run_no, [])
         judged.unpersist()
-        return self.spark.read.parquet(self.log_path).where(F.col("run") == run_no)
+        return read_path(self.spark, self.log_path, "parquet", SILVER_BATCH_LOG_SCHEMA).where(F.col("run") == run_no)

@@ -231,3 +231,23 @@ def test_silver_job_ids_on_odd_rows(spark, data_root):
 
 def test_medallion_on_odd_rows_matches_python(spark, data_root):
     test_medallion_matches_python_pipeline(spark, os.path.join(data_root, "odd"))
+
+
+def test_runs_that_write_nothing_leave_readable_tables(spark):
+    """Made-up inputs: a landing batch of one unreadable row, then one valid row; an empty topic batch."""
+    from paylake.schemas import BRONZE_LANDED_SCHEMA
+    from paylake.streaming.bronze import TOPIC_RECORD_SCHEMA, BronzeIngest
+
+    prepare_session(spark)
+    cfg = LedgerConfig(root=shared_work_dir(spark, "empty-runs"))
+    bad = spark.createDataFrame([(None, None, None, None, None, dt.datetime(2025, 6, 1))], BRONZE_LANDED_SCHEMA)
+    first = SilverReplay(spark, cfg).run(bad).collect()
+    assert [(r.input_rows, r.valid_rows, r.written) for r in first] == [(1, 0, 0)]
+    good = spark.createDataFrame(
+        [("t1", "1", 5.0, "USD", "2025-06-01T10:00:00Z", dt.datetime(2025, 6, 2))], BRONZE_LANDED_SCHEMA
+    )
+    second = SilverReplay(spark, cfg).run(bad.unionByName(good)).collect()
+    assert [(r.input_rows, r.written) for r in second] == [(1, 1)]
+    cfg2 = LedgerConfig(root=shared_work_dir(spark, "empty-topic"))
+    BronzeIngest(spark, cfg2).write_batch(spark.createDataFrame([], TOPIC_RECORD_SCHEMA), 0)
+    assert BronzeIngest(spark, cfg2).committed_offsets(1).count() == 0
