@@ -26,7 +26,7 @@ from paylake.streaming.gold import GoldWriter, start_gold
 from paylake.streaming.silver import start_silver
 
 
-def inspect(spark: SparkSession, what: str, path: str | None, rows: int) -> None:
+def print_report(spark: SparkSession, what: str, path: str | None, rows: int) -> None:
     """Print a table profile, or decoded topic records, for a person to read."""
     if not path:
         raise SystemExit(f"{what} needs a PATH")
@@ -42,9 +42,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("stage", choices=["bronze", "silver", "gold", "profile", "decode"])
     parser.add_argument("path", nargs="?", help="table folder for profile, record export for decode")
     parser.add_argument("--rows", type=int, default=20, help="rows to print for profile and decode")
-    parser.add_argument("--available-now", action="store_true")
-    parser.add_argument("--cumulative", action="store_true")
-    parser.add_argument("--bounded-dedup", action="store_true")
+    parser.add_argument(
+        "--available-now", action="store_true", help="process what is available, then stop"
+    )
+    parser.add_argument(
+        "--cumulative", action="store_true", help="also keep whole-day Gold tables"
+    )
+    parser.add_argument(
+        "--bounded-dedup", action="store_true", help="keep Silver dedup state only within the watermark"
+    )
     parser.add_argument("--topic-export", help="read topic records from this folder instead of Kafka")
     parser.add_argument(
         "--refresh-every", type=int, default=1, help="refresh whole-day Gold tables every N batches"
@@ -57,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = prepare_session(SparkSession.builder.appName(f"paylake-{args.stage}").getOrCreate())
     cfg = LedgerConfig.from_env()
     if args.stage in ("profile", "decode"):
-        inspect(spark, args.stage, args.path, args.rows)
+        print_report(spark, args.stage, args.path, args.rows)
         return
     if args.stage == "bronze":
         records = read_topic_export(spark, args.topic_export) if args.topic_export else read_topic(spark, cfg)
