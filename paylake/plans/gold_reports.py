@@ -99,10 +99,11 @@ def gold_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Money sums in SQL: the exact decimal sum of each amount's decimal spelling.
-_MONEY = """CASE WHEN count_if(isnan({c})) > 0 THEN 'nan'::DOUBLE
+# NaN is recognised by its text, which holds for every NaN bit pattern.
+_MONEY = """CASE WHEN count_if((CAST({c} AS VARCHAR) ILIKE '%nan%')) > 0 THEN 'nan'::DOUBLE
   WHEN count_if({c} = 'inf'::DOUBLE) > 0 THEN 'inf'::DOUBLE
-  ELSE CAST(sum(CASE WHEN NOT isnan({c}) AND abs({c}) <> 'inf'::DOUBLE
-                     THEN CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,10)) END) AS DOUBLE) END"""
+  ELSE CAST(sum(CASE WHEN NOT (CAST({c} AS VARCHAR) ILIKE '%nan%') AND abs({c}) <> 'inf'::DOUBLE
+                     THEN TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,10)) END) AS DOUBLE) END"""
 
 GOLD_BATCH_AGGREGATES_SQL = f"""
 SELECT event_date, currency, {_MONEY.format(c='amount')} AS total_amount, count(*) AS tx_count,
@@ -120,13 +121,14 @@ FROM tx_silver GROUP BY commit_version, event_date, currency
 GOLD_BATCH_TOP_USERS_SQL = f"""
 SELECT event_date, currency, user_id, amount_sum, tx_count, rank FROM (
   SELECT *, CAST(dense_rank() OVER (PARTITION BY commit_version, event_date, currency
-                                    ORDER BY klass DESC, exact_sum DESC) AS INTEGER) AS rank
+                                    ORDER BY klass DESC, CASE WHEN klass = 0 THEN exact_sum END DESC)
+                  AS INTEGER) AS rank
   FROM (SELECT commit_version, event_date, currency, user_id,
                {_MONEY.format(c='amount')} AS amount_sum, count(*) AS tx_count,
-               CASE WHEN count_if(isnan(amount)) > 0 THEN 2
+               CASE WHEN count_if((CAST(amount AS VARCHAR) ILIKE '%nan%')) > 0 THEN 2
                     WHEN count_if(amount = 'inf'::DOUBLE) > 0 THEN 1 ELSE 0 END AS klass,
-               sum(CASE WHEN NOT isnan(amount) AND amount <> 'inf'::DOUBLE
-                        THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10)) END) AS exact_sum
+               sum(CASE WHEN NOT (CAST(amount AS VARCHAR) ILIKE '%nan%') AND amount <> 'inf'::DOUBLE
+                        THEN TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10)) END) AS exact_sum
         FROM tx_silver GROUP BY commit_version, event_date, currency, user_id))
 WHERE rank <= 10
 """
@@ -155,9 +157,9 @@ FROM counted GROUP BY event_date, currency
 GOLD_REPLAY_AUDIT_SQL = """
 SELECT batch_id, event_date, currency, count(*) AS copies,
        min(written_at) AS first_written_at, max(written_at) AS last_written_at,
-       count(DISTINCT (CASE WHEN isnan(total_amount) THEN 'nan' ELSE CAST(total_amount AS VARCHAR) END,
+       count(DISTINCT (CASE WHEN (CAST(total_amount AS VARCHAR) ILIKE '%nan%') THEN 'nan' ELSE CAST(total_amount AS VARCHAR) END,
                        tx_count,
-                       CASE WHEN isnan(avg_amount) THEN 'nan' ELSE CAST(avg_amount AS VARCHAR) END,
+                       CASE WHEN (CAST(avg_amount AS VARCHAR) ILIKE '%nan%') THEN 'nan' ELSE CAST(avg_amount AS VARCHAR) END,
                        unique_users)) = 1 AS values_agree
 FROM gold_daily_appends WHERE batch_id IS NOT NULL
 GROUP BY batch_id, event_date, currency HAVING count(*) > 1

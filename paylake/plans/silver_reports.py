@@ -86,11 +86,11 @@ def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Exact money: each amount enters by its decimal spelling, summed as a decimal.
-_EXACT = "CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10))"
-_FINITE = "(NOT isnan(amount) AND abs(amount) <> 'inf'::DOUBLE)"
+_EXACT = "TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10))"
+_FINITE = "(NOT (CAST(amount AS VARCHAR) ILIKE '%nan%') AND abs(amount) <> 'inf'::DOUBLE)"
 _MONEY_SUM = f"""CASE
   WHEN count(amount) = 0 THEN NULL
-  WHEN count_if(isnan(amount)) > 0
+  WHEN count_if((CAST(amount AS VARCHAR) ILIKE '%nan%')) > 0
     OR (count_if(amount = 'inf'::DOUBLE) > 0 AND count_if(amount = '-inf'::DOUBLE) > 0)
     THEN 'nan'::DOUBLE
   WHEN count_if(amount = 'inf'::DOUBLE) > 0 THEN 'inf'::DOUBLE
@@ -127,16 +127,19 @@ SELECT event_date, currency, user_id, {_MONEY_SUM} AS amount_sum, count(*) AS tx
 FROM tx_silver GROUP BY event_date, currency, user_id
 """
 
-# Sort key that orders NaN above +Infinity above finite sums, like Spark.
+# Sort key that orders NaN above +Infinity above finite sums, like Spark; only
+# finite sums are told apart by value, so equal infinite sums tie.
 _RANKED_USERS = f"""
 WITH per_user AS (
   SELECT {{keys}}, user_id, {_MONEY_SUM} AS amount_sum, count(*) AS tx_count,
-         CASE WHEN count_if(isnan(amount)) > 0 THEN 4
+         CASE WHEN count_if((CAST(amount AS VARCHAR) ILIKE '%nan%')) > 0 THEN 4
               WHEN count_if(amount = 'inf'::DOUBLE) > 0 THEN 3 ELSE 2 END AS klass,
          sum(CASE WHEN {_FINITE} THEN {_EXACT} END) AS exact_sum
   FROM tx_silver GROUP BY {{keys}}, user_id)
 SELECT {{keys}}, user_id, amount_sum, tx_count,
-       CAST(dense_rank() OVER (PARTITION BY {{keys}} ORDER BY klass DESC, exact_sum DESC) AS INTEGER) AS rank
+       CAST(dense_rank() OVER (PARTITION BY {{keys}}
+                               ORDER BY klass DESC, CASE WHEN klass = 2 THEN exact_sum END DESC)
+            AS INTEGER) AS rank
 FROM per_user
 """
 
