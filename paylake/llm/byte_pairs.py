@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts with a given vocabulary.
 
-A text is split by the vocabulary's pattern and every distinct piece is encoded
-once per worker. Pieces of similar length form the rows of padded matrices: each
+A text is split at white space and then by the vocabulary's pattern; a worker
+encodes every distinct piece once. Pieces of similar length form the rows of padded matrices: each
 round merges the leftmost pair of lowest rank in every row at once, found through
 a hash table of token pairs, and rows without a pair left leave the matrix.
 Token ids travel as little-endian unsigned 32-bit integers in a binary column.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -28,13 +29,17 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# White space, as above, for the standard library's faster matcher.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Stretches that pieces never cross: a word with one space before it, or white space on its own.
+_STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 _NONE = np.int32(2**31 - 1)
 # Rows above this many bytes would need too many matrix rounds; they are merged through a heap.
 _MATRIX_BYTES = 256
-# Pieces a worker remembers, and the matrix cells it fills at a time.
-_REMEMBERED = 400_000
+# Stretches and pieces a worker remembers, and the matrix cells it fills at a time.
+_REMEMBERED = 600_000
 _CELLS = 1 << 20
 
 
@@ -92,10 +97,12 @@ class BytePairEncoder:
         missing = [b for b in range(256) if bytes([b]) not in ranks]
         if missing:
             raise ValueError(f"the vocabulary lacks the single bytes {missing[:5]}")
-        self.ranks, self.pattern, self.known = ranks, pattern, {}
+        self.ranks, self.pattern = ranks, pattern
+        self.known: dict[str, bytes] = {}
+        self.merged: dict[str, bytes] = {}
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "pattern": self.pattern, "known": {}}
+        return {"ranks": self.ranks, "pattern": self.pattern, "known": {}, "merged": {}}
 
     @cached_property
     def split(self):
@@ -115,33 +122,43 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        split = [self.split(text) for text in texts]
-        new = {piece for pieces in split for piece in pieces if piece not in self.known}
-        self._learn([(piece, piece.encode()) for piece in new])
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        split = [_STRETCHES.findall(text) for text in texts]
+        new = set().union(*split).difference(self.known)
+        pieces = {stretch: self.split(stretch) for stretch in new}
+        fresh = set().union(*pieces.values()).difference(self.merged)
+        self.merged.update(self._merge(fresh))
+        self.known.update((stretch, b"".join(map(self.merged.__getitem__, parts))) for stretch, parts in pieces.items())
+        out = [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
+        # The first ones met are the frequent ones; beyond the bound, later ones are forgotten again.
+        for memory, added in ((self.known, new), (self.merged, fresh)):
+            if len(memory) > _REMEMBERED:
+                for key in added:
+                    del memory[key]
+        return out
 
     def decode(self, ids: bytes) -> bytes:
         """The text bytes of token ids."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
-    def _learn(self, pieces: list[tuple[str, bytes]]) -> None:
-        pieces.sort(key=lambda p: len(p[1]))
+    def _merge(self, distinct: set[str]) -> dict[str, bytes]:
+        """Token ids of each piece, merged in buckets of similar length."""
+        pieces = sorted(((piece, piece.encode()) for piece in distinct), key=lambda p: len(p[1]))
+        out: dict[str, bytes] = {}
         begin = 0
         while begin < len(pieces):
             width = 1 << (len(pieces[begin][1]) - 1).bit_length()
             if width > _MATRIX_BYTES:
                 piece, data = pieces[begin]
-                self.known[piece] = self._merge_long(data)
+                out[piece] = self._merge_long(data)
                 begin += 1
                 continue
             end = begin
             while end < len(pieces) and len(pieces[end][1]) <= width and (end - begin) * width < _CELLS:
                 end += 1
-            merged = self._merge_rows([data for _, data in pieces[begin:end]], width)
-            self.known.update(zip((piece for piece, _ in pieces[begin:end]), merged))
+            bucket = pieces[begin:end]
+            out.update(zip((piece for piece, _ in bucket), self._merge_rows([data for _, data in bucket], width)))
             begin = end
+        return out
 
     def _merge_rows(self, rows: list[bytes], width: int) -> list[bytes]:
         """Merge all rows of one length bucket together, one pair in each row a round."""
