@@ -5,16 +5,17 @@ once into a table of states: one walk along a word's bytes says whether a term i
 within its number of allowed errors, for all words of a batch at a time. Case,
 punctuation and accents inside a word do not hide a term. Words near a hit tell
 reported speech from abuse, and a logistic regression over the counts of each
-kind of hit is trained on labelled documents.
+kind of hit is trained on labelled documents. The same documents teach further
+terms: words that abusive texts use in many places and other texts hardly ever.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +28,19 @@ LEXICON = (
     "clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin",
     "worthless",
 )
+# A learnt term follows at least this many different words in abusive texts ...
+LEARNT_PLACES = 8
+# ... and is this many times as frequent there as in other texts. At most so many terms are learnt.
+LEARNT_LIFT = 25
+LEARNT_TERMS = 500
 # Words that report what somebody said.
 REPORTING = ("called", "calls", "claimed", "quote", "quoted", "said", "says", "term", "word", "wrote")
 # Words that address or point at somebody.
 ADDRESSING = ("you", "your", "you're", "youre", "u", "ur", "he", "she", "they")
 # Words on either side of a hit that are its context.
 CONTEXT_WORDS = 6
-# Labelled documents that the model is fitted on at most.
-TRAINING_ROWS = 50_000
+# Labelled documents of each kind that terms and weights are learnt from at most.
+TRAINING_ROWS = 5_000
 
 FEATURES = ["exact", "misspelled", "quoted", "addressed", "density"]
 _QUOTES = ('"', "“", "”", "«", "»", "„", "‘")
@@ -48,16 +54,21 @@ def allowed_errors(term: str) -> int:
 class TermAutomaton:
     """A deterministic automaton that accepts lexicon terms and their misspellings."""
 
-    SKIP, OTHER = 0, 27
+    SKIP, OTHER, ACCENTED = 0, 27, 28
 
     def __init__(self, terms: tuple[str, ...]):
+        # Letters have one number in either case. Accented letters of Latin scripts share one number,
+        # digits and other letters another; only the first byte of a letter counts.
+        self.codes = np.zeros(256, dtype=np.int64)
+        self.codes[65:91] = self.codes[97:123] = np.arange(1, 27)
+        self.codes[48:58] = self.codes[0xC0:] = self.OTHER
+        self.codes[0xC3:0xC6] = self.ACCENTED
         children: list[dict[int, int]] = [{}]
         budget, ends = [0], [-1]
         for term in terms:
             node, errors = 0, allowed_errors(term)
             budget[0] = max(budget[0], errors)
-            for letter in term.encode():
-                code = letter - 96
+            for code in (c for c in self.codes[list(term.encode())].tolist() if c != self.SKIP):
                 if code not in children[node]:
                     children[node][code] = len(children)
                     children.append({})
@@ -79,12 +90,12 @@ class TermAutomaton:
             return tuple(sorted(places.items()))
 
         start = closed({0: 0})
-        states, moves = {(): 0, start: 1}, [[0] * 28]
+        states, moves = {(): 0, start: 1}, [[0] * 29]
         queue = [start]
         while queue:
             state = queue.pop(0)
             row = [states[state]]
-            for code in range(1, 28):
+            for code in range(1, 29):
                 after: dict[int, int] = {}
                 for node, errors in state:
                     if errors + 1 <= budget[node]:
@@ -105,10 +116,6 @@ class TermAutomaton:
             found = [errors for node, errors in state if errors <= ends[node]]
             if found:
                 self.distance[number] = min(found)
-        # Letters in either case have their number; digits and accented letters are other letters.
-        self.codes = np.zeros(256, dtype=np.int64)
-        self.codes[65:91] = self.codes[97:123] = np.arange(1, 27)
-        self.codes[48:58] = self.codes[0xC0:] = self.OTHER
 
     def distances(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Errors between each word and the nearest term, -1 where no term is near enough."""
@@ -124,11 +131,6 @@ class TermAutomaton:
         return out
 
 
-@lru_cache(maxsize=4)
-def term_automaton(terms: tuple[str, ...]) -> TermAutomaton:
-    return TermAutomaton(terms)
-
-
 def _context(words: list[str], at: int) -> tuple[bool, bool]:
     """Whether the word at a place is reported speech, and whether it is aimed at somebody."""
     before, after = words[max(0, at - CONTEXT_WORDS) : at], words[at + 1 : at + 1 + CONTEXT_WORDS]
@@ -138,16 +140,15 @@ def _context(words: list[str], at: int) -> tuple[bool, bool]:
     return opened and closed or any(w in REPORTING for w in near), any(w in ADDRESSING for w in near)
 
 
-def _count_terms(terms: tuple[str, ...]):
+def _count_terms(automaton: Broadcast):
     schema = pa.schema([("doc_id", pa.int64())] + [(name, pa.float64()) for name in FEATURES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = term_automaton(terms)
         for batch in batches:
             counts = np.zeros((batch.num_rows, len(FEATURES)))
             for row, end, data, offsets in document_groups(batch.column("text")):
                 words = find_words(data, offsets)
-                distance = automaton.distances(data, words.starts, words.ends)
+                distance = automaton.value.distances(data, words.starts, words.ends)
                 hits = np.flatnonzero(distance >= 0)
                 for hit, doc in zip(hits, np.searchsorted(words.bounds, hits, side="right") - 1):
                     low, high = max(words.bounds[doc], hit - CONTEXT_WORDS), min(words.bounds[doc + 1], hit + CONTEXT_WORDS + 1)
@@ -164,29 +165,53 @@ def _count_terms(terms: tuple[str, ...]):
     return run
 
 
+def training_sample(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """Ids and labels of at most ``rows`` abusive and ``rows`` other documents, chosen by a hash of the id."""
+    known = training_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"))
+    return written(known.where("label = 1").limit(rows).union(known.where("label = 0").limit(rows)), "toxic-sample")
+
+
+def learn_terms(texts: DataFrame, sample: DataFrame) -> tuple[str, ...]:
+    """Words that mark the abusive documents of a sample.
+
+    Places count once for each word that precedes them, so copies of one
+    document cannot make its words look abusive.
+    """
+    words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+").alias("words")
+    known = texts.join(F.broadcast(sample), "doc_id").select("label", words)
+    pairs = known.select("label", F.explode(F.arrays_zip(F.expr("slice(words, 2, size(words))").alias("word"), "words")))
+    word = F.regexp_replace("col.word", r"^[^\p{L}]+|[^\p{L}]+$", "").alias("word")
+    places = pairs.select("label", word, F.col("col.words").alias("before")).where("length(word) >= 4").distinct()
+    counts = places.groupBy("word").agg(F.sum("label").alias("abusive"), F.sum(1 - F.col("label")).alias("other"))
+    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    lift = F.col("abusive") / (F.col("other") + 1) * max(1, sizes.get(0, 0)) / max(1, sizes.get(1, 0))
+    marked = counts.where((F.col("abusive") >= LEARNT_PLACES) & (lift >= LEARNT_LIFT))
+    return tuple(sorted(r.word for r in marked.orderBy(F.desc("abusive"), "word").limit(LEARNT_TERMS).collect()))
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, terms: tuple[str, ...] = LEXICON) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score``, ``predicted`` and the counts behind them.
 
-    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The model is fitted on at
-    most ``TRAINING_ROWS`` labelled documents that are not held out, chosen by a hash
-    of their id; without any, every hit counts for an insult. NULL and empty texts
-    have no hits. Ids may be NULL or repeated; other columns are ignored.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). Terms and weights are learnt
+    from at most ``TRAINING_ROWS`` documents of each kind that are not held out;
+    without any, every hit of the given terms counts for an insult. NULL and empty
+    texts have no hits. Ids may be NULL or repeated; other columns are ignored.
     """
     prepare_text_session(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sample = training_sample(labels)
+    terms = tuple(sorted({*terms, *learn_terms(texts, sample)}))
+    automaton = documents.sparkSession.sparkContext.broadcast(TermAutomaton(terms))
     schema = "doc_id long, " + ", ".join(f"{name} double" for name in FEATURES)
-    counts = written(texts.mapInArrow(_count_terms(terms), schema), "toxic-terms")
-    sample = counts.join(training_labels(labels, "toxic"), "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES)
-    rows = np.array(sample.select(*FEATURES, "label").limit(TRAINING_ROWS).collect(), dtype=float).reshape(-1, 6)
-    # Two rows of each kind that state what a hit means by itself: they rule where labels are few.
-    told = [[0, 0, 0, 0, 0, 0], [0.7, 0, 0, 0, 0.2, 1], [0, 0.7, 0, 0, 0.2, 1], [0, 0, 0.7, 0, 0, 0]] * 5
+    counts = written(texts.mapInArrow(_count_terms(automaton), schema), "toxic-terms")
+    learnt = counts.join(F.broadcast(sample), "doc_id").groupBy(*FEATURES, "label").count()
+    rows = np.array(learnt.collect(), dtype=float).reshape(-1, len(FEATURES) + 2)
+    # What a hit means by itself, which rules where labels are few: text without hits, plain, misspelled and quoted hits.
+    told = [[0, 0, 0, 0, 0, 0, 5], [0.7, 0, 0, 0, 0.2, 1, 5], [0, 0.7, 0, 0, 0.2, 1, 5], [0, 0, 0.7, 0, 0, 0, 5]]
     rows = np.vstack([rows, told])
-    beta = fit_logistic(rows[:, :-1], rows[:, -1], ridge=0.1)
-    score = logistic_score(FEATURES, beta)
-    scored = counts.select("doc_id", held_out().alias("held_out"), score.alias("score"), *FEATURES)
-    return scored.select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *FEATURES
-    )
+    beta = fit_logistic(rows[:, :-2], rows[:, -2], rows[:, -1], ridge=0.1)
+    scored = counts.select("doc_id", held_out().alias("held_out"), logistic_score(FEATURES, beta).alias("score"), *FEATURES)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *FEATURES)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
