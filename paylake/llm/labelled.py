@@ -37,11 +37,3 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
         if np.abs(step).max() < 1e-6:
             break
     return beta
-
-
-def logistic_score(features: list[str], beta: np.ndarray) -> Column:
-    """The fitted probability as a column expression over feature columns."""
-    total = F.lit(float(beta[-1]))
-    for name, value in zip(features, beta):
-        total = total + F.col(name) * F.lit(float(value))
-    return 1 / (1 + F.exp(-total))

@@ -12,14 +12,14 @@ terms: words that abusive texts use in many places and other texts hardly ever.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm.labelled import fit_logistic, held_out, logistic_score, training_labels
+from paylake.llm.labelled import fit_logistic, held_out, training_labels
 from paylake.llm.tables import prepare_text_session, read_table, written
 from paylake.llm.text_batches import document_groups, find_words
 
@@ -42,6 +42,8 @@ CONTEXT_WORDS = 6
 # Labelled documents of each kind that terms and weights are learnt from at most.
 TRAINING_ROWS = 5_000
 
+REJECT_FROM = 0.5
+
 FEATURES = ["exact", "misspelled", "quoted", "addressed", "density"]
 _QUOTES = ('"', "“", "”", "«", "»", "„", "‘")
 
@@ -140,29 +142,35 @@ def _context(words: list[str], at: int) -> tuple[bool, bool]:
     return opened and closed or any(w in REPORTING for w in near), any(w in ADDRESSING for w in near)
 
 
-def _count_terms(automaton: Broadcast):
-    schema = pa.schema([("doc_id", pa.int64())] + [(name, pa.float64()) for name in FEATURES])
+def count_terms(column: pa.Array, automaton: TermAutomaton) -> np.ndarray:
+    """The ``FEATURES`` of each text, one row per text."""
+    counts = np.zeros((len(column), len(FEATURES)))
+    for row, end, data, offsets in document_groups(column):
+        words = find_words(data, offsets)
+        distance = automaton.distances(data, words.starts, words.ends)
+        hits = np.flatnonzero(distance >= 0)
+        for hit, doc in zip(hits, np.searchsorted(words.bounds, hits, side="right") - 1):
+            low, high = max(words.bounds[doc], hit - CONTEXT_WORDS), min(words.bounds[doc + 1], hit + CONTEXT_WORDS + 1)
+            spans = zip(words.starts[low:high], words.ends[low:high])
+            quoted, addressed = _context([data[s:e].tobytes().decode() for s, e in spans], hit - low)
+            counts[row + doc, 2 if quoted else 0 if distance[hit] == 0 else 1] += 1
+            counts[row + doc, 3] += addressed and not quoted
+        total = np.maximum(np.diff(words.bounds), 1)
+        counts[row:end, 4] = np.minimum(1, 20 * counts[row:end, :2].sum(axis=1) / total)
+    counts[:, :4] = np.minimum(np.log1p(counts[:, :4]), 2)
+    return counts
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.zeros((batch.num_rows, len(FEATURES)))
-            for row, end, data, offsets in document_groups(batch.column("text")):
-                words = find_words(data, offsets)
-                distance = automaton.value.distances(data, words.starts, words.ends)
-                hits = np.flatnonzero(distance >= 0)
-                for hit, doc in zip(hits, np.searchsorted(words.bounds, hits, side="right") - 1):
-                    low, high = max(words.bounds[doc], hit - CONTEXT_WORDS), min(words.bounds[doc + 1], hit + CONTEXT_WORDS + 1)
-                    spans = zip(words.starts[low:high], words.ends[low:high])
-                    quoted, addressed = _context([data[s:e].tobytes().decode() for s, e in spans], hit - low)
-                    counts[row + doc, 2 if quoted else 0 if distance[hit] == 0 else 1] += 1
-                    counts[row + doc, 3] += addressed and not quoted
-                total = np.maximum(np.diff(words.bounds), 1)
-                counts[row:end, 4] = np.minimum(1, 20 * counts[row:end, :2].sum(axis=1) / total)
-            counts[:, :4] = np.minimum(np.log1p(counts[:, :4]), 2)
-            columns = [batch.column("doc_id"), *(pa.array(c) for c in counts.T)]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    return run
+
+@dataclass
+class ToxicityModel:
+    """A term automaton and the weights of what it counts, the intercept last."""
+
+    automaton: TermAutomaton
+    weights: np.ndarray
+
+    def scores(self, column: pa.Array) -> np.ndarray:
+        total = count_terms(column, self.automaton) @ self.weights[:-1] + self.weights[-1]
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
 def training_sample(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
@@ -171,49 +179,80 @@ def training_sample(labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     return written(known.where("label = 1").limit(rows).union(known.where("label = 0").limit(rows)), "toxic-sample")
 
 
-def learn_terms(texts: DataFrame, sample: DataFrame) -> tuple[str, ...]:
-    """Words that mark the abusive documents of a sample.
+def learn_terms(known: DataFrame) -> tuple[str, ...]:
+    """Words that mark the abusive ones among texts with a ``label``.
 
     Places count once for each word that precedes them, so copies of one
     document cannot make its words look abusive.
     """
     words = F.split(F.lower("text"), r"[\x20\x09-\x0D]+").alias("words")
-    known = texts.join(F.broadcast(sample), "doc_id").select("label", words)
-    pairs = known.select("label", F.explode(F.arrays_zip(F.expr("slice(words, 2, size(words))").alias("word"), "words")))
+    pairs = known.select("label", words).select("label", F.explode(F.arrays_zip(F.expr("slice(words, 2, size(words))").alias("word"), "words")))
     word = F.regexp_replace("col.word", r"^[^\p{L}]+|[^\p{L}]+$", "").alias("word")
     places = pairs.select("label", word, F.col("col.words").alias("before")).where("length(word) >= 4").distinct()
     counts = places.groupBy("word").agg(F.sum("label").alias("abusive"), F.sum(1 - F.col("label")).alias("other"))
-    sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     lift = F.col("abusive") / (F.col("other") + 1) * max(1, sizes.get(0, 0)) / max(1, sizes.get(1, 0))
     marked = counts.where((F.col("abusive") >= LEARNT_PLACES) & (lift >= LEARNT_LIFT))
     return tuple(sorted(r.word for r in marked.orderBy(F.desc("abusive"), "word").limit(LEARNT_TERMS).collect()))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, terms: tuple[str, ...] = LEXICON) -> DataFrame:
-    """One row per document: ``doc_id``, ``held_out``, ``score``, ``predicted`` and the counts behind them.
+def train_toxicity(documents: DataFrame, labels: DataFrame, terms: tuple[str, ...] = LEXICON) -> ToxicityModel:
+    """A model learnt from at most ``TRAINING_ROWS`` documents of each kind that are not held out.
 
-    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). Terms and weights are learnt
-    from at most ``TRAINING_ROWS`` documents of each kind that are not held out;
-    without any, every hit of the given terms counts for an insult. NULL and empty
-    texts have no hits. Ids may be NULL or repeated; other columns are ignored.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). Without labels every hit of the
+    given terms counts for an insult.
     """
     prepare_text_session(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sample = training_sample(labels)
-    terms = tuple(sorted({*terms, *learn_terms(texts, sample)}))
-    automaton = documents.sparkSession.sparkContext.broadcast(TermAutomaton(terms))
-    schema = "doc_id long, " + ", ".join(f"{name} double" for name in FEATURES)
-    counts = written(texts.mapInArrow(_count_terms(automaton), schema), "toxic-terms")
-    learnt = counts.join(F.broadcast(sample), "doc_id").groupBy(*FEATURES, "label").count()
-    rows = np.array(learnt.collect(), dtype=float).reshape(-1, len(FEATURES) + 2)
+    sample = F.broadcast(training_sample(labels))
+    known = written(documents.select("doc_id", "text").join(sample, "doc_id").select("text", "label"), "toxic-texts")
+    automaton = TermAutomaton(tuple(sorted({*terms, *learn_terms(known)})))
+    shared = documents.sparkSession.sparkContext.broadcast(automaton)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column("label"), *map(pa.array, count_terms(batch.column("text"), shared.value).T)]
+            yield pa.RecordBatch.from_arrays(columns, ["label", *FEATURES])
+
+    counted = known.select("label", "text").mapInArrow(run, "label int, " + ", ".join(f"{name} double" for name in FEATURES))
+    rows = np.array(counted.groupBy(*FEATURES, "label").count().collect(), dtype=float).reshape(-1, len(FEATURES) + 2)
     # What a hit means by itself, which rules where labels are few: text without hits, plain, misspelled and quoted hits.
     told = [[0, 0, 0, 0, 0, 0, 5], [0.7, 0, 0, 0, 0.2, 1, 5], [0, 0.7, 0, 0, 0.2, 1, 5], [0, 0, 0.7, 0, 0, 0, 5]]
     rows = np.vstack([rows, told])
-    beta = fit_logistic(rows[:, :-2], rows[:, -2], rows[:, -1], ridge=0.1)
-    scored = counts.select("doc_id", held_out().alias("held_out"), logistic_score(FEATURES, beta).alias("score"), *FEATURES)
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *FEATURES)
+    return ToxicityModel(automaton, fit_logistic(rows[:, :-2], rows[:, -2], rows[:, -1], ridge=0.1))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One row per document: ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted``.
+
+    NULL and empty texts have no hits. Ids may be NULL or repeated; other columns are ignored.
+    """
+    prepare_text_session(documents.sparkSession)
+    model = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = pa.array(model.value.scores(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = texts.mapInArrow(run, "doc_id long, score double")
+    predicted = (F.col("score") >= REJECT_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents, with all their columns, whose score stays below the limit."""
+    prepare_text_session(documents.sparkSession)
+    model = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.value.scores(batch.column("text")) < REJECT_FROM))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from the terms it holds and how it uses them."""
-    return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    documents = read_table(spark, data_dir, "documents")
+    return score_toxicity(documents, train_toxicity(documents, read_table(spark, data_dir, "labels")))
