@@ -35,6 +35,21 @@ def has_object_shape(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
+# The parser's own rules, without single quotes, which are not JSON.
+STRICT_QUOTES = {"allowSingleQuotes": "false"}
+
+
+def parse_object(text: Column, schema) -> Column:
+    """One complete JSON object as a struct or map; NULL for any other text.
+
+    The object is read as the only element of an array, so text after it, or a
+    second object, makes the whole text unreadable.
+    """
+    kind = schema if isinstance(schema, str) else schema.simpleString()
+    elements = F.from_json(F.when(has_object_shape(text), F.concat(F.lit("["), text, F.lit("]"))), f"array<{kind}>", STRICT_QUOTES)
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object under the event parser's rules.
 
@@ -42,7 +57,7 @@ def is_json_object(text: Column) -> Column:
     events, so an object holding ``NaN`` or ``Infinity`` counts as an object
     exactly when the event parser would read its fields.
     """
-    return has_object_shape(text) & F.from_json(text, "map<string,string>").isNotNull()
+    return has_object_shape(text) & parse_object(text, "map<string,string>").isNotNull()
 
 
 def _value_shape(text: Column) -> Column:

@@ -23,10 +23,12 @@ ISO_TIMESTAMP_PATTERN = (
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
 )
 
+# Java's ``$`` also matches before a final line break; ``\z`` does not.
+_WHOLE_TEXT = ISO_TIMESTAMP_PATTERN.removesuffix("$") + r"\z"
 
 # A time given to the minute and followed by a zone, which Spark's parser
 # only reads once seconds are spelled out.
-_MINUTES_THEN_ZONE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})$"
+_MINUTES_THEN_ZONE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -36,7 +38,7 @@ def parse_event_time(text: Column) -> Column:
     pins to UTC.
     """
     spelled = F.regexp_replace(text, _MINUTES_THEN_ZONE, "$1:00$2")
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(spelled))
+    return F.when(text.rlike(_WHOLE_TEXT), F.try_to_timestamp(spelled))
 
 
 def shift_from_zone(ts: Column, source_tz: str) -> Column:

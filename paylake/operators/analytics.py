@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.config import DEFAULT_TOP_K
+from paylake.config import DEFAULT_TOP_K, ensure_checkpoint_dir
 from paylake.functions.money import (
     cents,
     merge_money_aggs,
@@ -109,6 +109,9 @@ def distributed_dense_rank(rows: DataFrame, group: list[str], keys: list[str]) -
     sliced = distinct.repartitionByRange(*[F.col(g) for g in group], *desc).withColumn(
         "_slice", F.spark_partition_id()
     )
+    # Both uses below must see the same slices, so the sliced values are stored once.
+    ensure_checkpoint_dir(rows.sparkSession)
+    sliced = sliced.checkpoint()
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*desc))
     )
@@ -128,7 +131,7 @@ def rank_users_daily(silver: DataFrame) -> DataFrame:
     currency in one task; the distributed dense rank spreads that work.
     """
     per_user = user_totals(silver).withColumns(money_rank_keys())
-    ranked = distributed_dense_rank(per_user, DAY_CURRENCY, ["mk_class", "mk_huge", "mk_exact"])
+    ranked = distributed_dense_rank(per_user, DAY_CURRENCY, ["mk_class", "mk_huge", "mk_whole", "mk_fraction"])
     return ranked.select(*USER_DAY, money_total().alias("amount_sum"), "tx_count", "rank")
 
 

@@ -14,7 +14,7 @@ the same table when it is run again after a failure:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.config import ensure_checkpoint_dir
@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def in_values(column: str, values: list) -> Column:
+    """Whether a column has one of the values, NULL being a value like any other."""
+    found = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in values else found
+
+
 def write_run(
     df: DataFrame,
     path: str,
@@ -81,7 +87,7 @@ def replace_batches(
         rows = rows.checkpoint(eager=True)
     if path_exists(spark, path):
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
-        old = spark.read.format(fmt).load(path).where(F.col(partition_col).isin(touched))
+        old = spark.read.format(fmt).load(path).where(in_values(partition_col, touched))
         kept = old.join(rows.select(batch_col).distinct(), batch_col, "left_anti")
         merged = kept.unionByName(rows.select(*old.columns)).checkpoint(eager=True)
     else:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylake.config import LedgerConfig, ensure_checkpoint_dir
 from paylake.operators import gold
-from paylake.sources.sinks import overwrite_partitions, path_exists, replace_batches, write_run
+from paylake.sources.sinks import in_values, overwrite_partitions, path_exists, replace_batches, write_run
 
 
 class GoldWriter:
@@ -73,39 +73,39 @@ class GoldWriter:
     def _update_cumulative(self, per_user: DataFrame, batch_id: int) -> None:
         replace_batches(self.spark, per_user, self.cfg.gold_user_batches, materialize=False)
         write_run(per_user.select("event_date").distinct(), self.touched_log, batch_id, [])
-        last = self._last_refresh()
-        if last is not None and batch_id - last < self.refresh_every:
-            return
-        self.refresh(batch_id, after=last)
-
-    def _last_refresh(self) -> int | None:
+        pending = self._pending()
+        waiting = {r[0] for r in pending.select("run").distinct().collect()}
+        # A batch that is written again after its refresh changes its dates at once.
+        if len(waiting) >= self.refresh_every or batch_id not in waiting:
+            self.refresh(waiting | {batch_id})
+
+    def _pending(self) -> DataFrame:
+        """Dates touched by batches that no refresh has covered, whatever order they came in."""
+        touched = self.spark.read.parquet(self.touched_log)
         if not path_exists(self.spark, self.refresh_log):
-            return None
-        return self.spark.read.parquet(self.refresh_log).agg(F.max("run")).first()[0]
+            return touched
+        covered = self.spark.read.parquet(self.refresh_log).select(F.col("covered").alias("run")).distinct()
+        return touched.join(covered, "run", "left_anti")
 
     def refresh_pending(self) -> None:
-        """Refresh the dates touched since the last refresh, if any (end of a run)."""
+        """Refresh the dates touched since they were last refreshed, if any (end of a run)."""
         if not self.cumulative or not path_exists(self.spark, self.touched_log):
             return
-        last = self._last_refresh()
-        newest = self.spark.read.parquet(self.touched_log).agg(F.max("run")).first()[0]
-        if newest is not None and (last is None or newest > last):
-            self.refresh(newest, after=last)
+        waiting = {r[0] for r in self._pending().select("run").distinct().collect()}
+        if waiting:
+            self.refresh(waiting)
 
-    def refresh(self, batch_id: int, after: int | None = None) -> None:
-        """Recompute the whole-day tables for dates touched after the last refresh."""
-        touched = self.spark.read.parquet(self.touched_log)
-        if after is not None:
-            touched = touched.where(F.col("run") > after)
+    def refresh(self, batches: set[int]) -> None:
+        """Recompute the whole-day tables for the dates that these batches touched."""
+        touched = self.spark.read.parquet(self.touched_log).where(F.col("run").isin(list(batches)))
         dates = [r[0] for r in touched.select("event_date").distinct().collect()]
-        state = self.spark.read.parquet(self.cfg.gold_user_batches).where(
-            F.col("event_date").isin(dates)
-        )
+        state = self.spark.read.parquet(self.cfg.gold_user_batches).where(in_values("event_date", dates))
         overwrite_partitions(gold.cumulative_aggregates(state), self.cfg.gold_cumulative_aggregates)
         overwrite_partitions(
             gold.cumulative_top_users(state, self.cfg.top_k), self.cfg.gold_cumulative_top_users
         )
-        write_run(self.spark.createDataFrame([(batch_id,)], "refreshed_at long"), self.refresh_log, batch_id, [])
+        covered = self.spark.createDataFrame([(b,) for b in batches], "covered long")
+        write_run(covered, self.refresh_log, max(batches), [])
 
 
 def start_gold(

@@ -102,3 +102,18 @@ def test_refresh_every_few_batches_gives_same_tables(spark, sf001):
 def test_gold_silver_reconciliation_matches_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same(gr.gold_silver_reconciliation(spark, d), d, gr.GOLD_SILVER_RECONCILIATION_SQL)
+
+
+def test_late_commit_reaches_the_whole_day(spark):
+    import datetime as dt
+
+    day = dt.datetime(2025, 6, 3, 12)
+    for refresh_every in (1, 3):
+        cfg = LedgerConfig(root=shared_work_dir(spark, "gold-late"))
+        writer = GoldWriter(spark, cfg, cumulative=True, refresh_every=refresh_every)
+        for batch, amount in ((7, 10.0), (3, 5.0), (3, 6.0)):
+            rows = [(f"t{batch}", "u", amount, "USD", "", day, day.date())]
+            schema = "transaction_id string, user_id string, amount double, currency string, timestamp string, event_ts_utc timestamp, event_date date"
+            writer.write_batch(spark.createDataFrame(rows, schema), batch)
+        writer.refresh_pending()
+        assert spark.read.parquet(cfg.gold_cumulative_aggregates).first().total_amount == 16.0

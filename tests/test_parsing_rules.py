@@ -4,8 +4,10 @@ All messages here are made up for the tests.
 """
 import json
 
+from pyspark.sql import functions as F
 
 from paylake.config import prepare_session
+from paylake.functions.timestamps import parse_event_time
 from paylake.operators import ingest, quality
 
 BASE = {"transaction_id": "t1", "user_id": 1001, "amount": 10.5, "currency": "USD",
@@ -126,3 +128,29 @@ def test_decode_and_malformed(spark):
     mal = {r.msg_offset: r.kind for r in ingest.malformed_messages(msgs).collect()}
     assert mal == {1: "not_object", 2: "not_json", 3: "null", 4: "not_utf8", 6: "not_object", 7: "not_json",
                    8: "not_json", 9: "not_json", 10: "not_object", 11: "not_object"}
+
+
+def test_only_one_complete_object_is_an_event(spark):
+    # Payloads made up for this test, most of them deliberately broken.
+    one = '{"transaction_id":"a"}'
+    broken = [one + " " + one, one + ', junk }', "{'transaction_id':'a'}", one + "," + one, "[" + one + "]", one[:-1], "", "{}}"]
+    good = [(f' {one}\n', "a"), ('{"transaction_id":"a\\"}"}', 'a"}'), ("{}", None)]
+    rows = [(i, 0, t.encode()) for i, t in enumerate([*broken, *(g for g, _ in good)])]
+    messages = spark.createDataFrame(rows, "topic_part int, msg_offset long, msg_value binary").withColumn("broker_ts", F.now())
+    got = {r.topic_part: r.transaction_id for r in ingest.parse_events(messages, keep=["topic_part"]).collect()}
+    assert got == {**dict.fromkeys(range(len(broken))), **{len(broken) + i: want for i, (_, want) in enumerate(good)}}
+    assert {r.topic_part for r in ingest.malformed_messages(messages).collect()} == set(range(len(broken)))
+
+
+def test_numbers_keep_their_spelling_and_words_are_no_amounts(spark):
+    cases = [('"user_id":1.50', "1.50", None), ('"user_id":1e3', "1e3", None), ('"user_id":7000007', "7000007", None),
+             ('"amount":"+INF"', None, None), ('"amount":"-Infinity"', None, None), ('"amount":"Infinity"', None, float("inf")),
+             ('"amount":-Infinity', None, float("-inf")), ('"user_id":"1.50","amount":2.5', "1.50", 2.5)]
+    rows = [(i, ("{" + c[0] + "}").encode()) for i, c in enumerate(cases)]
+    got = ingest.parse_events(spark.createDataFrame(rows, "i int, msg_value binary"), keep=["i"]).collect()
+    assert {r.i: (r.user_id, r.amount) for r in got} == {i: c[1:] for i, c in enumerate(cases)}
+
+
+def test_timestamp_ends_where_the_text_ends(spark):
+    df = spark.createDataFrame([("2025-06-01T10:00:00Z\n",), ("2025-06-01\n",), ("2025-06-01T10:00Z\n",)], "t string")
+    assert df.where(parse_event_time(F.col("t")).isNotNull()).count() == 0
