@@ -12,6 +12,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("b", "a")).where("a != b").distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected with it, for every node of an edge (``a``, ``b``).
 
@@ -20,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of edges within bounds, also around nodes with very many neighbours.
     """
     edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
-    state = None
+    state = _fingerprint(edges)
     while True:
         around = _both_ways(edges)
         lowest = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
@@ -32,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = small.union(smallest.select("a", F.col("low").alias("b"))).where("a != b").distinct()
         edges = written(edges, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _fingerprint(edges)
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
