@@ -6,9 +6,10 @@ documents have in common as often as their weighted Jaccard similarity says. Doc
 with equal samples in any band are candidates, and their exact similarity decides.
 
 Equal texts are one node from the start. In a bucket of candidates all nodes are first
-compared with one of them; only buckets whose nodes are still in different groups are
-compared further, with more nodes each time and at last with all. So large groups of
-copies cost one comparison for each copy, and no link is missed.
+compared with one of them, then with a few. So large groups of copies cost one comparison
+for each copy. Where nodes of a bucket are still in different groups, the nodes outside
+its largest group are compared with all others, block by block, so no link is missed and
+no pairs are written out.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ BANDS, BAND_SAMPLES = 12, 3
 # Document frequencies are counted in this many slots. Shingles that share a slot are counted
 # together, so frequencies below about one document in a hundred are not told apart, at any size.
 FREQUENCY_SLOTS = 1 << 16
-# Nodes of a bucket that the others are compared with, round by round; the last round compares all.
-COMPARED_WITH = (1, 8, 64, None)
+# Nodes of a bucket that the others are compared with, round by round, before blocks are compared.
+COMPARED_WITH = (1, 8)
+# Nodes in a block; a task holds the shingles of two blocks at a time.
+BLOCK_NODES = 256
 
 _DRAW_BITS = 16
 _CHUNK = 1 << 13
@@ -172,6 +175,92 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: f
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a string, b string")
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Nodes of each bucket dealt into blocks, once for every other block they must meet.
+
+    Blocks of the bucket's largest group (``root``) meet only those of the other nodes,
+    which come first in the numbering and meet every block.
+    """
+    groups = members.groupBy("bucket", "root").count()
+    sizes = groups.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("nodes"))
+    blocks = lambda nodes: F.ceil(nodes / F.lit(BLOCK_NODES)).cast("long")
+    sizes = sizes.select(
+        "bucket",
+        F.col("largest.root").alias("largest"),
+        blocks(F.col("nodes") - F.col("largest.count")).alias("outside"),
+        blocks(F.col("largest.count")).alias("inside"),
+    )
+    inside = F.col("root") == F.col("largest")
+    spread = F.xxhash64("node")
+    block = F.when(inside, F.col("outside") + F.pmod(spread, F.col("inside"))).otherwise(F.pmod(spread, F.col("outside")))
+    met = F.when(inside, F.col("outside")).otherwise(F.col("outside") + F.col("inside"))
+    dealt = members.join(sizes, "bucket").select("bucket", "node", "root", block.alias("block"), met.alias("met"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("met") - 1)))
+    return dealt.select("bucket", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "node", "root")
+
+
+@dataclass
+class _Node:
+    block: int
+    name: str
+    root: str
+    shingles: np.ndarray
+    weights: np.ndarray
+
+
+def _links_between(left: list[_Node], right: list[_Node], similarity: float) -> Iterator[tuple[str, str]]:
+    """For each node on the left, one similar node on the right of every other group."""
+    if not left or not right:
+        return
+    shingles, weights = np.concatenate([n.shingles for n in right]), np.concatenate([n.weights for n in right])
+    starts = np.cumsum([0] + [len(n.shingles) for n in right[:-1]])
+    totals, roots = np.add.reduceat(weights, starts), np.array([n.root for n in right])
+    for node in left:
+        at = np.minimum(np.searchsorted(node.shingles, shingles), len(node.shingles) - 1)
+        both = np.where(node.shingles[at] == shingles, np.minimum(node.weights[at], weights), 0.0)
+        common = np.add.reduceat(both, starts)
+        close = np.flatnonzero((common >= similarity * (totals + node.weights.sum() - common)) & (roots != node.root))
+        for i in close[np.unique(roots[close], return_index=True)[1]]:
+            yield node.name, right[i].name
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all groups of similar nodes in the same bucket."""
+    weights = members.sparkSession.sparkContext.broadcast(weights)
+    place = ["bucket", "left", "right"]
+    rows = _block_pairs(members).join(texts, "node").repartition(*place).sortWithinPartitions(*place)
+
+    def compared(place: tuple, nodes: list[_Node]) -> pa.RecordBatch:
+        _, left, right = place
+        sides = [n for n in nodes if n.block == left], [n for n in nodes if n.block == right]
+        found = list(_links_between(*sides, similarity))
+        return pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.string()) for i in (0, 1)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, nodes = None, []
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in [*place, "block", "node", "root"]]
+            for *key, block, node, root, (shingles, counts) in zip(*columns, shingle_sets(batch.column("text"))):
+                if key != current:
+                    if nodes:
+                        yield compared(current, nodes)
+                    current, nodes = key, []
+                nodes.append(_Node(block, node, root, shingles, weights.value.of(shingles, counts)))
+        if nodes:
+            yield compared(current, nodes)
+
+    return rows.select(*place, "block", "node", "root", "text").mapInArrow(run, "a string, b string")
+
+
+def _joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after the groups that ``links`` connect became one."""
+    # Groups found before are single nodes of the next graph.
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    joined = links.join(root("a"), "a").join(root("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    moved = connected_components(joined).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return written(roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root")), "roots")
+
+
 def group_near_copies(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node`` and ``root`` of every node that has near copies; ``texts`` holds ``node`` and ``text``."""
     weights = shingle_weights(texts)
@@ -184,29 +273,25 @@ def group_near_copies(texts: DataFrame, similarity: float = SIMILARITY) -> DataF
     candidates = texts.select("node", "text").join(written(nodes, "candidates"), "node", "left_semi")
     candidates = written(candidates.dropDuplicates(["node"]), "candidate-texts")
 
-    for compared in COMPARED_WITH:
-        placed = members.join(roots, "node")
+    for compared in (*COMPARED_WITH, None):
+        placed = members.select("bucket", "node").join(roots, "node")
         open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         members = written(placed.join(written(open_buckets.select("bucket"), "open-buckets"), "bucket"), "open-members")
         if members.isEmpty():
             break
-        others = members.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-        if compared:
+        if compared is None:
+            links = _links_in_blocks(members, candidates, weights, similarity)
+        else:
+            others = members.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
             slot = F.pmod(F.xxhash64("b"), F.lit(compared))
             first = others.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("b", "root_b")).alias("first"))
             others = written(first.select("bucket", "first.*"), "compared")
-        pairs = members.join(others, "bucket").where("root != root_b")
-        pairs = pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        links = written(_similar(pairs, candidates, weights, similarity), "links")
-        members = members.select("bucket", "node")
-        if links.isEmpty():
-            continue
-        # Groups found before are single nodes of the next graph.
-        root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        joined = links.join(root("a"), "a").join(root("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-        moved = connected_components(joined).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
-        roots = roots.join(moved, "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
-        roots = written(roots, "roots")
+            pairs = members.join(others, "bucket").where("root != root_b")
+            pairs = pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+            links = _similar(pairs, candidates, weights, similarity)
+        links = written(links, "links")
+        if not links.isEmpty():
+            roots = _joined_groups(roots, links)
     return roots
 
 

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from paylake.llm import near_copies as near
 from paylake.llm.components import connected_components
@@ -61,7 +62,10 @@ def made_up_texts():
     return texts + [texts[-1]] * 20 + ["a b", "a b", "b a", "", "", " "]
 
 
-def test_classes_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("compared_with", [near.COMPARED_WITH, ()], ids=["as configured", "blocks only"])
+def test_classes_match_all_pairs(spark, monkeypatch, compared_with):
+    monkeypatch.setattr(near, "COMPARED_WITH", compared_with)
+    monkeypatch.setattr(near, "BLOCK_NODES", 6)
     texts = made_up_texts()
     frame = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
     weights = near.shingle_weights(frame)
