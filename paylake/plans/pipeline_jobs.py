@@ -27,8 +27,8 @@ from paylake.schemas import (
     SILVER_TABLE_SCHEMA,
 )
 from paylake.sources import topic
-from paylake.sources.sinks import overwrite_partitions
-from paylake.sources.tables import read_path, read_table
+from paylake.sources.sinks import is_folder, overwrite_partitions
+from paylake.sources.tables import read_path, read_table, table_path
 from paylake.streaming.bronze import BronzeIngest, read_topic_export, start_bronze
 from paylake.streaming.gold import GoldWriter
 from paylake.streaming.silver import SilverReplay
@@ -51,10 +51,15 @@ def run_bronze_stream(spark: SparkSession, records_folder: str, cfg: LedgerConfi
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the exported topic records into a new Bronze table."""
+    """Stream the exported topic records, one file or a folder of files, into a new Bronze table."""
     prepare_session(spark)
     cfg = LedgerConfig(root=shared_work_dir(spark, "bronze"))
-    bronze = run_bronze_stream(spark, data_dir, cfg, glob="tx_messages.parquet")
+    export = table_path(data_dir, "tx_messages")
+    if is_folder(spark, export):
+        bronze = run_bronze_stream(spark, export, cfg)
+    else:
+        # A stream reads folders only, so a single file is picked by its name.
+        bronze = run_bronze_stream(spark, data_dir, cfg, glob="tx_messages.parquet")
     return bronze.select(*BRONZE_COLUMNS)
 
 

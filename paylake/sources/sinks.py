@@ -20,13 +20,21 @@ from pyspark.sql import functions as F
 from paylake.config import ensure_checkpoint_dir
 
 
+def _locate(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _locate(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _locate(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def in_values(column: str, values: list) -> Column:
     """Whether a column has one of the values, NULL being a value like any other."""
     found = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))

@@ -216,6 +216,14 @@ def test_gold_top_users_job_matches_sql(spark, sf01):
     assert_same(pj.gold_top_users_job(spark, sf01), sf01, gold_reports.GOLD_TOP_USERS_JOB_SQL)
 
 
+def test_bronze_ingest_reads_a_folder_of_part_files(spark, sf001, tmp_path):
+    messages = spark.read.parquet(f"{sf001}/tx_messages.parquet")
+    messages.repartition(3).write.parquet(str(tmp_path / "tx_messages.parquet"))
+    parts, single = (pj.bronze_ingest(spark, folder).select(*FIELDS) for folder in (str(tmp_path), sf001))
+    assert parts.count() == single.count() > 0
+    assert parts.exceptAll(single).isEmpty()
+
+
 def test_bronze_ingest_matches_python_parse_on_odd_rows(spark, data_root):
     odd = os.path.join(data_root, "odd")
     got = sorted((tuple(r) for r in pj.bronze_ingest(spark, odd).select(*FIELDS).collect()), key=_key)
