@@ -2,9 +2,11 @@
 
 The markup is cut into blocks of text. The first pass decides what is clear: blocks
 inside menus, footers, adverts and the like are boilerplate, as are blocks full of
-links; long blocks with many stop words, and any block of a page's article, are
-content. In the second pass a short block that is still open takes the label of its
-nearest decided neighbours.
+links; long blocks with many stop words are content. An article element speaks for
+the text in it, so less length or fewer stop words are enough there, unless it is a
+card that leads to another page. In the second pass a short block that is still open
+takes the label of its nearest decided neighbours, and a heading that of the text
+below it.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ _MARKS = frozenset(
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
 _ARTICLE = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
@@ -68,7 +71,19 @@ class Block:
     text: str
     link_characters: int
     boilerplate: bool
-    article: bool
+    # Number of the innermost article element around the block, 0 outside of any.
+    article: int
+    heading: bool
+
+    @property
+    def linked(self) -> bool:
+        return self.link_characters > MANY_LINKS * len(self.text)
+
+    @property
+    def stop_words(self) -> float:
+        """Share of stop words among the words."""
+        words = self.text.lower().split()
+        return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
 
 def _marks_boilerplate(name: str, rest: str) -> bool:
@@ -85,16 +100,16 @@ def split_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = 0
-    # Open elements with what held outside them: silent, boilerplate, article, link.
-    stack: list[tuple[str, tuple[bool, bool, bool, bool]]] = []
-    state = (False, False, False, False)
-    at = 0
+    # Open elements with what held outside them: silent, boilerplate, article, link, heading.
+    stack: list[tuple[str, tuple[bool, bool, int, bool, bool]]] = []
+    state = (False, False, 0, False, False)
+    at = articles = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, state[1], state[2]))
+            blocks.append(Block(text, min(linked, len(text)), state[1], state[2], state[4] and len(text) < LONG_BLOCK))
         parts.clear()
         linked = 0
 
@@ -128,15 +143,16 @@ def split_blocks(html: str) -> list[Block]:
         if stack and stack[-1][0] in _CLOSED_BY_SIBLING.get(name, ()):
             state = stack.pop()[1]
         stack.append((name, state))
-        silent, boilerplate, article, link = state
-        if name in _ARTICLE and not boilerplate:
-            article = True
+        silent, boilerplate, article, link, heading = state
+        if name in _ARTICLE:
+            article = articles = articles + 1
         in_article_header = name == "header" and article
         state = (
             silent or name in _SILENT,
             boilerplate or not in_article_header and name != "body" and _marks_boilerplate(name, rest),
             article,
             link or name == "a",
+            heading or name in _HEADINGS,
         )
         if _RAW.fullmatch(name):
             end = re.compile(rf"</{name}", re.I).search(html, at)
@@ -149,43 +165,82 @@ def _first_pass(block: Block) -> bool | None:
     """True for content, False for boilerplate, None for an open case."""
     if block.boilerplate:
         return False
-    if block.article:
-        return True
-    if block.link_characters > MANY_LINKS * len(block.text):
+    if block.heading:
+        return None
+    if block.linked:
         return False
-    words = block.text.lower().split()
-    stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if block.article:
+        return True if len(block.text) >= LONG_BLOCK or block.stop_words >= FEW_STOP_WORDS else None
     if len(block.text) >= LONG_BLOCK:
-        return stop_words >= FEW_STOP_WORDS
-    if len(block.text) >= SHORT_BLOCK and stop_words >= MANY_STOP_WORDS:
+        return block.stop_words >= FEW_STOP_WORDS
+    if len(block.text) >= SHORT_BLOCK and block.stop_words >= MANY_STOP_WORDS:
         return True
     return None
 
 
+def _cards(blocks: list[Block], decided: list[bool | None]) -> set[int]:
+    """Article elements that only announce another page.
+
+    A card's title, or one last line, is a link, and text elsewhere on the page
+    is more than twice as long. Where all articles of a page look so, it is a list
+    of articles, and they are its text.
+    """
+    links: dict[int, list[bool]] = {}
+    length: dict[int, int] = {0: 0}
+    for block, label in zip(blocks, decided):
+        if not block.boilerplate:
+            links.setdefault(block.article, []).append(block.linked)
+            length[block.article] = length.get(block.article, 0) + (len(block.text) if label else 0)
+    leading = {a for a, found in links.items() if a and (found[0] or found[-1] and sum(found) == 1)}
+    longest = max(n for a, n in length.items() if a not in leading)
+    return {a for a in leading if 2 * length[a] < longest}
+
+
+def _second_pass(blocks: list[Block], decided: list[bool | None]) -> list[bool]:
+    """Decide open blocks by their neighbours.
+
+    In an article these are blocks of the same article, marked ones aside, and a block
+    is text unless links surround it.
+    """
+    told = {b.article for b, label in zip(blocks, decided) if label}
+    before: list[bool | None] = []
+    after: list[bool | None] = []
+    for order, found in ((range(len(blocks)), before), (range(len(blocks) - 1, -1, -1), after)):
+        # The last label seen in each article; 0 stands for the whole page.
+        last: dict[int, bool] = {}
+        for i in order:
+            found.append(last.get(blocks[i].article))
+            if decided[i] is not None:
+                last[0] = decided[i]
+                if blocks[i].article and not blocks[i].boilerplate:
+                    last[blocks[i].article] = decided[i]
+    after.reverse()
+    labels: list[bool] = []
+    below: dict[int, bool] = {}
+    for i in range(len(blocks) - 1, -1, -1):
+        block, label, near = blocks[i], decided[i], {before[i], after[i]} - {None}
+        if label is None and block.heading:
+            label = below.get(block.article, False if block.linked else None)
+        if label is None and block.article:
+            label = near != {False} or block.article not in told
+        if label is None:
+            # Between two kinds of neighbours, or with none, only a block with stop words counts as text.
+            alike = before[i] == after[i] and before[i] is not None
+            label = before[i] if alike else any(w in STOP_WORDS for w in block.text.lower().split())
+        labels.append(label)
+        if not block.boilerplate:
+            # Linked headings in a row are a list of links.
+            below[block.article] = below[0] = label and not (block.heading and block.linked)
+    return labels[::-1]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its content blocks joined by one space."""
     blocks = split_blocks(html or "")
     decided = [_first_pass(b) for b in blocks]
-    if any(b.article and not b.boilerplate for b in blocks):
-        # Where a page marks its article, what lies outside is not part of it.
-        return " ".join(b.text for b in blocks if b.article and not b.boilerplate)
-    before: list[bool | None] = []
-    last = None
-    for label in decided:
-        last = label if label is not None else last
-        before.append(last)
-    after, last = [None] * len(decided), None
-    for i in range(len(decided) - 1, -1, -1):
-        last = decided[i] if decided[i] is not None else last
-        after[i] = last
-    kept = []
-    for block, label, left, right in zip(blocks, decided, before, after):
-        if label is None:
-            # Between two kinds of neighbours, or with none, only a block with stop words counts as text.
-            label = left if left == right and left is not None else any(w in STOP_WORDS for w in block.text.lower().split())
-        if label:
-            kept.append(block.text)
-    return " ".join(kept)
+    cards = _cards(blocks, decided)
+    decided = [False if b.article in cards else label for b, label in zip(blocks, decided)]
+    return " ".join(b.text for b, label in zip(blocks, _second_pass(blocks, decided)) if label)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -16,6 +16,15 @@ PAGES = {
     f"<div class='side ad'>{LONG}</div><article><header><h1>Title</h1></header><p>Text.<div class=comments>{LONG}</div></article>": "Title Text.",
     f"<article><p>a<br>b &lt;i&gt;</p><script>var a='<p>no</p>'</script><!-- <p>no --><form>no</form>c<p title='>'>d": "a b <i> c d",
     f"<ul><li><a href=1>{LONG}</a></ul>": "",
+    # The text lies beside cards that lead to other pages.
+    f"<div><h1>Title</h1><p>{LONG}</p></div>"
+    + "<article><h3><a href=1>Other news</a></h3><p>What it is about.</p></article>" * 3: f"Title {LONG}",
+    f"<main><p>{LONG}</p><article><h3>Other news</h3><p>It is short.</p><a href=1>Read on</a></article></main>": LONG,
+    # Links without a telling class inside the article.
+    f"<article><h1>Title</h1><p>{LONG}</p><h4>Read on</h4><ul><li><a href=1>One of the others</a><li><a href=2>Two</a></ul>"
+    f"<div><a href=3>Buy the best of shoes</a></div><p>{LONG}</p><p>Fin.</p></article>": f"Title {LONG} {LONG} Fin.",
+    # A list of articles under linked titles.
+    "<article><h2><a href=1>One</a></h2><p>Text.</p></article>" * 2: "One Text. One Text.",
 }
 
 
