@@ -7,6 +7,9 @@ the text in it, so less length or fewer stop words are enough there, unless it i
 card that leads to another page. In the second pass a short block that is still open
 takes the label of its nearest decided neighbours, and a heading that of the text
 below it.
+
+A class name can mislead: a mark does not count on an element that holds most of the
+page's text.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ MANY_LINKS = 0.5
 
 # Elements whose content is never text, and elements that hold boilerplate.
 _SILENT = {"head", "script", "style", "template", "noscript", "svg", "iframe", "object", "select", "textarea", "title", "button"}
-_BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+_BOILERPLATE = {"nav", "header", "footer", "aside", "menu", "dialog"}
 # Words of a class, id or role that mark boilerplate.
 _MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer"
@@ -59,8 +62,8 @@ _TAG = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)",
     re.S,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]++)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _RAW = re.compile(r"script|style|textarea|title|iframe|noscript", re.I)
 
 
@@ -86,23 +89,54 @@ class Block:
         return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
 
-def _marks_boilerplate(name: str, rest: str) -> bool:
-    if name in _BOILERPLATE:
-        return True
-    if "=" not in rest and "hidden" not in rest:
+def _marked(rest: str) -> bool:
+    """Whether the attributes of a tag name boilerplate or hide the element."""
+    if "=" not in rest and "hidden" not in rest.lower():
         return False
-    words = {w for m in _NAMED.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & _MARKS) or bool(_HIDDEN.search(rest))
+    for m in _ATTRIBUTE.finditer(rest):
+        name, value = m[1].lower(), unescape(m[2] or m[3] or m[4] or "").lower()
+        if name in ("class", "id", "role") and not _MARKS.isdisjoint(value.split()):
+            return True
+        if name == "hidden" or name == "aria-hidden" and value.strip() == "true" or name == "style" and _NOT_SHOWN.search(value):
+            return True
+    return False
+
+
+def _overrule_marks(blocks: list[Block], marks: list[int], outer: list[int]) -> None:
+    """Make blocks boilerplate that are in a marked element, unless it holds most of the page's text.
+
+    ``marks`` has the number of the innermost marked element around each block, 0 for
+    none, and ``outer`` that of the next one around each marked element. Text is
+    what is not linked and not in a menu or footer; it must read like prose, and a page that
+    has an article outside the element is not overruled.
+    """
+    sizes, prose, articles = [0] * len(outer), [0.0] * len(outer), [0] * len(outer)
+    for block, mark in zip(blocks, marks):
+        if not block.boilerplate and not block.linked:
+            sizes[mark] += len(block.text)
+            prose[mark] += len(block.text) * block.stop_words if mark else 0
+            articles[mark] += block.article > 0
+    for mark in range(len(outer) - 1, 0, -1):
+        for sums in (sizes, prose, articles):
+            sums[outer[mark]] += sums[mark]
+    dropped = [False] * len(outer)
+    for mark in range(1, len(outer)):
+        most = 2 * sizes[mark] > sizes[0] and articles[mark] == articles[0]
+        dropped[mark] = dropped[outer[mark]] or not (most and prose[mark] >= FEW_STOP_WORDS * sizes[mark])
+    for block, mark in zip(blocks, marks):
+        block.boilerplate = block.boilerplate or dropped[mark]
 
 
 def split_blocks(html: str) -> list[Block]:
     """Blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
+    marks: list[int] = []
+    outer = [0]
     parts: list[str] = []
     linked = 0
-    # Open elements with what held outside them: silent, boilerplate, article, link, heading.
-    stack: list[tuple[str, tuple[bool, bool, int, bool, bool]]] = []
-    state = (False, False, 0, False, False)
+    # Open elements with what held outside them: silent, boilerplate, article, link, heading, mark.
+    stack: list[tuple[str, tuple[bool, bool, int, bool, bool, int]]] = []
+    state = (False, False, 0, False, False, 0)
     at = articles = 0
 
     def close_block() -> None:
@@ -110,6 +144,7 @@ def split_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             blocks.append(Block(text, min(linked, len(text)), state[1], state[2], state[4] and len(text) < LONG_BLOCK))
+            marks.append(state[5])
         parts.clear()
         linked = 0
 
@@ -143,21 +178,27 @@ def split_blocks(html: str) -> list[Block]:
         if stack and stack[-1][0] in _CLOSED_BY_SIBLING.get(name, ()):
             state = stack.pop()[1]
         stack.append((name, state))
-        silent, boilerplate, article, link, heading = state
+        silent, boilerplate, article, link, heading, mark = state
         if name in _ARTICLE:
             article = articles = articles + 1
         in_article_header = name == "header" and article
+        # A form may be a search box or wrap the whole page.
+        if not in_article_header and (name == "form" or name != "body" and _marked(rest)):
+            outer.append(mark)
+            mark = len(outer) - 1
         state = (
             silent or name in _SILENT,
-            boilerplate or not in_article_header and name != "body" and _marks_boilerplate(name, rest),
+            boilerplate or not in_article_header and name in _BOILERPLATE,
             article,
             link or name == "a",
             heading or name in _HEADINGS,
+            mark,
         )
         if _RAW.fullmatch(name):
             end = re.compile(rf"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)
     close_block()
+    _overrule_marks(blocks, marks, outer)
     return blocks
 
 

@@ -23,6 +23,11 @@ PAGES = {
     # Links without a telling class inside the article.
     f"<article><h1>Title</h1><p>{LONG}</p><h4>Read on</h4><ul><li><a href=1>One of the others</a><li><a href=2>Two</a></ul>"
     f"<div><a href=3>Buy the best of shoes</a></div><p>{LONG}</p><p>Fin.</p></article>": f"Title {LONG} {LONG} Fin.",
+    # Wrappers whose attributes only look like marks.
+    f"<div class='page has-sidebar' style='overflow:hidden' aria-hidden='false' data-id=ad><p>{LONG}</p><p class=ad>Buy it.</p></div>": LONG,
+    f"<div style='color:red; display: none'>It is</div><div aria-hidden=true>It is</div><p hidden>It is</p><p>{LONG}</p>": LONG,
+    # A marked element that holds most of the text.
+    f"<form><div class=widget><p>{LONG}</p><p>{LONG}</p><div class=ad>It is new.</div></div></form><p>{LONG}</p>": f"{LONG} {LONG} {LONG}",
     # A list of articles under linked titles.
     "<article><h2><a href=1>One</a></h2><p>Text.</p></article>" * 2: "One Text. One Text.",
 }
@@ -34,7 +39,7 @@ def test_pages(page):
 
 
 def test_hostile_markup_is_fast():
-    for page in ("<" * 200_000, "<a " * 100_000, "<p '" * 50_000, "<div>" * 50_000 + "</p>" * 50, "<!--" * 50_000, "<script>" * 20_000):
+    for page in ("<" * 200_000, "<a " * 100_000, "<p '" * 50_000, "<div>" * 50_000 + "</p>" * 50, "<!--" * 50_000, "<p class=ad>a" * 50_000, "<p a" + "='" * 50_000, "<script>" * 20_000):
         main_text(page)
 
 
