@@ -49,7 +49,8 @@ def with_thresholds(
 
     ``prior`` holds batches already processed by an earlier run (columns
     ``ingested_at``, ``max_event_ts``); they continue the numbering and the
-    running maximum, and are not returned.
+    running maximum, and are not returned. A batch may be in ``prior`` several
+    times and in ``summary`` as well: it counts once, and is returned then.
 
     The window has no partition key: it runs over the batch summary, one
     row per landing batch, whose size follows the landing schedule and not
@@ -60,6 +61,8 @@ def with_thresholds(
         rows = prior.select(BATCH_KEY, "max_event_ts", F.lit(True).alias("_prior")).unionByName(
             rows, allowMissingColumns=True
         )
+        totals = [F.max(c).alias(c) for c in summary.columns if c != BATCH_KEY]
+        rows = rows.groupBy(BATCH_KEY).agg(*totals, F.min("_prior").alias("_prior"))
     order = Window.orderBy(BATCH_KEY)
     upto_two_before = order.rowsBetween(Window.unboundedPreceding, -2)
     numbered = rows.withColumn("batch_no", F.row_number().over(order) - 1).withColumn(

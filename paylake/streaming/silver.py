@@ -27,6 +27,7 @@ from paylake.operators import microbatch as mb
 from paylake.operators.quality import quarantined_rows, valid_rows, validate
 from paylake.schemas import (
     QUARANTINE_COLUMNS,
+    QUARANTINE_TABLE_SCHEMA,
     SILVER_BATCH_LOG_SCHEMA,
     SILVER_COLUMNS,
     SILVER_TABLE_SCHEMA,
@@ -123,6 +124,9 @@ class SilverReplay:
     Each run takes the landing batches newer than the last one processed,
     writes its Silver and quarantine rows under ``run=<n>`` (so a failed
     run is simply run again) and appends one log row per landing batch.
+    The last batch may have been half landed, so the next run reads it again,
+    adds what is new in it and logs its totals anew: of several log rows of
+    one batch, that of the latest run holds.
     """
 
     def __init__(self, spark: SparkSession, cfg: LedgerConfig):
@@ -135,8 +139,29 @@ class SilverReplay:
             return None
         return read_path(self.spark, self.log_path, "parquet", SILVER_BATCH_LOG_SCHEMA)
 
+    def _not_quarantined(self, rejected: DataFrame, run_no: int, last_at: int) -> DataFrame:
+        """Rejected rows without those of the batch read again that earlier runs wrote.
+
+        Rejected rows have no key and may be equal, so copies are counted. Amounts are
+        compared as text, which keeps the sign of a zero.
+        """
+        if not path_exists(self.spark, self.cfg.quarantine):
+            return rejected
+        again = F.unix_micros("ingested_at") == F.lit(last_at)
+        earlier = read_path(
+            self.spark, self.cfg.quarantine, self.cfg.table_format, QUARANTINE_TABLE_SCHEMA
+        ).where(again & (F.col("run") < run_no))
+        as_text = F.col("amount").cast("string")
+        rest = (
+            rejected.where(again)
+            .withColumn("amount", as_text)
+            .exceptAll(earlier.select(*rejected.columns).withColumn("amount", as_text))
+            .withColumn("amount", F.col("amount").cast("double"))
+        )
+        return rejected.where(~again).unionByName(rest)
+
     def run(self, bronze: DataFrame) -> DataFrame:
-        """Process the new landing batches; returns this run's per-batch log."""
+        """Process the new landing batches of the whole Bronze table; returns this run's per-batch log."""
         log = self._log()
         run_no, prior = 0, None
         if log is not None:
@@ -146,7 +171,7 @@ class SilverReplay:
         if log is not None and last["run"] is not None:
             run_no = int(last["run"]) + 1
             prior = log.select("ingested_at", "max_event_ts")
-            bronze = bronze.where(F.unix_micros("ingested_at") > F.lit(last["at"]))
+            bronze = bronze.where(F.unix_micros("ingested_at") >= F.lit(last["at"]))
         validated = validate(bronze, self.cfg.allowed_currencies, self.cfg.source_tz)
         result = mb.replay(validated, self.cfg.watermark_delay, prior)
         judged = result["judged"].persist(StorageLevel.MEMORY_AND_DISK)
@@ -166,16 +191,14 @@ class SilverReplay:
         write_run(
             kept.select(*SILVER_COLUMNS, "ingested_at"), self.cfg.silver, run_no, ["event_date"], fmt
         )
-        write_run(
-            quarantined_rows(judged).select(*QUARANTINE_COLUMNS, "ingested_at"),
-            self.cfg.quarantine,
-            run_no,
-            ["event_date"],
-            fmt,
-        )
+        rejected = quarantined_rows(judged).select(*QUARANTINE_COLUMNS, "ingested_at")
         written = read_path(self.spark, self.cfg.silver, fmt, SILVER_TABLE_SCHEMA).where(
-            F.col("run") == run_no
+            F.col("run") <= run_no
         )
+        if prior is not None:
+            rejected = self._not_quarantined(rejected, run_no, last["at"])
+            written = written.where(F.unix_micros("ingested_at") >= F.lit(last["at"]))
+        write_run(rejected, self.cfg.quarantine, run_no, ["event_date"], fmt)
         batch_log = mb.late_per_batch(mb.written_per_batch(result["summary"], written), judged)
         write_run(batch_log, self.log_path, run_no, [])
         judged.unpersist()

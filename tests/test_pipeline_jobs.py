@@ -127,6 +127,31 @@ def test_silver_job_ids(spark, sf01):
     assert_same(got, sf01, "SELECT transaction_id FROM (" + sp.SILVER_IDS_SQL + ")")
 
 
+def test_silver_replay_completes_a_half_landed_batch(spark):
+    prepare_session(spark)
+    # Payments made up for this test; those with an amount of 0 or less are rejected.
+    at = [dt.datetime(2025, 6, 1, 12, minute) for minute in (0, 2, 4)]
+    first = [("a", 1.0, at[0]), ("b", 1.0, at[1]), ("bad", -0.0, at[1]), ("bad", -0.0, at[1])]
+    rest = [("c", 1.0, at[1]), ("b", 1.0, at[1]), ("bad", -0.0, at[1]), ("worse", -1.0, at[1])]
+    later = [("d", 1.0, at[2]), ("bad", -0.0, at[2])]
+
+    def bronze(rows):
+        rows = [(i, "u", amount, "USD", "2025-06-01T11:59:00Z", when) for i, amount, when in rows]
+        return spark.createDataFrame(
+            rows, "transaction_id string, user_id string, amount double, currency string, timestamp string, ingested_at timestamp"
+        )
+
+    cfg = LedgerConfig(root=shared_work_dir(spark, "silver-half"))
+    replay = SilverReplay(spark, cfg)
+    replay.run(bronze(first))
+    log = replay.run(bronze(first + rest + later)).orderBy("batch_no").collect()
+    assert [(r.batch_no, r.input_rows, r.valid_rows, r.written) for r in log] == [(1, 7, 3, 2), (2, 2, 1, 1)]
+    replay.run(bronze(first + rest + later))
+    assert sorted(r.transaction_id for r in spark.read.parquet(cfg.silver).collect()) == ["a", "b", "c", "d"]
+    rejected = spark.read.parquet(cfg.quarantine).collect()
+    assert sorted((r.transaction_id, str(r.amount)) for r in rejected) == [("bad", "-0.0")] * 4 + [("worse", "-1.0")]
+
+
 def test_silver_replay_resumes_across_runs(spark, sf01):
     prepare_session(spark)
     bronze = read_table(spark, sf01, "tx_bronze")
