@@ -68,12 +68,12 @@ def _batches(table: dict, schema: pa.Schema, rows: int = 1 << 17) -> Iterator[pa
     yield from pa.Table.from_arrays([pa.array(table[f.name], f.type) for f in schema], schema=schema).to_batches(rows)
 
 
-_ANCHOR_SCHEMA = "row_id long, row_check int, first int, windows int, anchor long, stretch long"
+_ANCHOR_SCHEMA = "row_id long, row_check long, first int, windows int, anchor long, stretch long"
 
 
 def _list_anchors(window: int, anchor: int):
     schema = pa.schema(
-        [("row_id", pa.int64()), ("row_check", pa.int32()), ("first", pa.int32())]
+        [("row_id", pa.int64()), ("row_check", pa.int64()), ("first", pa.int32())]
         + [("windows", pa.int32()), ("anchor", pa.int64()), ("stretch", pa.int64())]
     )
 
@@ -92,7 +92,7 @@ def _list_anchors(window: int, anchor: int):
 
 def _list_windows(window: int):
     """Hashes of every window of the stretches listed beside a text."""
-    schema = pa.schema([("row_id", pa.int64()), ("row_check", pa.int32()), ("first", pa.int32()), ("words", pa.int64())])
+    schema = pa.schema([("row_id", pa.int64()), ("row_check", pa.int64()), ("first", pa.int32()), ("words", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +175,7 @@ def remove_repeated_passages(
     whole = places.join(single, "stretch", "left_anti").select("row_id", "row_check", "first", "windows")
 
     listed = texts.select("row_id", "row_check", "text").join(_marks(stretches.select("place.*")), ["row_id", "row_check"])
-    windows = listed.mapInArrow(_list_windows(window), "row_id long, row_check int, first int, words long")
+    windows = listed.mapInArrow(_list_windows(window), "row_id long, row_check long, first int, words long")
     windows = written(windows, "windows")
     met = windows.groupBy("words").agg(F.count("*").alias("places")).where("places > 1").select("words")
     partial = windows.join(written(met, "repeated-windows"), "words")

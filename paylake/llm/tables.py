@@ -35,7 +35,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def row_identity(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     """Columns ``row_id`` and ``row_check`` that lead results back to the rows of a text.
 
-    Rows that share both have equal texts for all practical purposes, so ids may
-    be NULL or repeated.
+    They are the halves of a 128-bit digest of id and text. Rows that share both have
+    equal texts for all practical purposes, so ids may be NULL or repeated.
     """
-    return [F.coalesce(F.col(doc_id), F.lit(0)).cast("long").alias("row_id"), F.hash(F.col(text)).alias("row_check")]
+    known = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
+    digest = F.md5(F.concat(known, F.lit(" "), F.coalesce(F.col(text), F.lit(""))))
+    halves = [F.conv(F.substring(digest, start, 16), 16, -10).cast("long") for start in (1, 17)]
+    return [halves[0].alias("row_id"), halves[1].alias("row_check")]

@@ -2,6 +2,8 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from paylake.llm.repeated_passages import remove_repeated_passages, repeated_passages
 
 SCHEMA = "doc_id long, text string, marks string"
@@ -56,6 +58,16 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((r.n_words, r.kept_text) for r in got) == [(1, "alone"), (2, "w1 w2"), (40, ""), (40, ""), (41, "tail")]
 
 
+def test_texts_without_ids_keep_their_own_marks(spark):
+    # Two made-up texts with the same 32-bit hash; only the first has a passage that repeats.
+    passage, other = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "wv")
+    rows = [(None, f"{passage} 17560", ""), (None, f"{other} 47358", ""), (7, passage, "")]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert frame.where("doc_id IS NULL").select(F.hash("text")).distinct().count() == 1
+    got = remove_repeated_passages(frame, keep_text=True).collect()
+    assert sorted(r.kept_text for r in got) == ["", "17560", f"{other} 47358"]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
