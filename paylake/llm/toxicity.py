@@ -1,7 +1,7 @@
 """Toxicity scores from misspelled lexicon terms and the words around them.
 
 The lexicon is a trie. Its intersection with Levenshtein automata is compiled
-once into a table of states: one walk along a word's bytes says whether a term is
+once into a table of states: one walk along a word's letters says whether a term is
 within its number of allowed errors, for all words of a batch at a time. Case,
 punctuation and accents inside a word do not hide a term. Words near a hit tell
 reported speech from abuse, and a logistic regression over the counts of each
@@ -53,24 +53,37 @@ def allowed_errors(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
+def _fold(letter: str) -> str:
+    """One form for both cases of a letter."""
+    lower = letter.upper().lower()
+    return lower if len(lower) == 1 else letter
+
+
 class TermAutomaton:
     """A deterministic automaton that accepts lexicon terms and their misspellings."""
 
-    SKIP, OTHER, ACCENTED = 0, 27, 28
+    SKIP, OTHER = 0, 1
 
     def __init__(self, terms: tuple[str, ...]):
-        # Letters have one number in either case. Accented letters of Latin scripts share one number,
-        # digits and other letters another; only the first byte of a letter counts.
-        self.codes = np.zeros(256, dtype=np.int64)
-        self.codes[65:91] = self.codes[97:123] = np.arange(1, 27)
-        self.codes[48:58] = self.codes[0xC0:] = self.OTHER
-        self.codes[0xC3:0xC6] = self.ACCENTED
+        # Each letter and digit of a term has a number of its own, the same in either case. All others share
+        # OTHER, which no term has. ASCII punctuation is skipped, as are all but the first byte of a letter.
+        folded = {c: _fold(c) for term in terms for c in term if c.isalnum() or ord(c) > 127}
+        numbers = {c: n for n, c in enumerate(sorted(set(folded.values())), self.OTHER + 1)}
+        points = {ord(v): numbers[f] for c, f in folded.items() for v in (c, f, c.lower(), c.upper(), f.upper()) if len(v) == 1}
+        self.codes = np.zeros(256, dtype=np.int32)
+        self.codes[[*range(48, 58), *range(65, 91), *range(97, 123), *range(0xC0, 256)]] = self.OTHER
+        for point, number in points.items():
+            if point < 128:
+                self.codes[point] = number
+        self.points = np.array(sorted(p for p in points if p > 127), dtype=np.int32)
+        self.numbers = np.array([points[p] for p in self.points.tolist()], dtype=np.int32)
+        size = len(numbers) + 2
         children: list[dict[int, int]] = [{}]
         budget, ends = [0], [-1]
         for term in terms:
             node, errors = 0, allowed_errors(term)
             budget[0] = max(budget[0], errors)
-            for code in (c for c in self.codes[list(term.encode())].tolist() if c != self.SKIP):
+            for code in (numbers[folded[c]] for c in term if c in folded):
                 if code not in children[node]:
                     children[node][code] = len(children)
                     children.append({})
@@ -92,12 +105,13 @@ class TermAutomaton:
             return tuple(sorted(places.items()))
 
         start = closed({0: 0})
-        states, moves = {(): 0, start: 1}, [[0] * 29]
+        states, moves = {(): 0, start: 1}, [np.zeros(size, dtype=np.int32)]
         queue = [start]
         while queue:
             state = queue.pop(0)
-            row = [states[state]]
-            for code in range(1, 29):
+            row = np.empty(size, dtype=np.int32)
+            # Letters that no term has at these places lead where OTHER leads, so that comes first.
+            for code in (self.OTHER, *sorted({letter for node, _ in state for letter in children[node]})):
                 after: dict[int, int] = {}
                 for node, errors in state:
                     if errors + 1 <= budget[node]:
@@ -110,21 +124,38 @@ class TermAutomaton:
                 if after_state not in states:
                     states[after_state] = len(states)
                     queue.append(after_state)
-                row.append(states[after_state])
+                row[slice(None) if code == self.OTHER else code] = states[after_state]
+            row[self.SKIP] = states[state]
             moves.append(row)
-        self.moves = np.array(moves, dtype=np.int32)
+        self.moves = np.array(moves)
         self.distance = np.full(len(states), -1, dtype=np.int8)
         for state, number in states.items():
             found = [errors for node, errors in state if errors <= ends[node]]
             if found:
                 self.distance[number] = min(found)
 
+    def _letters(self, data: np.ndarray) -> np.ndarray:
+        """The number of the letter that starts at each byte of UTF-8 text."""
+        out = self.codes[data]
+        if len(self.points):
+            at = np.flatnonzero(data >= 0xC0)
+            first = data[at].astype(np.int32)
+            length = 2 + (first >= 0xE0) + (first >= 0xF0)
+            point = first & (0x7F >> length)
+            for more in range(1, 4):
+                inside = length > more
+                point[inside] = point[inside] << 6 | data[at[inside] + more] & 0x3F
+            place = np.minimum(np.searchsorted(self.points, point), len(self.points) - 1)
+            known = self.points[place] == point
+            out[at[known]] = self.numbers[place[known]]
+        return out
+
     def distances(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Errors between each word and the nearest term, -1 where no term is near enough."""
-        out = np.full(len(starts), -1, dtype=np.int8)
+        out, letters = np.full(len(starts), -1, dtype=np.int8), self._letters(data)
         alive, state, at = np.arange(len(starts)), np.ones(len(starts), dtype=np.int32), starts
         while len(alive):
-            state = self.moves[state, self.codes[data[at]]]
+            state = self.moves[state, letters[at]]
             at = at + 1
             over = at == ends[alive]
             out[alive[over]] = self.distance[state[over]]

@@ -31,6 +31,17 @@ def test_automaton_matches_edit_distance():
     assert got == [min(n, default=-1) for n in near]
 
 
+def test_terms_of_any_script_match_only_their_own_letters():
+    # Terms and words chosen for this test.
+    terms = ("дурак", "βλάκας", "übel", "f4k3r", "바보야", "𐐨𐐩𐐪𐐫𐐬")
+    near = {"дурак": 0, "ДУРАК": 0, "дурок": 1, "ΒΛΆΚΑΣ": 0, "Übel": 0, "F4K3R": 0, "바.보야": 0, "𐐀𐐁𐐂𐐃𐐄": 0}
+    far = ["город", "книга", "καλημέρα", "12345", "äbel", "ubel", "사람들", "éééé", "😀😀😀😀😀"]
+    data, offsets = text_buffers(pa.array([" ".join([*near, *far])]))
+    found = find_words(data, offsets)
+    got = TermAutomaton(terms).distances(data, found.starts, found.ends).tolist()
+    assert dict(zip([*near, *far], got)) == near | dict.fromkeys(far, -1)
+
+
 def test_abuse_quotation_and_odd_rows(spark):
     # Sentences made up for this test.
     texts = ["You are an idiot and a l0ser!", 'He wrote "what an idiot" in his letter.', "A fine day.", None, "", "A fine day."]
