@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.tables import prepare_text_session, read_table, written
+from paylake.llm.text_batches import document_groups
 
 # Shares are counted in billionths.
 SHARE_UNITS = 1_000_000_000
@@ -28,7 +29,7 @@ SHARE_UNITS = 1_000_000_000
 MIN_DOCUMENTS = 3
 TERM_RANKS = 200
 # Text bytes whose terms are counted together before they are handed to Spark.
-COUNT_BYTES = 1 << 25
+COUNT_BYTES = 1 << 23
 # Entries of the term-major index that one task holds at a time, about.
 SLICE_ENTRIES = 1_000_000
 
@@ -40,48 +41,75 @@ _COUNTS = "lang string, source string, term string, uses long, documents long"
 def _counted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Uses of each term and documents that hold it, per group; an empty term stands for the group itself."""
     table = pa.Table.from_batches(batches).combine_chunks()
-    groups = pa.table({name: table[name] for name in _GROUP}).append_column("row", pa.array(np.arange(len(table))))
     text = pc.cast(table["text"].combine_chunks(), pa.large_string())
     words = pc.split_pattern_regex(pc.ascii_lower(text), _NOT_A_TERM)
-    used = pa.table({"row": pc.list_parent_indices(words), "term": pc.list_flatten(words)})
-    used = used.filter(pc.not_equal(used["term"], ""))
-    used = used.group_by(["row", "term"]).aggregate([([], "count_all")]).rename_columns(["row", "term", "uses"])
-    marks = pa.table({"row": groups["row"], "term": pa.array([""] * len(table), pa.large_string())})
-    marks = marks.append_column("uses", pa.array(np.zeros(len(table), np.int64)))
-    used = pa.concat_tables([used.cast(marks.schema), marks])
-    rows = used["row"].combine_chunks()
-    for name in _GROUP:
-        used = used.append_column(name, groups[name].combine_chunks().take(rows))
-    keys = [*_GROUP, "term"]
-    counts = used.group_by(keys).aggregate([("uses", "sum"), ([], "count_all")]).rename_columns([*keys, "uses", "documents"])
-    schema = pa.schema([*((k, pa.string()) for k in keys), ("uses", pa.int64()), ("documents", pa.int64())])
-    return counts.cast(schema).combine_chunks().to_batches()[0]
+    document = pc.list_parent_indices(words).to_numpy()
+    words = pc.list_flatten(words).dictionary_encode()
+    terms, term = words.dictionary, words.indices.to_numpy().astype(np.int64)
+    empty = pc.index(terms, pa.scalar("", pa.large_string())).as_py()
+    if empty < 0:
+        empty, terms = len(terms), pa.concat_arrays([terms, pa.array([""], pa.large_string())])
+    used = term != empty
+    # One sorted code for each document and term, then one for each group and term.
+    codes, uses = _sums(document[used] * len(terms) + term[used], np.ones(np.count_nonzero(used), np.int64))
+    document, term = np.divmod(codes, len(terms))
+    groups = table.select(_GROUP).append_column("row", pa.array(np.arange(len(table)))).group_by(_GROUP).aggregate([("row", "list")])
+    rows = groups["row_list"].combine_chunks()
+    group = np.empty(len(table), np.int64)
+    group[pc.list_flatten(rows).to_numpy()] = pc.list_parent_indices(rows).to_numpy()
+    codes = np.concatenate([group[document] * len(terms) + term, np.arange(len(groups)) * len(terms) + empty])
+    marks = np.zeros(len(groups), np.int64)
+    _, documents = _sums(codes, np.concatenate([np.ones(len(uses), np.int64), marks]))
+    codes, uses = _sums(codes, np.concatenate([uses, marks]))
+    group, term = np.divmod(codes, len(terms))
+    names = [groups[name].combine_chunks().take(pa.array(group)) for name in _GROUP]
+    terms = terms.take(pa.array(term)).cast(pa.string())
+    return pa.RecordBatch.from_arrays([*names, terms, pa.array(uses), pa.array(documents)], [*_GROUP, "term", "uses", "documents"])
+
+
+def _sums(codes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, in order, with the sum of its values."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:
-        if batch.num_rows:
-            waiting.append(batch)
-            size += batch.nbytes
-        if size > COUNT_BYTES:
-            yield _counted(waiting)
-            waiting, size = [], 0
+        for begin, end, text, _ in document_groups(batch.column("text"), COUNT_BYTES):
+            if waiting and size + len(text) > COUNT_BYTES:
+                yield _counted(waiting)
+                waiting, size = [], 0
+            waiting.append(batch.slice(begin, end - begin))
+            size += len(text)
     if waiting:
         yield _counted(waiting)
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
-    """Uses of every term per language and source, and the documents that hold it.
+def kept_terms(documents: DataFrame) -> DataFrame:
+    """Uses of every kept term per language and source, and in the whole language.
 
     Terms are runs of letters A to Z, lower-cased, and of characters beyond ASCII,
-    unchanged. NULL texts, languages and sources count as empty ones. Every group
-    also has a row with an empty term and no uses.
+    unchanged. NULL texts, languages and sources count as empty ones. One row of each
+    term of a language is ``leading``. Every group also has a row with an empty term
+    and no uses.
     """
     prepare_text_session(documents.sparkSession)
     known = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (*_GROUP, "text")])
-    found = known.mapInArrow(_count_terms, _COUNTS)
-    return found.groupBy(*_GROUP, "term").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
+    # Counts come summed over megabytes of text; once they are dealt by term, no later step moves them again.
+    found = known.mapInArrow(_count_terms, _COUNTS).repartition("lang", "term")
+    counts = found.groupBy(*_GROUP, "term").agg(F.sum("uses").alias("uses"), F.sum("documents").alias("documents"))
+    of_term = Window.partitionBy("lang", "term")
+    known = counts.withColumns(
+        {
+            "lang_uses": F.sum("uses").over(of_term),
+            "lang_documents": F.sum("documents").over(of_term),
+            "leading": F.col("source") == F.min("source").over(of_term),
+        }
+    )
+    return known.where((F.col("term") == "") | (F.col("lang_documents") >= MIN_DOCUMENTS)).drop("documents", "lang_documents")
 
 
 def _share(uses: Column, total: Column, terms: Column) -> Column:
@@ -153,25 +181,16 @@ def source_divergence(documents: DataFrame, term_ranks: int = TERM_RANKS) -> Dat
     there are none, pairs have the value 0. Groups whose texts are empty or NULL are
     groups like others. Further columns are ignored; an empty table gives no rows.
     """
-    counts = written(term_counts(documents), "term-counts")
-    of_term = Window.partitionBy("lang", "term")
-    kept = counts.where(F.col("term") != "").withColumns(
-        {"lang_uses": F.sum("uses").over(of_term), "lang_documents": F.sum("documents").over(of_term)}
-    )
-    kept = written(kept.where(F.col("lang_documents") >= MIN_DOCUMENTS).drop("documents", "lang_documents"), "kept-terms")
-
-    by_lang = (
-        kept.groupBy("lang", "term").agg(F.first("lang_uses").alias("uses"))
-        .groupBy("lang").agg(F.sum("uses").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
-    )
-    totals = kept.groupBy(*_GROUP).agg(F.sum("uses").alias("total"), F.count(F.lit(1)).alias("entries"))
-    groups = (
-        counts.where(F.col("term") == "").select(*_GROUP).join(totals, _GROUP, "left").join(by_lang, "lang", "left")
-        .na.fill(0, ["total", "entries", "lang_total", "terms"])
+    counts = written(kept_terms(documents), "term-counts")
+    used = F.col("term") != ""
+    groups = counts.groupBy(*_GROUP).agg(
+        F.sum("uses").alias("total"), F.count_if(used).alias("entries"), F.count_if(used & F.col("leading")).alias("leading")
     )
+    of_lang = Window.partitionBy("lang")
+    groups = groups.withColumns({"lang_total": F.sum("total").over(of_lang), "terms": F.sum("leading").over(of_lang)}).drop("leading")
     # One row per group, read by both parts below.
     groups = written(groups, "source-groups")
-    shares = kept.join(groups, _GROUP).select(
+    shares = counts.where(used).join(groups, _GROUP).select(
         *_GROUP, "term",
         _share(F.col("uses"), F.col("total"), F.col("terms")).alias("share"),
         _share(F.col("lang_uses"), F.col("lang_total"), F.col("terms")).alias("lang_share"),
