@@ -23,7 +23,7 @@ from paylake.schemas import BRONZE_STREAM_SCHEMA, SILVER_STREAM_SCHEMA
 from paylake.sources.tables import read_stream
 from paylake.streaming.bronze import read_topic, read_topic_export, start_bronze
 from paylake.streaming.gold import GoldWriter, start_gold
-from paylake.streaming.silver import start_silver
+from paylake.streaming.silver import BatchMetrics, start_silver
 
 
 def print_report(spark: SparkSession, what: str, path: str | None, rows: int) -> None:
@@ -69,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
         records = read_topic_export(spark, args.topic_export) if args.topic_export else read_topic(spark, cfg)
         queries = [start_bronze(spark, records, cfg, args.available_now)]
     elif args.stage == "silver":
+        spark.streams.addListener(metrics := BatchMetrics(spark, cfg))
         bronze = read_stream(spark, cfg.bronze, BRONZE_STREAM_SCHEMA, cfg.table_format)
         queries = list(
             start_silver(spark, bronze, cfg, args.bounded_dedup, args.available_now, args.state_partitions)
@@ -80,6 +81,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.available_now:
         for q in queries:
             q.awaitTermination()
+            if args.stage == "silver":
+                metrics.wait_for(q)
         if args.stage == "gold":
             writer.refresh_pending()
     else:

@@ -43,6 +43,12 @@ DECIMAL_TIERS = [
 # Names of the partial-aggregate columns of one money sum.
 PARTS = ["m_n", "m_units", "m_units_high", "m_fine", "m_exact", "m_large", "m_huge", "m_nan", "m_pinf", "m_ninf"]
 
+# Their types as a table stores them.
+PARTS_SCHEMA = (
+    "m_n long, m_units long, m_units_high long, m_fine decimal(38,18), m_exact decimal(38,9), m_large decimal(38,0),"
+    " m_huge double, m_nan long, m_pinf long, m_ninf long"
+)
+
 
 def is_finite(amount: Column) -> Column:
     return ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))

@@ -9,12 +9,13 @@ partial aggregation, and windows only ever see one row per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.config import DEFAULT_TOP_K, ensure_checkpoint_dir
 from paylake.functions.money import (
     cents,
+    is_finite,
     merge_money_aggs,
     money_aggs,
     money_order_desc,
@@ -316,3 +317,34 @@ def commit_latency_daily(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
             "max_lag_s",
         )
     )
+
+
+def repeated_charges(silver: DataFrame, gap: str = "5 minutes", block_seconds: int = 3600) -> DataFrame:
+    """Series of two or more equal charges, each at most ``gap`` after the one before.
+
+    Charges are equal in user, currency and amount; NaN and infinite amounts take no
+    part. Series are first found within blocks of time, so an account with a large
+    share of all rows is spread over many tasks. Only a block's series that come within
+    ``gap`` of its edges can go on in the next block: at most two per block, which are
+    then joined across blocks.
+    """
+    charge = ["user_id", "currency", "amount"]
+    step, ts = F.expr(f"INTERVAL {gap}"), F.col("event_ts_utc")
+    block = F.floor(F.unix_seconds(ts) / block_seconds)
+    begin = F.timestamp_seconds(F.col("block") * block_seconds)
+
+    def series(rows: DataFrame, keys: list[str], first: str, last: str, charges: Column) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(first, last)
+        starts = F.coalesce(F.col(first) > F.lag(last).over(order) + step, F.lit(True))
+        numbered = rows.withColumn("_starts", starts.cast("int")).withColumn("_series", F.sum("_starts").over(order))
+        return numbered.groupBy(*keys, "_series").agg(
+            F.min(first).alias("first_event_ts"), F.max(last).alias("last_event_ts"), charges.alias("charges")
+        )
+
+    rows = silver.where(is_finite(F.col("amount"))).select(*charge, "event_ts_utc", block.alias("block"))
+    local = series(rows, [*charge, "block"], "event_ts_utc", "event_ts_utc", F.count(F.lit(1)))
+    ends = F.timestamp_seconds((F.col("block") + 1) * block_seconds)
+    local = local.withColumn("_open", (F.col("first_event_ts") <= begin + step) | (F.col("last_event_ts") >= ends - step))
+    joined = series(local.where("_open"), charge, "first_event_ts", "last_event_ts", F.sum("charges"))
+    columns = [*charge, "first_event_ts", "last_event_ts", "charges"]
+    return local.where("NOT _open").select(*columns).unionByName(joined.select(*columns)).where("charges >= 2")

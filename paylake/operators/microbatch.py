@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.config import DEFAULT_WATERMARK_DELAY, ensure_checkpoint_dir
+from paylake.functions.rules import REASONS
 from paylake.operators.quality import valid_rows
 from paylake.schemas import EVENT_FIELDS
 
@@ -152,6 +153,14 @@ def late_per_batch(summary: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
+def rejected_per_batch(summary: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows of each batch, in all and per reason, zero where there are none."""
+    reason = F.col("validation_reason")
+    counts = {"rejected_rows": F.count(F.lit(1)), **{r.lower(): F.count_if(reason == r) for r in REASONS}}
+    rejected = quarantined.groupBy(BATCH_KEY).agg(*[count.alias(name) for name, count in counts.items()])
+    return summary.join(rejected, BATCH_KEY, "left").na.fill(0, list(counts))
+
+
 def bounded_first_arrivals(judged: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
     """Deduplicate with state kept only within the watermark.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylake.config import prepare_session
 from paylake.functions.timestamps import ISO_TIMESTAMP_PATTERN
-from paylake.operators import ingest, quality
+from paylake.operators import fields, ingest, quality
 from paylake.schemas import EVENT_FIELDS
 from paylake.sources.tables import read_table
 
@@ -120,6 +120,11 @@ def late_arrival_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_quantiles(_table(spark, data_dir, "tx_bronze"))
 
 
+def message_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that producers send, with its JSON types and period, to see schema drift."""
+    return fields.message_field_report(_table(spark, data_dir, "tx_messages"))
+
+
 # ---- SQL statements of the same results -------------------------------------
 
 _PARSED_TS = (
@@ -127,6 +132,9 @@ _PARSED_TS = (
     "THEN TRY_CAST(timestamp AS TIMESTAMPTZ) END"
 )
 
+# Date of an event by its timestamp text as sent.
+EVENT_DATE_SQL = f"CAST({_PARSED_TS} AS DATE)"
+
 BRONZE_EVENT_TIME_SQL = f"""
 SELECT timestamp, {_PARSED_TS} AS event_ts, CAST({_PARSED_TS} AS DATE) AS event_date
 FROM tx_bronze

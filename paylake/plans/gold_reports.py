@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.operators import gold
 from paylake.sources.tables import read_table
+from paylake.streaming.day_close import DayClose
 from paylake.streaming.gold import GoldWriter
 
 GOLD_AGG_COLUMNS = [
@@ -86,6 +87,14 @@ def gold_cumulative_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of each day as published when it was complete, with later arrivals as corrections."""
+    silver = _silver(spark, data_dir)
+    books = DayClose(spark, LedgerConfig(root=shared_work_dir(spark, "day-close")))
+    books.run(silver)
+    return books.report()
+
+
 def gold_rollup_from_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     """True daily totals rebuilt from appended per-batch Gold rows."""
     prepare_session(spark)
@@ -194,3 +203,20 @@ SELECT coalesce(s.event_date, g.event_date) AS event_date, coalesce(s.currency,
        coalesce(g.total_amount, 0.0) - coalesce(silver_total, 0.0) AS total_diff
 FROM s FULL OUTER JOIN g ON s.event_date = g.event_date AND s.currency = g.currency
 """
+
+GOLD_DAY_CLOSE_SQL = """
+WITH commits AS (SELECT commit_version, max(event_ts_utc) AS latest FROM tx_silver GROUP BY commit_version),
+watermarks AS (
+  SELECT commit_version, max(latest) OVER (ORDER BY commit_version) - INTERVAL 2 HOURS AS watermark FROM commits),
+closed AS (
+  SELECT event_date, min(commit_version) AS closed_by
+  FROM (SELECT DISTINCT event_date FROM tx_silver)
+  LEFT JOIN watermarks ON watermark >= event_date + INTERVAL 1 DAY
+  GROUP BY event_date)
+SELECT event_date, currency, closed_by,
+       CAST(count_if(coalesce(commit_version <= closed_by, true)) AS BIGINT) AS tx_count,
+       coalesce(sum(amount) FILTER (coalesce(commit_version <= closed_by, true)), 0) AS total_amount,
+       CAST(count_if(coalesce(commit_version > closed_by, false)) AS BIGINT) AS later_count,
+       coalesce(sum(amount) FILTER (commit_version > closed_by), 0) AS later_amount
+FROM tx_silver JOIN closed USING (event_date) GROUP BY event_date, currency, closed_by
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.config import LedgerConfig, prepare_session, shared_work_dir
+from paylake.functions.rules import REASONS
 from paylake.operators import microbatch as mb
 from paylake.operators import synthetic
 from paylake.operators.quality import valid_rows, validate
@@ -163,6 +164,15 @@ def silver_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver stage's stored batch metrics: rows written, late rows and rejects per reason."""
+    prepare_session(spark)
+    replay = SilverReplay(spark, LedgerConfig(root=shared_work_dir(spark, "silver-metrics")))
+    replay.run(read_table(spark, data_dir, "tx_bronze"))
+    reasons = [reason.lower() for reason in REASONS]
+    return replay.metrics().select("ingested_at", F.col("written").alias("valid_rows"), "late_rows", "rejected_rows", *reasons)
+
+
 def gold_top_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Gold writer over every Silver commit; return its top-users table."""
     prepare_session(spark)

@@ -85,6 +85,24 @@ def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.heavy_users(_silver(spark, data_dir))
 
 
+def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected double charges: equal user, currency and amount again within five minutes."""
+    return analytics.repeated_charges(_silver(spark, data_dir))
+
+
+REPEATED_CHARGES_SQL = """
+WITH starts AS (
+  SELECT *, coalesce(event_ts_utc > lag(event_ts_utc) OVER charge + INTERVAL 5 MINUTES, true) AS starts
+  FROM tx_silver WHERE CAST(amount AS VARCHAR) NOT ILIKE '%nan%' AND abs(amount) <> 'inf'::DOUBLE
+  WINDOW charge AS (PARTITION BY user_id, currency, amount ORDER BY event_ts_utc, transaction_id)),
+series AS (
+  SELECT *, count_if(starts) OVER (PARTITION BY user_id, currency, amount ORDER BY event_ts_utc, transaction_id) AS series
+  FROM starts)
+SELECT user_id, currency, amount, min(event_ts_utc) AS first_event_ts, max(event_ts_utc) AS last_event_ts, count(*) AS charges
+FROM series GROUP BY user_id, currency, amount, series HAVING count(*) >= 2
+"""
+
+
 # Exact money: each amount enters by its decimal spelling, summed as a decimal.
 _EXACT = "TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10))"
 _FINITE = "(NOT (CAST(amount AS VARCHAR) ILIKE '%nan%') AND abs(amount) <> 'inf'::DOUBLE)"

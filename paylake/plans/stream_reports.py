@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.config import prepare_session
+from paylake.functions.rules import REASONS
 from paylake.plans.bronze_reports import BRONZE_VALIDATED_SQL
 from paylake.operators import microbatch as mb
 from paylake.operators.quality import valid_rows, validate
@@ -107,7 +108,7 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same per-batch semantics in SQL: batches numbered in landing order,
 # thresholds from the running maximum of batches up to n-2, first non-late
 # arrival per id.
-_BRONZE_VALIDATED = (
+BRONZE_JUDGED_SQL = (
     BRONZE_VALIDATED_SQL.rstrip()
     + """,
 batches AS (
@@ -127,7 +128,7 @@ judged AS (
 )
 
 WATERMARK_PER_BATCH_SQL = (
-    _BRONZE_VALIDATED
+    BRONZE_JUDGED_SQL
     + """
 SELECT n.ingested_at, n.batch_no, n.input_rows, n.valid_rows, n.max_event_ts, n.threshold,
        (SELECT count(*) FROM judged j WHERE j.ingested_at = n.ingested_at AND j.late) AS late_rows
@@ -136,14 +137,14 @@ FROM numbered n
 )
 
 STREAM_LATE_ROWS_SQL = (
-    _BRONZE_VALIDATED
+    BRONZE_JUDGED_SQL
     + """
 SELECT transaction_id, event_ts_utc, ingested_at, threshold FROM judged WHERE late
 """
 )
 
 QUARANTINE_BATCH_METRICS_SQL = (
-    _BRONZE_VALIDATED
+    BRONZE_JUDGED_SQL
     + """
 SELECT ingested_at, validation_reason, count(*) AS rejected_rows,
        CAST(sum(count(*)) OVER (PARTITION BY ingested_at) AS BIGINT) AS batch_rejected
@@ -160,7 +161,7 @@ _KEPT = """
 """
 
 SILVER_BATCH_METRICS_SQL = (
-    _BRONZE_VALIDATED
+    BRONZE_JUDGED_SQL
     + _KEPT
     + """
 SELECT n.ingested_at, (SELECT count(*) FROM kept k WHERE k.ingested_at = n.ingested_at) AS valid_rows
@@ -169,7 +170,7 @@ FROM numbered n
 )
 
 BRONZE_SILVER_RECONCILIATION_SQL = (
-    _BRONZE_VALIDATED
+    BRONZE_JUDGED_SQL
     + _KEPT
     + """
 , per_batch AS (
@@ -183,10 +184,10 @@ FROM per_batch
 """
 )
 
-SILVER_IDS_SQL = _BRONZE_VALIDATED + _KEPT + "SELECT transaction_id, ingested_at FROM kept"
+SILVER_IDS_SQL = BRONZE_JUDGED_SQL + _KEPT + "SELECT transaction_id, ingested_at FROM kept"
 
 SILVER_REPLAY_LOG_SQL = (
-    _BRONZE_VALIDATED
+    BRONZE_JUDGED_SQL
     + _KEPT
     + """
 SELECT n.ingested_at, n.batch_no, n.input_rows, n.valid_rows, n.max_event_ts, n.threshold,
@@ -196,10 +197,23 @@ FROM numbered n
 """
 )
 
+SILVER_METRICS_TABLE_SQL = (
+    BRONZE_JUDGED_SQL
+    + _KEPT
+    + """
+SELECT ingested_at, (SELECT count(*) FROM kept k WHERE k.ingested_at = j.ingested_at) AS valid_rows,
+       CAST(count_if(late) AS BIGINT) AS late_rows, count(validation_reason) AS rejected_rows,
+       """
+    + ", ".join(f"CAST(count_if(coalesce(validation_reason = '{r}', false)) AS BIGINT) AS {r.lower()}" for r in REASONS)
+    + """
+FROM judged j GROUP BY ingested_at
+"""
+)
+
 # Whole Silver rows: the kept copy of an id is the smallest
 # (ingested_at, user_id, amount, currency, timestamp, event_ts_utc, event_date)
 # among its earliest non-late valid copies, as the job orders them.
-_FIRST_COPY = """
+FIRST_COPY_SQL = """
 SELECT transaction_id, f.user_id, f.amount, f.currency, f.timestamp, f.event_ts_utc,
        f.event_date{extra}
 FROM (
@@ -212,8 +226,8 @@ FROM (
   GROUP BY transaction_id)
 """
 
-SILVER_JOB_SQL = _BRONZE_VALIDATED + _FIRST_COPY.format(extra="", source="judged", late=" AND NOT late")
+SILVER_JOB_SQL = BRONZE_JUDGED_SQL + FIRST_COPY_SQL.format(extra="", source="judged", late=" AND NOT late")
 
-STREAM_DEDUP_SQL = BRONZE_VALIDATED_SQL + _FIRST_COPY.format(
+STREAM_DEDUP_SQL = BRONZE_VALIDATED_SQL + FIRST_COPY_SQL.format(
     extra=", f.ingested_at", source="validated", late=""
 )

@@ -11,6 +11,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from paylake.functions.rules import REASONS
+
 EVENT_FIELDS = ["transaction_id", "user_id", "amount", "currency", "timestamp"]
 
 # The five fields of a transaction event as the topic carries it.
@@ -106,6 +108,7 @@ OFFSETS_LOG_SCHEMA = StructType(
     ]
 )
 
+# What the Silver job did with each batch; the six reasons add up to the rejected rows.
 SILVER_BATCH_LOG_SCHEMA = StructType(
     [
         StructField("ingested_at", TimestampType(), True),
@@ -116,6 +119,8 @@ SILVER_BATCH_LOG_SCHEMA = StructType(
         StructField("threshold", TimestampType(), True),
         StructField("written", LongType(), True),
         StructField("late_rows", LongType(), True),
+        StructField("rejected_rows", LongType(), True),
+        *[StructField(reason.lower(), LongType(), True) for reason in REASONS],
         StructField("run", LongType(), True),
     ]
 )

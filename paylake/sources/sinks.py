@@ -6,6 +6,8 @@ the same table when it is run again after a failure:
 * ``write_run`` writes one run's rows into their own ``run=<n>`` partitions
   (below the date partition) with dynamic partition overwrite, so a rerun
   of run ``n`` replaces exactly what the failed attempt wrote;
+* ``rewrite_dates`` changes stored rows by rewriting only the dates that hold
+  them;
 * ``replace_batches`` rewrites the date partitions a batch touches, keeping
   other batches' rows and replacing this batch's rows;
 * ``overwrite_partitions`` replaces whole date partitions and leaves all
@@ -14,8 +16,11 @@ the same table when it is run again after a failure:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paylake.config import ensure_checkpoint_dir
 
@@ -41,6 +46,17 @@ def in_values(column: str, values: list) -> Column:
     return found | F.col(column).isNull() if None in values else found
 
 
+def _empty_folders(spark: SparkSession, folders: list[str], schema: StructType) -> None:
+    """Replace the rows of single partition folders by none; a folder stays, with an empty file."""
+    nothing = spark.createDataFrame([], schema)
+    for folder in folders:
+        nothing.write.mode("overwrite").parquet(folder)
+
+
+def _data_schema(df: DataFrame, partition_cols: list[str]) -> StructType:
+    return StructType([f for f in df.schema.fields if f.name not in partition_cols])
+
+
 def write_run(
     df: DataFrame,
     path: str,
@@ -48,14 +64,66 @@ def write_run(
     partition_cols: list[str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Write one run's rows under ``<partition>/run=<run_no>``, replacing a failed attempt."""
+    """Write one run's rows under ``<partition>/run=<run_no>``, replacing a failed attempt.
+
+    Partitions that only the failed attempt wrote are emptied first, so a rerun may
+    put its rows elsewhere.
+    """
     cols = list(["event_date"] if partition_cols is None else partition_cols) + ["run"]
+    if fmt == "parquet":
+        fs, pattern = _locate(df.sparkSession, path.rstrip("/") + "/*" * (len(cols) - 1) + f"/run={run_no}")
+        left = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+        _empty_folders(df.sparkSession, left, _data_schema(df, cols))
+    _write_dynamic(df.withColumn("run", F.lit(run_no).cast("long")), path, cols, fmt)
+
+
+def _partition_folder(path: str, values: dict) -> str:
+    """The folder of one partition, named as Spark names it."""
+    parts = [f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for name, v in values.items()]
+    return "/".join([path.rstrip("/"), *parts])
+
+
+def dates_with(table: DataFrame, wanted: Column) -> list[Row]:
+    """Dates that hold ``wanted`` rows: ``event_date``, all its rows (``n_rows``) and those ``wanted``."""
+    hit = F.coalesce(wanted, F.lit(False))
+    per_date = table.groupBy("event_date").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(hit).alias("wanted"))
+    return per_date.where(F.col("wanted") > 0).collect()
+
+
+def rewrite_dates(table: DataFrame, path: str, dates: list, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the rows that a table written by runs holds for ``dates``; files of other dates stay.
+
+    ``table`` is the table as read from ``path``, and ``rewrite`` gives the new rows of those
+    dates. Spark writes them beside the table and moves them in when all are written, so the
+    files being read stay until then.
+    """
+    if not dates:
+        return
+    cols = ["event_date", "run"]
+    touched = table.where(in_values("event_date", dates))
+    before = {tuple(r) for r in touched.select(*cols).distinct().collect()}
+    rows = rewrite(touched)
+    left = {tuple(r) for r in rows.select(*cols).distinct().collect()}
+    _write_dynamic(rows, path, cols)
+    emptied = [_partition_folder(path, dict(zip(cols, values))) for values in before - left]
+    _empty_folders(table.sparkSession, emptied, _data_schema(rows, cols))
+
+
+def replace_dates(df: DataFrame, path: str, dates: list) -> None:
+    """Let ``dates`` of a table partitioned by ``event_date`` hold the rows of ``df`` and no others."""
+    spark = df.sparkSession
+    left = {r[0] for r in df.select("event_date").distinct().collect()}
+    _write_dynamic(df, path, ["event_date"])
+    emptied = [_partition_folder(path, {"event_date": date}) for date in dates if date not in left]
+    _empty_folders(spark, [f for f in emptied if path_exists(spark, f)], _data_schema(df, ["event_date"]))
+
+
+def _write_dynamic(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
     (
-        df.withColumn("run", F.lit(run_no).cast("long"))
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
+        .partitionBy(*partition_cols)
         .save(path)
     )
 
@@ -64,13 +132,7 @@ def overwrite_partitions(
     df: DataFrame, path: str, partition_col: str = "event_date", fmt: str = "parquet"
 ) -> None:
     """Replace the partitions present in ``df``; other partitions stay."""
-    (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .save(path)
-    )
+    _write_dynamic(df, path, [partition_col], fmt)
 
 
 def replace_batches(

@@ -18,7 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylake.config import LedgerConfig, ensure_checkpoint_dir
 from paylake.operators import gold
-from paylake.sources.sinks import in_values, overwrite_partitions, path_exists, replace_batches, write_run
+from paylake.sources.sinks import (
+    in_values,
+    overwrite_partitions,
+    path_exists,
+    replace_batches,
+    replace_dates,
+    write_run,
+)
+
+# Batch id of totals that were restated from Silver; it stands for all batches of a date.
+RESTATED_BATCH = -1
 
 
 class GoldWriter:
@@ -70,6 +80,27 @@ class GoldWriter:
         if self.cumulative:
             self._update_cumulative(per_user, batch_id)
 
+    def restate(self, silver: DataFrame, dates: list) -> None:
+        """Let Gold hold, for these dates, what Silver holds now, as one batch per date.
+
+        For Silver rows that were corrected after Gold had read them. ``dates`` may hold
+        None; dates without Silver rows lose theirs in Gold.
+        """
+        if not dates:
+            return
+        ensure_checkpoint_dir(self.spark)
+        rows = silver.where(in_values("event_date", dates)).withColumn("batch_id", F.lit(RESTATED_BATCH).cast("long"))
+        per_user = gold.batch_user_totals(rows, "batch_id").checkpoint(eager=True)
+        top = gold.rank_top(per_user, ["batch_id", *gold.DAY_CURRENCY], self.cfg.top_k)
+        replace_dates(gold.aggregates_from_user_totals(per_user), self.cfg.gold_aggregates, dates)
+        replace_dates(top, self.cfg.gold_top_users, dates)
+        if self.cumulative:
+            replace_dates(per_user, self.cfg.gold_user_batches, dates)
+            replace_dates(gold.cumulative_aggregates(per_user), self.cfg.gold_cumulative_aggregates, dates)
+            replace_dates(
+                gold.cumulative_top_users(per_user, self.cfg.top_k), self.cfg.gold_cumulative_top_users, dates
+            )
+
     def _update_cumulative(self, per_user: DataFrame, batch_id: int) -> None:
         replace_batches(self.spark, per_user, self.cfg.gold_user_batches, materialize=False)
         write_run(per_user.select("event_date").distinct(), self.touched_log, batch_id, [])

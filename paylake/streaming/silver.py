@@ -16,10 +16,13 @@ Two ways to run the same semantics:
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from paylake.config import LedgerConfig
 from paylake.functions.rules import REASONS
@@ -95,7 +98,8 @@ def start_silver(
 
     def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
         w = (
-            df.writeStream.format(cfg.table_format)
+            df.writeStream.queryName(name)
+            .format(cfg.table_format)
             .option("path", path)
             .option("checkpointLocation", cfg.checkpoint(name))
             .partitionBy("event_date")
@@ -108,14 +112,66 @@ def start_silver(
     return start(deduped, cfg.silver, "silver"), start(rejected, cfg.quarantine, "quarantine")
 
 
-def batch_metrics(query: StreamingQuery, name: str) -> list[dict]:
-    """Per-batch observed metrics and late-row drops of a finished query."""
-    out = []
-    for p in query.recentProgress:
-        metrics = dict(p.observedMetrics.get(name, {}).asDict()) if name in p.observedMetrics else {}
-        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-        out.append({"batch_id": p.batchId, "late_rows": dropped, **metrics})
-    return out
+def batch_metrics(progress: StreamingQueryProgress) -> dict:
+    """Observed metrics and late-row drops of one batch of a Silver or quarantine writer."""
+    observed = {}
+    for row in progress.observedMetrics.values():
+        observed |= row.asDict()
+    late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    return {"batch_id": progress.batchId, "late_rows": late, **observed}
+
+
+class BatchMetrics(StreamingQueryListener):
+    """Stores the metrics of every batch of the live Silver job, as the job reports them.
+
+    Register it with ``spark.streams.addListener`` before the job starts. The writers of
+    Silver and of the quarantine have a table each, with one row per batch: a batch that
+    is run again replaces its row, and rows of earlier runs stay. Spark reports a batch
+    shortly after it has ended; ``wait_for`` returns once a query's last one is stored.
+    """
+
+    TABLES = {
+        "silver": "batch_id long, late_rows long, valid_rows long",
+        "quarantine": f"batch_id long, rejected_rows long, {', '.join(f'{r.lower()} long' for r in REASONS)}",
+    }
+
+    def __init__(self, spark: SparkSession, cfg: LedgerConfig):
+        self.spark = spark
+        self.cfg = cfg
+        self.stored: dict[str, int] = {}
+
+    def _path(self, name: str) -> str:
+        return self.cfg.path(f"metrics/{name}_batches")
+
+    def read(self, name: str) -> DataFrame:
+        """The stored metrics of ``silver`` or ``quarantine``."""
+        return read_path(self.spark, self._path(name), schema=f"{self.TABLES[name]}, run long").drop("run")
+
+    def wait_for(self, query: StreamingQuery, seconds: float = 60) -> None:
+        """Wait until the last batch of a stopped query is stored."""
+        until = time.monotonic() + seconds
+        while query.lastProgress and self.stored.get(query.name, -1) < query.lastProgress.batchId:
+            if time.monotonic() > until:
+                raise TimeoutError(f"metrics of the last batch of {query.name} are not stored")
+            time.sleep(0.1)
+
+    def onQueryProgress(self, event) -> None:
+        name, progress = event.progress.name, event.progress
+        if name not in self.TABLES:
+            return
+        metrics = batch_metrics(progress)
+        # A trigger that found no new data reports the next batch without metrics.
+        if len(metrics) > 2:
+            schema = self.TABLES[name]
+            row = tuple(metrics.get(column.split()[0], 0) for column in schema.split(", "))
+            write_run(self.spark.createDataFrame([row], schema).coalesce(1), self._path(name), progress.batchId, [])
+        self.stored[name] = progress.batchId
+
+    def onQueryStarted(self, event) -> None: ...
+
+    def onQueryIdle(self, event) -> None: ...
+
+    def onQueryTerminated(self, event) -> None: ...
 
 
 class SilverReplay:
@@ -134,11 +190,18 @@ class SilverReplay:
         self.cfg = cfg
         self.log_path = cfg.path("state/silver_batches")
 
-    def _log(self) -> DataFrame | None:
+    def log(self) -> DataFrame | None:
+        """The log of all runs so far, or None before the first."""
         if not path_exists(self.spark, self.log_path):
             return None
         return read_path(self.spark, self.log_path, "parquet", SILVER_BATCH_LOG_SCHEMA)
 
+    def metrics(self) -> DataFrame:
+        """What the job did with each landing batch, as its runs logged it; the latest run holds."""
+        log = self.log()
+        fields = [c for c in log.columns if c not in ("ingested_at", "run")]
+        return log.groupBy("ingested_at").agg(F.max_by(F.struct(*fields), "run").alias("b")).select("ingested_at", "b.*")
+
     def _not_quarantined(self, rejected: DataFrame, run_no: int, last_at: int) -> DataFrame:
         """Rejected rows without those of the batch read again that earlier runs wrote.
 
@@ -162,7 +225,7 @@ class SilverReplay:
 
     def run(self, bronze: DataFrame) -> DataFrame:
         """Process the new landing batches of the whole Bronze table; returns this run's per-batch log."""
-        log = self._log()
+        log = self.log()
         run_no, prior = 0, None
         if log is not None:
             last = log.agg(
@@ -192,14 +255,15 @@ class SilverReplay:
             kept.select(*SILVER_COLUMNS, "ingested_at"), self.cfg.silver, run_no, ["event_date"], fmt
         )
         rejected = quarantined_rows(judged).select(*QUARANTINE_COLUMNS, "ingested_at")
-        written = read_path(self.spark, self.cfg.silver, fmt, SILVER_TABLE_SCHEMA).where(
-            F.col("run") <= run_no
-        )
+        of_runs = F.col("run").between(0, run_no)
+        written = read_path(self.spark, self.cfg.silver, fmt, SILVER_TABLE_SCHEMA).where(of_runs)
         if prior is not None:
             rejected = self._not_quarantined(rejected, run_no, last["at"])
             written = written.where(F.unix_micros("ingested_at") >= F.lit(last["at"]))
         write_run(rejected, self.cfg.quarantine, run_no, ["event_date"], fmt)
+        refused = read_path(self.spark, self.cfg.quarantine, fmt, QUARANTINE_TABLE_SCHEMA).where(of_runs)
         batch_log = mb.late_per_batch(mb.written_per_batch(result["summary"], written), judged)
+        batch_log = mb.rejected_per_batch(batch_log, refused)
         write_run(batch_log, self.log_path, run_no, [])
         judged.unpersist()
         return read_path(self.spark, self.log_path, "parquet", SILVER_BATCH_LOG_SCHEMA).where(F.col("run") == run_no)

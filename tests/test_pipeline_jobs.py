@@ -279,8 +279,9 @@ def test_runs_that_write_nothing_leave_readable_tables(spark):
     good = spark.createDataFrame(
         [("t1", "1", 5.0, "USD", "2025-06-01T10:00:00Z", dt.datetime(2025, 6, 2))], BRONZE_LANDED_SCHEMA
     )
-    second = SilverReplay(spark, cfg).run(bad.unionByName(good)).collect()
-    assert [(r.input_rows, r.written) for r in second] == [(1, 1)]
+    second = SilverReplay(spark, cfg).run(bad.unionByName(good))
+    # The last batch of a run is read again by the next one and logged anew.
+    assert [(r.input_rows, r.written) for r in second.orderBy("ingested_at").collect()] == [(1, 0), (1, 1)]
     cfg2 = LedgerConfig(root=shared_work_dir(spark, "empty-topic"))
     BronzeIngest(spark, cfg2).write_batch(spark.createDataFrame([], TOPIC_RECORD_SCHEMA), 0)
     assert BronzeIngest(spark, cfg2).committed_offsets(1).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.schemas import BRONZE_LANDED_SCHEMA
-from paylake.streaming.silver import batch_metrics, start_silver
+from paylake.streaming.silver import BatchMetrics, start_silver
 
 BATCHES = [
     [("a", "10:00"), ("a", "10:00"), ("b", "10:30")],
@@ -54,22 +54,26 @@ def _run(spark, bounded):
         .option("pathGlobFilter", "*.parquet")
         .parquet(feed)
     )
-    silver_q, quarantine_q = start_silver(
-        spark, stream, cfg, bounded=bounded, available_now=True, state_partitions=2
-    )
-    silver_q.awaitTermination()
-    quarantine_q.awaitTermination()
+    metrics = BatchMetrics(spark, cfg)
+    spark.streams.addListener(metrics)
+    queries = start_silver(spark, stream, cfg, bounded=bounded, available_now=True, state_partitions=2)
+    for query in queries:
+        query.awaitTermination()
+        metrics.wait_for(query)
+    spark.streams.removeListener(metrics)
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     ids = sorted(r.transaction_id for r in spark.read.parquet(cfg.silver).collect())
-    return ids, silver_q, cfg
+    return ids, metrics, cfg
 
 
 def test_unbounded_dedup_and_late_rows(spark):
-    ids, q, _ = _run(spark, bounded=False)
+    ids, metrics, _ = _run(spark, bounded=False)
     assert ids == ["a", "b", "c", "d", "g", "h", "i"]
-    metrics = batch_metrics(q, "silver_metrics")
-    assert sum(m.get("valid_rows", 0) for m in metrics) == 7
-    assert sum(m["late_rows"] for m in metrics) == 2
+    silver = {r.batch_id: (r.valid_rows, r.late_rows) for r in metrics.read("silver").collect()}
+    assert set(silver) >= set(range(7)) and sum(v for v, _ in silver.values()) == 7
+    assert sum(late for _, late in silver.values()) == 2
+    quarantine = metrics.read("quarantine").collect()
+    assert len(quarantine) == 7 and sum(r.rejected_rows for r in quarantine) == 0
 
 
 def test_bounded_dedup_lets_expired_id_pass(spark):
