@@ -34,6 +34,16 @@ class LedgerConfig:
     topic_servers: str = "localhost:9094"
     topic: str = "transactions"
     starting_offsets: str = "earliest"
+    security_protocol: str = "PLAINTEXT"
+    bronze_partition: str = "event_date"
+    # Folders that do not follow from the root.
+    bronze_path: str | None = None
+    silver_path: str | None = None
+    quarantine_path: str | None = None
+    gold_path: str | None = None
+    bronze_checkpoint: str | None = None
+    silver_checkpoint: str | None = None
+    gold_checkpoint: str | None = None
 
     @classmethod
     def from_env(cls, environ: dict | None = None) -> "LedgerConfig":
@@ -41,8 +51,12 @@ class LedgerConfig:
 
         ``DATA_ROOT`` (default ``data/<ENV>``, ``ENV`` default ``dev``) roots every
         table and checkpoint; ``SOURCE_TIMEZONE``, ``ALLOWED_CURRENCIES``,
-        ``KAFKA_BOOTSTRAP_SERVERS``, ``KAFKA_TOPIC`` and ``STARTING_OFFSETS``
-        override the other defaults.
+        ``KAFKA_BOOTSTRAP_SERVERS``, ``KAFKA_TOPIC``, ``KAFKA_SECURITY_PROTOCOL``,
+        ``STARTING_OFFSETS``, ``TABLE_FORMAT`` and ``BRONZE_PARTITION_COL`` override the
+        other defaults. ``BRONZE_OUTPUT_PATH``, ``SILVER_OUTPUT_PATH``,
+        ``QUARANTINE_OUTPUT_PATH`` and ``GOLD_OUTPUT_PATH`` place single tables, and
+        ``BRONZE_CHECKPOINT_PATH``, ``SILVER_CHECKPOINT_PATH`` and
+        ``GOLD_CHECKPOINT_PATH`` the checkpoints of single stages.
         """
         env = os.environ if environ is None else environ
         root = env.get("DATA_ROOT") or f"data/{env.get('ENV', 'dev')}"
@@ -53,6 +67,16 @@ class LedgerConfig:
             topic_servers=env.get("KAFKA_BOOTSTRAP_SERVERS", "localhost:9094"),
             topic=env.get("KAFKA_TOPIC", "transactions"),
             starting_offsets=env.get("STARTING_OFFSETS", "earliest"),
+            security_protocol=env.get("KAFKA_SECURITY_PROTOCOL", "PLAINTEXT"),
+            table_format=env.get("TABLE_FORMAT", "parquet"),
+            bronze_partition=env.get("BRONZE_PARTITION_COL", "event_date"),
+            bronze_path=env.get("BRONZE_OUTPUT_PATH"),
+            silver_path=env.get("SILVER_OUTPUT_PATH"),
+            quarantine_path=env.get("QUARANTINE_OUTPUT_PATH"),
+            gold_path=env.get("GOLD_OUTPUT_PATH"),
+            bronze_checkpoint=env.get("BRONZE_CHECKPOINT_PATH"),
+            silver_checkpoint=env.get("SILVER_CHECKPOINT_PATH"),
+            gold_checkpoint=env.get("GOLD_CHECKPOINT_PATH"),
         )
 
     def path(self, name: str) -> str:
@@ -60,38 +84,44 @@ class LedgerConfig:
 
     @property
     def bronze(self) -> str:
-        return self.path("bronze/transactions")
+        return self.bronze_path or self.path("bronze/transactions")
 
     @property
     def silver(self) -> str:
-        return self.path("silver/transactions")
+        return self.silver_path or self.path("silver/transactions")
 
     @property
     def quarantine(self) -> str:
-        return self.path("quarantine/transactions")
+        return self.quarantine_path or self.path("quarantine/transactions")
 
     @property
     def gold_aggregates(self) -> str:
-        return self.path("gold/aggregates_daily")
+        return self.gold_table("aggregates_daily")
 
     @property
     def gold_top_users(self) -> str:
-        return self.path("gold/top_users_daily")
+        return self.gold_table("top_users_daily")
 
     @property
     def gold_user_batches(self) -> str:
-        return self.path("gold/user_batch_totals")
+        return self.gold_table("user_batch_totals")
 
     @property
     def gold_cumulative_aggregates(self) -> str:
-        return self.path("gold/aggregates_daily_cumulative")
+        return self.gold_table("aggregates_daily_cumulative")
 
     @property
     def gold_cumulative_top_users(self) -> str:
-        return self.path("gold/top_users_daily_cumulative")
+        return self.gold_table("top_users_daily_cumulative")
+
+    def gold_table(self, name: str) -> str:
+        return f"{(self.gold_path or self.path('gold')).rstrip('/')}/{name}"
 
     def checkpoint(self, query: str) -> str:
-        return self.path(f"checkpoints/{query}")
+        """Checkpoint folder of a stage's query; the quarantine is written by the Silver stage."""
+        stage = {"quarantine": "silver"}.get(query, query)
+        folder = getattr(self, f"{stage}_checkpoint", None)
+        return f"{folder.rstrip('/')}/{query}" if folder else self.path(f"checkpoints/{query}")
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:

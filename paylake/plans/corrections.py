@@ -106,7 +106,7 @@ def reprocess_quarantine(spark: SparkSession, cfg: LedgerConfig, allowed: str |
     added = add_to_silver(spark, cfg, valid_rows(judged))
     dates = dates_with(judged, ~F.col("validation_reason").eqNullSafe(F.col("old_reason")))
     rest = lambda rows: quarantined_rows(rows).withColumn("event_date", F.col("stored_date")).select(*table.columns)
-    rewrite_dates(judged, cfg.quarantine, [r["event_date"] for r in dates], rest)
+    rewrite_dates(judged, cfg.quarantine, [r["event_date"] for r in dates], rest, cfg.table_format)
     return added.select(*SILVER_COLUMNS)
 
 
@@ -126,7 +126,7 @@ def erase_user(spark: SparkSession, cfg: LedgerConfig, user_id: str) -> DataFram
         dates = [r["event_date"] for r in found]
         if name == "silver":
             note_dates(spark, cfg, dates)
-        rewrite_dates(table, path, dates, lambda rows: rows.where(~own))
+        rewrite_dates(table, path, dates, lambda rows: rows.where(~own), cfg.table_format)
         report += [(name, r["event_date"], r["wanted"], r["n_rows"] - r["wanted"]) for r in found]
         if found and not spark.read.format(cfg.table_format).load(path).where(own).isEmpty():
             raise RuntimeError(f"{name} still holds rows of the erased user")

@@ -9,6 +9,8 @@ in-memory result.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +19,26 @@ from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.functions.rules import REASONS
 from paylake.operators import microbatch as mb
 from paylake.operators import synthetic
+from paylake.operators.ingest import parse_events
 from paylake.operators.quality import valid_rows, validate
 from paylake.schemas import (
     BRONZE_COLUMNS,
+    BRONZE_STREAM_SCHEMA,
     BRONZE_TABLE_SCHEMA,
     EVENT_FIELDS,
+    EVENT_SCHEMA,
     QUARANTINE_COLUMNS,
     QUARANTINE_TABLE_SCHEMA,
     SILVER_COLUMNS,
+    SILVER_STREAM_SCHEMA,
     SILVER_TABLE_SCHEMA,
 )
 from paylake.sources import topic
 from paylake.sources.sinks import is_folder, overwrite_partitions
-from paylake.sources.tables import read_path, read_table, table_path
+from paylake.sources.tables import read_path, read_stream, read_table, table_path
 from paylake.streaming.bronze import BronzeIngest, read_topic_export, start_bronze
-from paylake.streaming.gold import GoldWriter
-from paylake.streaming.silver import SilverReplay
+from paylake.streaming.gold import GoldWriter, start_gold
+from paylake.streaming.silver import SilverReplay, start_silver
 from paylake.plans.stream_reports import STREAM_DEDUP_SQL
 
 # Date range rebuilt by the Silver backfill report.
@@ -137,6 +143,48 @@ def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.generate_like(read_table(spark, data_dir, "tx_silver"), GENERATOR_SEED)
 
 
+def run_generated_feed(events: DataFrame, cfg: LedgerConfig, topic_folder: str) -> DataFrame:
+    """Publish events to a topic folder and stream them through all stages; count what each holds.
+
+    Each stage streams the table of the one before it. Amounts should add up to the same
+    total everywhere, and nothing should be rejected, late or repeated.
+    """
+    spark = events.sparkSession
+    topic.publish_in_order(events, topic_folder)
+    bronze = run_bronze_stream(spark, topic_folder, cfg)
+    landed = read_stream(spark, cfg.bronze, BRONZE_STREAM_SCHEMA, cfg.table_format)
+    for query in start_silver(spark, landed, cfg, available_now=True):
+        query.awaitTermination()
+    silver = read_stream(spark, cfg.silver, SILVER_STREAM_SCHEMA, cfg.table_format)
+    start_gold(spark, silver, cfg, available_now=True).awaitTermination()
+
+    messages = parse_events(spark.read.parquet(topic_folder))
+    stored = lambda path, schema: read_path(spark, path, cfg.table_format, schema)
+    gold = spark.read.format(cfg.table_format).load(cfg.gold_aggregates)
+    stages = {
+        "topic": messages,
+        "bronze": bronze,
+        "silver": stored(cfg.silver, SILVER_STREAM_SCHEMA),
+        "quarantine": stored(cfg.quarantine, EVENT_SCHEMA),
+    }
+    count = F.count(F.lit(1))
+    totals = [rows.agg(count.alias("n"), F.sum("amount").alias("total")).withColumn("stage", F.lit(stage)) for stage, rows in stages.items()]
+    totals.append(gold.agg(F.sum("tx_count").alias("n"), F.sum("total_amount").alias("total")).withColumn("stage", F.lit("gold")))
+    report = reduce(DataFrame.unionByName, totals)
+    return report.select("stage", F.coalesce("n", F.lit(0)).alias("transactions"), F.coalesce("total", F.lit(0.0)).alias("total_amount"))
+
+
+def generated_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream as many generated events as Silver holds through all stages, under the environment's settings.
+
+    Tables go to a fresh folder unless the environment names another place.
+    """
+    prepare_session(spark)
+    folder = shared_work_dir(spark, "generated-feed")
+    cfg = LedgerConfig.from_env({"DATA_ROOT": folder, **os.environ})
+    return run_generated_feed(generate_transactions(spark, data_dir), cfg, f"{folder}/topic")
+
+
 def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Silver stage over every landed batch; return its quarantine table."""
     prepare_session(spark)

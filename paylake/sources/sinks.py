@@ -46,11 +46,11 @@ def in_values(column: str, values: list) -> Column:
     return found | F.col(column).isNull() if None in values else found
 
 
-def _empty_folders(spark: SparkSession, folders: list[str], schema: StructType) -> None:
+def _empty_folders(spark: SparkSession, folders: list[str], schema: StructType, fmt: str) -> None:
     """Replace the rows of single partition folders by none; a folder stays, with an empty file."""
     nothing = spark.createDataFrame([], schema)
     for folder in folders:
-        nothing.write.mode("overwrite").parquet(folder)
+        nothing.write.format(fmt).mode("overwrite").save(folder)
 
 
 def _data_schema(df: DataFrame, partition_cols: list[str]) -> StructType:
@@ -70,10 +70,10 @@ def write_run(
     put its rows elsewhere.
     """
     cols = list(["event_date"] if partition_cols is None else partition_cols) + ["run"]
-    if fmt == "parquet":
+    if fmt != "delta":
         fs, pattern = _locate(df.sparkSession, path.rstrip("/") + "/*" * (len(cols) - 1) + f"/run={run_no}")
         left = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
-        _empty_folders(df.sparkSession, left, _data_schema(df, cols))
+        _empty_folders(df.sparkSession, left, _data_schema(df, cols), fmt)
     _write_dynamic(df.withColumn("run", F.lit(run_no).cast("long")), path, cols, fmt)
 
 
@@ -90,7 +90,7 @@ def dates_with(table: DataFrame, wanted: Column) -> list[Row]:
     return per_date.where(F.col("wanted") > 0).collect()
 
 
-def rewrite_dates(table: DataFrame, path: str, dates: list, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+def rewrite_dates(table: DataFrame, path: str, dates: list, rewrite: Callable[[DataFrame], DataFrame], fmt: str = "parquet") -> None:
     """Rewrite the rows that a table written by runs holds for ``dates``; files of other dates stay.
 
     ``table`` is the table as read from ``path``, and ``rewrite`` gives the new rows of those
@@ -104,21 +104,21 @@ def rewrite_dates(table: DataFrame, path: str, dates: list, rewrite: Callable[[D
     before = {tuple(r) for r in touched.select(*cols).distinct().collect()}
     rows = rewrite(touched)
     left = {tuple(r) for r in rows.select(*cols).distinct().collect()}
-    _write_dynamic(rows, path, cols)
+    _write_dynamic(rows, path, cols, fmt)
     emptied = [_partition_folder(path, dict(zip(cols, values))) for values in before - left]
-    _empty_folders(table.sparkSession, emptied, _data_schema(rows, cols))
+    _empty_folders(table.sparkSession, emptied, _data_schema(rows, cols), fmt)
 
 
-def replace_dates(df: DataFrame, path: str, dates: list) -> None:
+def replace_dates(df: DataFrame, path: str, dates: list, fmt: str = "parquet") -> None:
     """Let ``dates`` of a table partitioned by ``event_date`` hold the rows of ``df`` and no others."""
     spark = df.sparkSession
     left = {r[0] for r in df.select("event_date").distinct().collect()}
-    _write_dynamic(df, path, ["event_date"])
+    _write_dynamic(df, path, ["event_date"], fmt)
     emptied = [_partition_folder(path, {"event_date": date}) for date in dates if date not in left]
-    _empty_folders(spark, [f for f in emptied if path_exists(spark, f)], _data_schema(df, ["event_date"]))
+    _empty_folders(spark, [f for f in emptied if path_exists(spark, f)], _data_schema(df, ["event_date"]), fmt)
 
 
-def _write_dynamic(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
+def _write_dynamic(df: DataFrame, path: str, partition_cols: list[str], fmt: str) -> None:
     (
         df.write.format(fmt)
         .mode("overwrite")

@@ -25,10 +25,11 @@ def read_path(spark: SparkSession, path: str, fmt: str = "parquet", schema=None)
     """Scan a table folder written by one of the pipeline's jobs.
 
     With its declared ``schema`` a folder that holds no rows yet reads as
-    an empty table instead of failing schema inference.
+    an empty table instead of failing schema inference. Delta tables know
+    their schema and accept no other.
     """
     reader = spark.read.format(fmt)
-    if schema is not None:
+    if schema is not None and fmt != "delta":
         reader = reader.schema(schema)
     return reader.load(path)
 
@@ -45,7 +46,9 @@ def read_stream(
     Declaring the schema (partition columns included) lets a stream start
     before the table has any data.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt)
+    if fmt != "delta":
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

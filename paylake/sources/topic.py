@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paylake.config import LedgerConfig
 from paylake.functions.text import json_payload
+from paylake.functions.timestamps import parse_event_time
 from paylake.operators.ingest import parse_events
 from paylake.schemas import EVENT_FIELDS
 
@@ -31,6 +32,7 @@ def publish_to_kafka(events: DataFrame, cfg: LedgerConfig) -> None:
         to_messages(events)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", cfg.topic_servers)
+        .option("kafka.security.protocol", cfg.security_protocol)
         .option("topic", cfg.topic)
         .save()
     )
@@ -43,6 +45,26 @@ def publish_to_folder(events: DataFrame, folder: str) -> None:
     ).text(folder)
 
 
+def publish_in_order(events: DataFrame, folder: str) -> None:
+    """Write the messages in order of their timestamp text, as an export of the topic's records.
+
+    Each writing task is a topic partition and numbers its records from 0. Spark sorts
+    by range, so no task holds all messages.
+    """
+    ordered = events.orderBy("timestamp", "transaction_id").withColumn("_place", F.monotonically_increasing_id())
+    (
+        ordered.select(
+            F.shiftright("_place", 33).cast("int").alias("topic_part"),
+            F.col("_place").bitwiseAND((1 << 33) - 1).alias("msg_offset"),
+            parse_event_time(F.col("timestamp")).alias("broker_ts"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            F.encode(json_payload(EVENT_FIELDS), "UTF-8").alias("msg_value"),
+        )
+        .write.mode("append")
+        .parquet(folder)
+    )
+
+
 def read_folder_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages written by ``publish_to_folder``, as ``msg_value`` bytes."""
     return spark.read.text(folder).select(F.encode("value", "UTF-8").alias("msg_value"))

@@ -4,9 +4,8 @@ The stage reads the transaction topic (Kafka in a deployment, or a folder
 holding an export of the topic's records) as a stream, and for every
 micro-batch:
 
-1. skips records at or below the offset already committed for their topic
-   partition, so re-reading a topic from the start never lands a record
-   twice;
+1. skips records that earlier batches have landed, so re-reading a topic from
+   the start never lands a record twice, and one that arrives late still lands;
 2. collapses redelivered copies of a record (same partition and offset);
 3. parses and dates the events (``paylake.operators.ingest``);
 4. writes them under ``event_date=<d>/run=<batch id>``, replacing whatever
@@ -63,6 +62,7 @@ def topic_options(cfg: LedgerConfig) -> dict[str, str]:
     """Kafka source options: earliest offsets, tolerate offsets that expired."""
     return {
         "kafka.bootstrap.servers": cfg.topic_servers,
+        "kafka.security.protocol": cfg.security_protocol,
         "subscribe": cfg.topic,
         "startingOffsets": cfg.starting_offsets,
         "failOnDataLoss": "false",
@@ -118,17 +118,31 @@ class BronzeIngest:
         )
         return log.groupBy("topic_part").agg(F.max("max_offset").alias("committed"))
 
+    def _not_landed(self, records: DataFrame, committed: DataFrame, batch_id: int) -> DataFrame:
+        """Records that earlier runs have not landed.
+
+        Most lie above the highest landed offset of their partition. The others are looked
+        up in Bronze: it is probed by their keys and not shuffled.
+        """
+        marked = records.join(committed, "topic_part", "left").withColumn(
+            "again", F.coalesce(F.col("msg_offset") <= F.col("committed"), F.lit(False))
+        ).drop("committed")
+        again = marked.where("again").select(*RECORD_KEY).distinct()
+        if again.isEmpty():
+            return marked.where("NOT again").drop("again")
+        bronze = read_path(self.spark, self.cfg.bronze, self.cfg.table_format, BRONZE_TABLE_SCHEMA)
+        landed = bronze.where(F.col("run") < batch_id).select(*RECORD_KEY).join(again, RECORD_KEY, "left_semi")
+        return marked.join(landed.distinct(), RECORD_KEY, "left_anti").drop("again")
+
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         committed = self.committed_offsets(batch_id)
         if committed is not None:
-            records = records.join(committed, "topic_part", "left").where(
-                F.col("committed").isNull() | (F.col("msg_offset") > F.col("committed"))
-            )
+            records = self._not_landed(records, committed, batch_id)
         landed = bronze_rows(
             distinct_records(records.select(*TOPIC_RECORD_SCHEMA.fieldNames())),
             keep=RECORD_KEY + ["broker_ts"],
         )
-        write_run(landed, self.cfg.bronze, batch_id, ["event_date"], self.cfg.table_format)
+        write_run(landed, self.cfg.bronze, batch_id, [self.cfg.bronze_partition], self.cfg.table_format)
         written = read_path(self.spark, self.cfg.bronze, self.cfg.table_format, BRONZE_TABLE_SCHEMA)
         offsets = (
             written.where(F.col("run") == batch_id)

@@ -69,12 +69,14 @@ class GoldWriter:
             self.spark,
             gold.aggregates_from_user_totals(per_user),
             self.cfg.gold_aggregates,
+            fmt=self.cfg.table_format,
             materialize=False,
         )
         replace_batches(
             self.spark,
             gold.rank_top(per_user, ["batch_id", *gold.DAY_CURRENCY], self.cfg.top_k),
             self.cfg.gold_top_users,
+            fmt=self.cfg.table_format,
             materialize=False,
         )
         if self.cumulative:
@@ -92,17 +94,19 @@ class GoldWriter:
         rows = silver.where(in_values("event_date", dates)).withColumn("batch_id", F.lit(RESTATED_BATCH).cast("long"))
         per_user = gold.batch_user_totals(rows, "batch_id").checkpoint(eager=True)
         top = gold.rank_top(per_user, ["batch_id", *gold.DAY_CURRENCY], self.cfg.top_k)
-        replace_dates(gold.aggregates_from_user_totals(per_user), self.cfg.gold_aggregates, dates)
-        replace_dates(top, self.cfg.gold_top_users, dates)
+        tables = {self.cfg.gold_aggregates: gold.aggregates_from_user_totals(per_user), self.cfg.gold_top_users: top}
         if self.cumulative:
-            replace_dates(per_user, self.cfg.gold_user_batches, dates)
-            replace_dates(gold.cumulative_aggregates(per_user), self.cfg.gold_cumulative_aggregates, dates)
-            replace_dates(
-                gold.cumulative_top_users(per_user, self.cfg.top_k), self.cfg.gold_cumulative_top_users, dates
-            )
+            tables |= {
+                self.cfg.gold_user_batches: per_user,
+                self.cfg.gold_cumulative_aggregates: gold.cumulative_aggregates(per_user),
+                self.cfg.gold_cumulative_top_users: gold.cumulative_top_users(per_user, self.cfg.top_k),
+            }
+        for path, rows in tables.items():
+            replace_dates(rows, path, dates, self.cfg.table_format)
 
     def _update_cumulative(self, per_user: DataFrame, batch_id: int) -> None:
-        replace_batches(self.spark, per_user, self.cfg.gold_user_batches, materialize=False)
+        fmt = self.cfg.table_format
+        replace_batches(self.spark, per_user, self.cfg.gold_user_batches, fmt=fmt, materialize=False)
         write_run(per_user.select("event_date").distinct(), self.touched_log, batch_id, [])
         pending = self._pending()
         waiting = {r[0] for r in pending.select("run").distinct().collect()}
@@ -128,12 +132,13 @@ class GoldWriter:
 
     def refresh(self, batches: set[int]) -> None:
         """Recompute the whole-day tables for the dates that these batches touched."""
+        fmt = self.cfg.table_format
         touched = self.spark.read.parquet(self.touched_log).where(F.col("run").isin(list(batches)))
         dates = [r[0] for r in touched.select("event_date").distinct().collect()]
-        state = self.spark.read.parquet(self.cfg.gold_user_batches).where(in_values("event_date", dates))
-        overwrite_partitions(gold.cumulative_aggregates(state), self.cfg.gold_cumulative_aggregates)
+        state = self.spark.read.format(fmt).load(self.cfg.gold_user_batches).where(in_values("event_date", dates))
+        overwrite_partitions(gold.cumulative_aggregates(state), self.cfg.gold_cumulative_aggregates, fmt=fmt)
         overwrite_partitions(
-            gold.cumulative_top_users(state, self.cfg.top_k), self.cfg.gold_cumulative_top_users
+            gold.cumulative_top_users(state, self.cfg.top_k), self.cfg.gold_cumulative_top_users, fmt=fmt
         )
         covered = self.spark.createDataFrame([(b,) for b in batches], "covered long")
         write_run(covered, self.refresh_log, max(batches), [])
