@@ -49,11 +49,13 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     """Feature slots, one row per word, and the word bounds of each document."""
     words = find_words(data, offsets)
     shapes = _shapes(data, offsets)
-    same = np.zeros(len(shapes), dtype=bool)
-    same[1:] = words.hashes[1:] == words.hashes[:-1]
-    pair = np.roll(words.hashes, 1) * np.uint64(3) + words.hashes
-    pair[same] = np.uint64(1)
-    shape_pair = np.roll(shapes, 1) * np.uint64(5) + shapes
+    # The first word of a document is paired with its beginning, not with another document.
+    first = words.bounds[:-1][np.diff(words.bounds) > 0]
+    before, shape_before = np.roll(words.hashes, 1), np.roll(shapes, 1)
+    before[first] = shape_before[first] = 0
+    pair = before * np.uint64(3) + words.hashes
+    pair[before == words.hashes] = np.uint64(1)
+    shape_pair = shape_before * np.uint64(5) + shapes
     kinds = [words.hashes, pair, shapes * np.uint64(7), shape_pair]
     slots = np.stack([mix(k) >> np.uint64(64 - TABLE_BITS) for k in kinds], axis=1).astype(np.int64)
     return slots, words.bounds
@@ -64,9 +66,12 @@ def _raw_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     out = np.zeros(len(column))
     for row, end, data, offsets in document_groups(column):
         slots, bounds = text_features(data, offsets)
-        sums = np.concatenate([[0.0], np.cumsum(weights[slots].sum(axis=1, dtype=np.float64))])
         count = np.diff(bounds)
-        out[row:end] = np.diff(sums[bounds]) / np.maximum(1, count * slots.shape[1])
+        used = count > 0
+        if used.any():
+            # Each text is added up by itself, so its score is the same in any batch.
+            sums = np.add.reduceat(weights[slots].sum(axis=1, dtype=np.float64), bounds[:-1][used])
+            out[row:end][used] = sums / (count[used] * slots.shape[1])
     return out * SCALE
 
 
