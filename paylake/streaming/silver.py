@@ -150,7 +150,8 @@ class BatchMetrics(StreamingQueryListener):
     def wait_for(self, query: StreamingQuery, seconds: float = 60) -> None:
         """Wait until the last batch of a stopped query is stored."""
         until = time.monotonic() + seconds
-        while query.lastProgress and self.stored.get(query.name, -1) < query.lastProgress.batchId:
+        last = max((p.batchId for p in query.recentProgress if p.observedMetrics), default=-1)
+        while self.stored.get(query.name, -1) < last:
             if time.monotonic() > until:
                 raise TimeoutError(f"metrics of the last batch of {query.name} are not stored")
             time.sleep(0.1)
@@ -159,13 +160,12 @@ class BatchMetrics(StreamingQueryListener):
         name, progress = event.progress.name, event.progress
         if name not in self.TABLES:
             return
-        metrics = batch_metrics(progress)
-        # A trigger that found no new data reports the next batch without metrics.
-        if len(metrics) > 2:
-            schema = self.TABLES[name]
+        # A trigger that found no new data reports the next batch, without metrics.
+        if progress.observedMetrics:
+            metrics, schema = batch_metrics(progress), self.TABLES[name]
             row = tuple(metrics.get(column.split()[0], 0) for column in schema.split(", "))
             write_run(self.spark.createDataFrame([row], schema).coalesce(1), self._path(name), progress.batchId, [])
-        self.stored[name] = progress.batchId
+            self.stored[name] = progress.batchId
 
     def onQueryStarted(self, event) -> None: ...
 
