@@ -49,7 +49,8 @@ _HEADERS = {
     "target_uri": "WARC-Target-URI",
     "payload_digest": "WARC-Payload-Digest",
 }
-_FINISHED = "_archives.json"
+# Every finished write leaves a list of its archives, under a name that begins like this.
+_FINISHED = "_archives"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Bytes of archives that one read task gets; larger archives are tasks of their own.
 PARTITION_BYTES = 128 << 20
@@ -114,7 +115,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = open_folder(self.path)
         store.create_dir(folder, recursive=True)
-        with store.open_output_stream(f"{folder}/{_FINISHED}") as out:
+        with store.open_output_stream(f"{folder}/{_FINISHED}-{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps(sorted(n for m in messages if m for n in m.names)).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
@@ -192,11 +193,12 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[Archives]:
         store, folder = open_folder(self.path)
         files = {i.base_name: i.size for i in store.get_file_info(fs.FileSelector(folder)) if i.is_file}
-        if _FINISHED in files:
-            with store.open_input_stream(f"{folder}/{_FINISHED}") as finished:
-                names = json.loads(finished.read())
-        else:
-            names = sorted(n for n in files if n.endswith(".warc.gz"))
+        lists = [n for n in files if n.startswith(_FINISHED)]
+        names = [] if lists else [n for n in files if n.endswith(".warc.gz")]
+        for finished in lists:
+            with store.open_input_stream(f"{folder}/{finished}") as source:
+                names += json.loads(source.read())
+        names.sort()
         parts, size = [Archives([])], 0
         for name in names:
             if parts[-1].names and size + files[name] > PARTITION_BYTES:

@@ -37,6 +37,15 @@ def test_reads_plain_gzip_members(spark, tmp_path):
     assert [(r.record_id, r.payload_bytes, len(r.payload)) for r in rows] == [(f"<{i}>", i * 70_000, i * 70_000) for i in range(4)]
 
 
+def test_a_second_write_adds_its_records(spark, tmp_path):
+    register_warc(spark)
+    for page in (1, 2):
+        rows = spark.createDataFrame([(page, "u", f"text {page}", "")], SCHEMA)
+        page_records(rows).write.format("warc").mode("append").save(str(tmp_path / "two"))
+    stored = spark.read.format("warc").load(str(tmp_path / "two")).where("record_type = 'response'").collect()
+    assert sorted(r.payload for r in stored) == [b"text 1", b"text 2"]
+
+
 def test_empty_table(spark, tmp_path):
     register_warc(spark)
     page_records(spark.createDataFrame([], SCHEMA)).write.format("warc").mode("append").save(str(tmp_path / "none"))
