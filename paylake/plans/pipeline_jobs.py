@@ -34,7 +34,7 @@ from paylake.schemas import (
     SILVER_TABLE_SCHEMA,
 )
 from paylake.sources import topic
-from paylake.sources.sinks import is_folder, overwrite_partitions
+from paylake.sources.sinks import is_folder, path_exists, rewrite_dates, write_run
 from paylake.sources.tables import read_path, read_stream, read_table, table_path
 from paylake.streaming.bronze import BronzeIngest, read_topic_export, start_bronze
 from paylake.streaming.gold import GoldWriter, start_gold
@@ -105,16 +105,21 @@ def backfill_silver(
 
     Every valid row takes part in deduplication (an id's surviving copy is
     its earliest landing, whatever its date); only the survivors dated in
-    the range are written, replacing those date partitions and nothing else.
-    No row is late in a backfill. Returns the rows written.
+    the range are written. They replace all that the Silver job's runs hold
+    for those dates, also where a date has no valid rows any more, and nothing
+    else. No row is late in a backfill. Returns the rows written.
     """
+    spark = bronze.sparkSession
     valid = valid_rows(validate(bronze)).select(*SILVER_COLUMNS, "ingested_at")
-    kept = mb.first_arrivals(valid)
-    in_range = kept.where(F.col("event_date").between(F.lit(first), F.lit(last))).select(
-        *SILVER_COLUMNS
-    )
-    overwrite_partitions(in_range, silver_path, "event_date", fmt)
-    return in_range
+    kept = mb.first_arrivals(valid).where(F.col("event_date").between(F.lit(first), F.lit(last)))
+    in_range = kept.select(*SILVER_COLUMNS, "ingested_at")
+    if path_exists(spark, silver_path):
+        dates = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+        table = read_path(spark, silver_path, fmt, SILVER_TABLE_SCHEMA)
+        rewrite_dates(table, silver_path, dates, lambda _: in_range.withColumn("run", F.lit(0).cast("long")), fmt)
+    else:
+        write_run(in_range, silver_path, 0, ["event_date"], fmt)
+    return in_range.select(*SILVER_COLUMNS)
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.plans import corrections as co
-from paylake.plans import stream_reports as sp
-from paylake.schemas import BRONZE_LANDED_SCHEMA, SILVER_COLUMNS
+from paylake.plans.pipeline_jobs import backfill_silver
+from paylake.schemas import BRONZE_LANDED_SCHEMA
 from paylake.sources.sinks import write_run
 from paylake.streaming.gold import GoldWriter
 from paylake.streaming.silver import SilverReplay
@@ -117,3 +117,14 @@ def test_rerun_that_puts_rows_elsewhere_leaves_none_behind(spark, ledger):
     write_run(rows(2), table, 1)
     got = {(r.event_date.day, r.run) for r in spark.read.parquet(table).collect()}
     assert got == {(9, 0), (2, 1)}
+
+
+def test_backfill_works_on_the_jobs_own_table(spark, ledger):
+    """Bronze lost the only row of June 3; the backfill clears that day and leaves others as they are."""
+    cfg, bronze = ledger
+    before = _files(spark, cfg.silver)
+    second, fourth = dt.date(2025, 6, 2), dt.date(2025, 6, 4)
+    backfill_silver(bronze.where("transaction_id <> 't3'"), cfg.silver, second, fourth)
+    rows = {(r.transaction_id, r.event_date.day) for r in co.stored_silver(spark, cfg).collect()}
+    assert rows == {("t1", 1), ("t2", 2), ("t4", 4), ("t8", 4), ("t10", 4), ("t9", 5)}
+    assert not {d for d, _ in before ^ _files(spark, cfg.silver)} - {second, dt.date(2025, 6, 3), fourth}
