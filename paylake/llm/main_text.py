@@ -47,6 +47,12 @@ _MARKS = frozenset(
     " footer header menu modal nav navbar navigation newsletter notice pagination popup promo promoted related search"
     " share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+# Those that mark it as part of a longer name too, such as site-footer, and words that turn this round.
+_MARKS_IN_NAMES = frozenset(
+    "advert advertisement breadcrumb breadcrumbs comment comments consent cookie cookies footer navbar newsletter"
+    " pagination promo related sidebar sponsored".split()
+)
+_NOT_MARKED = {"has", "no", "not", "with", "without"}
 _ARTICLE = {"article", "main"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = frozenset(
@@ -89,13 +95,19 @@ class Block:
         return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
 
+def _names_boilerplate(names: str) -> bool:
+    """Whether one of the names, split at white space, stands for boilerplate."""
+    parts = ({*re.split("[-_]+", name)} for name in names.split())
+    return not _MARKS.isdisjoint(names.split()) or any(p & _MARKS_IN_NAMES and not p & _NOT_MARKED for p in parts)
+
+
 def _marked(rest: str) -> bool:
     """Whether the attributes of a tag name boilerplate or hide the element."""
     if "=" not in rest and "hidden" not in rest.lower():
         return False
     for m in _ATTRIBUTE.finditer(rest):
         name, value = m[1].lower(), unescape(m[2] or m[3] or m[4] or "").lower()
-        if name in ("class", "id", "role") and not _MARKS.isdisjoint(value.split()):
+        if name in ("class", "id", "role") and _names_boilerplate(value):
             return True
         if name == "hidden" or name == "aria-hidden" and value.strip() == "true" or name == "style" and _NOT_SHOWN.search(value):
             return True
@@ -202,8 +214,11 @@ def split_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _first_pass(block: Block) -> bool | None:
-    """True for content, False for boilerplate, None for an open case."""
+def _first_pass(block: Block, told_by_words: bool) -> bool | None:
+    """True for content, False for boilerplate, None for an open case.
+
+    Missing stop words only count where ``told_by_words``: on pages that have any.
+    """
     if block.boilerplate:
         return False
     if block.heading:
@@ -212,6 +227,8 @@ def _first_pass(block: Block) -> bool | None:
         return False
     if block.article:
         return True if len(block.text) >= LONG_BLOCK or block.stop_words >= FEW_STOP_WORDS else None
+    if not told_by_words and len(block.text) >= SHORT_BLOCK:
+        return True
     if len(block.text) >= LONG_BLOCK:
         return block.stop_words >= FEW_STOP_WORDS
     if len(block.text) >= SHORT_BLOCK and block.stop_words >= MANY_STOP_WORDS:
@@ -278,7 +295,8 @@ def _second_pass(blocks: list[Block], decided: list[bool | None]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article of a page: its content blocks joined by one space."""
     blocks = split_blocks(html or "")
-    decided = [_first_pass(b) for b in blocks]
+    told_by_words = any(b.stop_words > 0 for b in blocks if not b.boilerplate and not b.linked)
+    decided = [_first_pass(b, told_by_words) for b in blocks]
     cards = _cards(blocks, decided)
     decided = [False if b.article in cards else label for b, label in zip(blocks, decided)]
     return " ".join(b.text for b, label in zip(blocks, _second_pass(blocks, decided)) if label)

@@ -6,6 +6,7 @@ import pytest
 from paylake.llm.main_text import extract_main_text, main_text, page_texts
 
 LONG = "It was the best of times and it was the worst of times, as the book has it, and so it is for us in the end of the day, or so they say to all of us."
+RUSSIAN = "Утром туман лежал над рекой, лодки стояли у берега, рыбаки молча чинили сети, дети бежали вдоль воды, смеялись, звали собаку, искали камни."
 
 # Pages made up for these tests.
 PAGES = {
@@ -26,6 +27,11 @@ PAGES = {
     # Wrappers whose attributes only look like marks.
     f"<div class='page has-sidebar' style='overflow:hidden' aria-hidden='false' data-id=ad><p>{LONG}</p><p class=ad>Buy it.</p></div>": LONG,
     f"<div style='color:red; display: none'>It is</div><div aria-hidden=true>It is</div><p hidden>It is</p><p>{LONG}</p>": LONG,
+    # Longer names that tell boilerplate by one of their parts.
+    "".join(f"<div class='{name}'><p>{LONG}</p></div>" for name in ("comments-area", "comment-list", "reader-comments", "cookie-banner", "site-footer", "related_posts"))
+    + f"<div class='page-with-sidebar no-comments'><article><p>{LONG}</p></article></div>": LONG,
+    # Languages without known stop words.
+    f"<nav>Меню</nav><div><p>{RUSSIAN}</p><p>{RUSSIAN}</p></div><footer>Конец</footer>": f"{RUSSIAN} {RUSSIAN}",
     # A marked element that holds most of the text.
     f"<form><div class=widget><p>{LONG}</p><p>{LONG}</p><div class=ad>It is new.</div></div></form><p>{LONG}</p>": f"{LONG} {LONG} {LONG}",
     # A list of articles under linked titles.
