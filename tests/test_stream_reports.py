@@ -38,7 +38,7 @@ def test_reconciliation_law(spark, sf01):
 
 def test_stream_dedup_keeps_earliest_batch(spark, sf01):
     got = sp.stream_dedup(spark, sf01).select("transaction_id", "ingested_at")
-    sql = sp._BRONZE_VALIDATED + (
+    sql = sp.BRONZE_JUDGED_SQL + (
         " SELECT transaction_id, min(ingested_at) FROM validated "
         "WHERE validation_reason IS NULL GROUP BY transaction_id"
     )
