@@ -92,7 +92,7 @@ def test_quarantine_payload_holds_normalised_fields(spark, folder):
 def test_late_arrival_quantiles_rank_error(spark, folder):
     from paylake.plans import stream_reports as sp
 
-    sql = sp._BRONZE_VALIDATED + """
+    sql = sp.BRONZE_JUDGED_SQL + """
       SELECT CAST(ingested_at AS DATE) AS d,
              list(epoch_us(ingested_at) - epoch_us(event_ts_utc) ORDER BY 1) AS delays
       FROM validated WHERE validation_reason IS NULL GROUP BY 1"""
