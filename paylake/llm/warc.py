@@ -298,17 +298,21 @@ def _base32(hexadecimal):
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every web page to WARC archives and list the records read back from them."""
+    """Write every web page to WARC archives and list the records read back from them.
+
+    Length and digest of a response are those of the payload as read. A revisit stores no
+    payload, so it has those that its header gives.
+    """
     prepare_text_session(spark)
     register_warc(spark)
     folder = shared_work_dir(spark, "archives")
     page_records(read_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
-    records = spark.read.format("warc").option("payload", "false").load(folder)
+    records = spark.read.format("warc").load(folder)
     page = lambda c: F.expr(f"try_cast(regexp_extract({c}, 'page:(-?[0-9]+)', 1) AS bigint)")
     return records.where(F.col("record_type").isin("response", "revisit")).select(
         page("record_id").alias("page_id"),
-        "payload_bytes",
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(_base32(F.sha1("payload")), F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
     )

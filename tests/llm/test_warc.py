@@ -2,6 +2,9 @@ import base64
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
+from paylake.llm import warc
 from paylake.llm.warc import archive_pages, page_records, register_warc
 
 SCHEMA = "page_id long, url string, html string, payload string"
@@ -58,7 +61,16 @@ def test_corpus(spark, sf001):
     for p in sorted(pages, key=lambda p: p.page_id):
         first.setdefault(p.html, p.page_id)
     want = sorted(
-        (p.page_id, len(p.html.encode()), digest(p.html), "response" if first[p.html] == p.page_id else "revisit")
+        (p.page_id, len(p.html.encode()), digest(p.html), *(("response", -1) if first[p.html] == p.page_id else ("revisit", first[p.html])))
         for p in pages
     )
-    assert sorted(tuple(r)[:4] for r in archive_pages(spark, sf001).collect()) == want
+    read = archive_pages(spark, sf001).collect()
+    assert sorted((*r[:4], -1 if r.refers_to is None else r.refers_to) for r in read) == want
+
+
+def test_length_and_digest_come_from_the_stored_payload(spark, sf001, monkeypatch):
+    """The writer is made to damage every payload, which the listing then shows."""
+    whole = warc.page_records
+    monkeypatch.setattr(warc, "page_records", lambda pages: whole(pages).withColumn("payload", F.when(F.col("payload").isNotNull(), F.encode(F.lit("cut"), "UTF-8"))))
+    read = archive_pages(spark, sf001).where("record_type = 'response'").select("payload_bytes", "payload_digest").distinct().collect()
+    assert [tuple(r) for r in read] == [(3, digest("cut"))]
