@@ -50,6 +50,30 @@ def parse_object(text: Column, schema) -> Column:
     return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Brackets, and strings; a string that names a member comes with its colon and plain value.
+_TOKENS = rf'[\[\]{{}}]|{_STRING}(?:\s*+:\s*+(?:{_STRING}|[^\s"\[\]{{}},]++)?+)?+'
+
+
+def top_level_member(text: Column, name: str) -> Column:
+    """``"name": value`` as an object's text spells it, for a member of the object itself.
+
+    Members of nested objects don't count. Of several members with this name the last
+    one holds, as for the JSON reader; NULL when there is none.
+    """
+
+    def step(found: Column, token: Column) -> Column:
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        named = (found["depth"] == 1) & token.rlike(rf'^"{name}"\s*:')
+        return F.struct(
+            (found["depth"] + change).alias("depth"),
+            F.when(named, token).otherwise(found["member"]).alias("member"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("member"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)), start, step, lambda found: found["member"])
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object under the event parser's rules.
 

@@ -151,6 +151,18 @@ def test_numbers_keep_their_spelling_and_words_are_no_amounts(spark):
     assert {r.i: (r.user_id, r.amount) for r in got} == {i: c[1:] for i, c in enumerate(cases)}
 
 
+def test_members_of_nested_objects_change_no_field(spark):
+    inf = float("inf")
+    cases = [('"x":{"user_id":1.00},"user_id":"1.0"', "1.0", None), ('"user_id":1.00,"x":[{"user_id":1.0}]', "1.00", None),
+             ('"amount":Infinity,"note":{"amount":"+INF"}', None, inf), ('"note":{"amount":Infinity},"amount":"+INF"', None, None),
+             ('"user_id":2.50,"user_id":2.5', "2.5", None), ('"a":"{ \\" [","user_id" : 3.10,"b":"}"', "3.10", None),
+             ('"a":"user_id","b":":9.90","user_id":9.9', "9.9", None), ('"user_id":{"user_id":4.0}', '{"user_id":4.0}', None),
+             ('"note":"' + 'x\\"' * 50_000 + '","user_id":5.0e1', "5.0e1", None)]
+    rows = [(i, ("{" + c[0] + "}").encode()) for i, c in enumerate(cases)]
+    got = ingest.parse_events(spark.createDataFrame(rows, "i int, msg_value binary"), keep=["i"]).collect()
+    assert {r.i: (r.user_id, r.amount) for r in got} == {i: c[1:] for i, c in enumerate(cases)}
+
+
 def test_timestamp_ends_where_the_text_ends(spark):
     df = spark.createDataFrame([("2025-06-01T10:00:00Z\n",), ("2025-06-01\n",), ("2025-06-01T10:00Z\n",)], "t string")
     assert df.where(parse_event_time(F.col("t")).isNotNull()).count() == 0
