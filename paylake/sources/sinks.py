@@ -6,6 +6,8 @@ the same table when it is run again after a failure:
 * ``write_run`` writes one run's rows into their own ``run=<n>`` partitions
   (below the date partition) with dynamic partition overwrite, so a rerun
   of run ``n`` replaces exactly what the failed attempt wrote;
+* ``append_run`` adds rows to a run's partitions and replaces no file, for tables
+  that a stream reads; the caller leaves out what is there already;
 * ``rewrite_dates`` changes stored rows by rewriting only the dates that hold
   them;
 * ``replace_batches`` rewrites the date partitions a batch touches, keeping
@@ -71,12 +73,30 @@ def write_run(
     """
     cols = list(["event_date"] if partition_cols is None else partition_cols) + ["run"]
     if fmt != "delta":
-        fs, pattern = _locate(df.sparkSession, path.rstrip("/") + "/*" * (len(cols) - 1) + f"/run={run_no}")
-        left = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+        left = _run_folders(df.sparkSession, path, run_no, len(cols) - 1)
         _empty_folders(df.sparkSession, left, _data_schema(df, cols), fmt)
     _write_dynamic(df.withColumn("run", F.lit(run_no).cast("long")), path, cols, fmt)
 
 
+def _run_folders(spark: SparkSession, path: str, run_no: int, levels: int) -> list[str]:
+    """The folders of one run, below ``levels`` other partition columns."""
+    fs, pattern = _locate(spark, path.rstrip("/") + "/*" * levels + f"/run={run_no}")
+    return [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+
+
+def run_exists(spark: SparkSession, path: str, run_no: int, partition_cols: list[str], fmt: str = "parquet") -> bool:
+    """Whether a table may hold rows of this run."""
+    if fmt == "delta":
+        return path_exists(spark, path)
+    return bool(_run_folders(spark, path, run_no, len(partition_cols)))
+
+
+def append_run(df: DataFrame, path: str, run_no: int, partition_cols: list[str], fmt: str = "parquet") -> None:
+    """Add rows to one run's ``<partition>/run=<run_no>`` partitions; files that are there stay."""
+    rows = df.withColumn("run", F.lit(run_no).cast("long"))
+    rows.write.format(fmt).mode("append").partitionBy(*partition_cols, "run").save(path)
+
+
 def _partition_folder(path: str, values: dict) -> str:
     """The folder of one partition, named as Spark names it."""
     parts = [f"{name}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for name, v in values.items()]

@@ -8,9 +8,12 @@ micro-batch:
    the start never lands a record twice, and one that arrives late still lands;
 2. collapses redelivered copies of a record (same partition and offset);
 3. parses and dates the events (``paylake.operators.ingest``);
-4. writes them under ``event_date=<d>/run=<batch id>``, replacing whatever
-   a failed attempt of the same batch wrote, and then records the highest
-   offset per partition it landed.
+4. appends them under ``event_date=<d>/run=<batch id>`` and then records the
+   highest offset per partition it landed.
+
+Landed files are never replaced: a batch that is tried again adds only the records
+its failed attempt did not land. The Silver stream, which takes every new file for
+new data, therefore reads each record once.
 
 A NULL event date goes to Spark's default partition, so no record is lost.
 """
@@ -34,7 +37,7 @@ from pyspark.sql.types import (
 from paylake.config import LedgerConfig
 from paylake.operators.ingest import RECORD_KEY, bronze_rows, distinct_records
 from paylake.schemas import BRONZE_TABLE_SCHEMA, OFFSETS_LOG_SCHEMA
-from paylake.sources.sinks import path_exists, write_run
+from paylake.sources.sinks import append_run, path_exists, run_exists, write_run
 from paylake.sources.tables import read_path
 
 # Columns of a topic record, as the Kafka source gives them (renamed).
@@ -118,7 +121,7 @@ class BronzeIngest:
         )
         return log.groupBy("topic_part").agg(F.max("max_offset").alias("committed"))
 
-    def _not_landed(self, records: DataFrame, committed: DataFrame, batch_id: int) -> DataFrame:
+    def _not_landed(self, records: DataFrame, committed: DataFrame) -> DataFrame:
         """Records that earlier runs have not landed.
 
         Most lie above the highest landed offset of their partition. The others are looked
@@ -131,18 +134,26 @@ class BronzeIngest:
         if again.isEmpty():
             return marked.where("NOT again").drop("again")
         bronze = read_path(self.spark, self.cfg.bronze, self.cfg.table_format, BRONZE_TABLE_SCHEMA)
-        landed = bronze.where(F.col("run") < batch_id).select(*RECORD_KEY).join(again, RECORD_KEY, "left_semi")
+        landed = bronze.select(*RECORD_KEY).join(again, RECORD_KEY, "left_semi")
         return marked.join(landed.distinct(), RECORD_KEY, "left_anti").drop("again")
 
+    def _not_in_failed_attempt(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Records that a failed attempt of this batch has not landed; reads that run's files only."""
+        if not run_exists(self.spark, self.cfg.bronze, batch_id, [self.cfg.bronze_partition], self.cfg.table_format):
+            return records
+        bronze = read_path(self.spark, self.cfg.bronze, self.cfg.table_format, BRONZE_TABLE_SCHEMA)
+        return records.join(bronze.where(F.col("run") == batch_id).select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
     def write_batch(self, records: DataFrame, batch_id: int) -> None:
         committed = self.committed_offsets(batch_id)
         if committed is not None:
-            records = self._not_landed(records, committed, batch_id)
+            records = self._not_landed(records, committed)
+        records = self._not_in_failed_attempt(records, batch_id)
         landed = bronze_rows(
             distinct_records(records.select(*TOPIC_RECORD_SCHEMA.fieldNames())),
             keep=RECORD_KEY + ["broker_ts"],
         )
-        write_run(landed, self.cfg.bronze, batch_id, [self.cfg.bronze_partition], self.cfg.table_format)
+        append_run(landed, self.cfg.bronze, batch_id, [self.cfg.bronze_partition], self.cfg.table_format)
         written = read_path(self.spark, self.cfg.bronze, self.cfg.table_format, BRONZE_TABLE_SCHEMA)
         offsets = (
             written.where(F.col("run") == batch_id)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.operators.synthetic import generate
 from paylake.plans import pipeline_jobs as pj
@@ -49,3 +51,29 @@ def test_late_lower_offsets_land_once(spark):
     land(2, *range(1, 14))
     landed = [r.msg_offset for r in read_path(spark, cfg.bronze).collect()]
     assert sorted(landed) == list(range(1, 14))
+
+
+# The records are made up for this test.
+def test_retried_batch_adds_only_what_its_failed_attempt_missed(spark, monkeypatch):
+    prepare_session(spark)
+    cfg = LedgerConfig(root=shared_work_dir(spark, "retry"))
+    ingest = BronzeIngest(spark, cfg)
+    files = lambda: set(read_path(spark, cfg.bronze).inputFiles())
+
+    def land(batch, *offsets):
+        rows = [(0, o, dt.datetime(2025, 6, 1), None, bytearray(b'{"user_id": "%d"}' % o), None) for o in offsets]
+        ingest.write_batch(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA), batch)
+
+    land(0, 1, 2)
+    # The attempt stops after its rows landed, before its offsets are noted.
+    with monkeypatch.context() as stopped:
+        stopped.setattr("paylake.streaming.bronze.write_run", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            land(1, 3, 4)
+    before = files()
+    land(1, 3, 4)
+    assert files() == before
+    land(1, 3, 4, 5)
+    assert before < files()
+    land(2, 6)
+    assert sorted(r.msg_offset for r in read_path(spark, cfg.bronze).collect()) == [1, 2, 3, 4, 5, 6]
