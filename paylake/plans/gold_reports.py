@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.operators import gold
-from paylake.sources.tables import read_table
+from paylake.sources.tables import read_path, read_table, stream_table
 from paylake.streaming.day_close import DayClose
-from paylake.streaming.gold import GoldWriter
+from paylake.streaming.gold import GoldWriter, start_gold
 
 GOLD_AGG_COLUMNS = [
     "batch_id",
@@ -24,6 +24,10 @@ GOLD_AGG_COLUMNS = [
     "unique_users",
 ]
 
+GOLD_AGG_SCHEMA = (
+    "batch_id long, event_date date, currency string, total_amount double, tx_count long, avg_amount double, unique_users long"
+)
+
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
@@ -47,12 +51,21 @@ def _writer(spark: SparkSession, cumulative: bool) -> GoldWriter:
     return GoldWriter(spark, cfg, cumulative=cumulative, batch_col="commit_version")
 
 
+def run_gold_stream(spark: SparkSession, data_dir: str, cfg: LedgerConfig) -> DataFrame:
+    """Stream the Silver commits that are there now into Gold; return the totals table.
+
+    A run takes the files that the checkpoint of ``cfg`` does not know yet, all in one
+    trigger, since the files of a commit arrive together. Each commit is a batch of its own.
+    """
+    writer = GoldWriter(spark, cfg, batch_col="commit_version")
+    start_gold(spark, stream_table(spark, data_dir, "tx_silver"), cfg, available_now=True, writer=writer).awaitTermination()
+    return read_path(spark, cfg.gold_aggregates, cfg.table_format, GOLD_AGG_SCHEMA)
+
+
 def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the Gold writer over every Silver commit; return the totals table."""
-    silver = _silver(spark, data_dir)
-    writer = _writer(spark, cumulative=False)
-    writer.write_batch(silver, 0)
-    return spark.read.parquet(writer.cfg.gold_aggregates).select(*GOLD_AGG_COLUMNS)
+    """Stream every Silver commit into new Gold tables; return the totals table."""
+    prepare_session(spark)
+    return run_gold_stream(spark, data_dir, LedgerConfig(root=shared_work_dir(spark, "gold"))).select(*GOLD_AGG_COLUMNS)
 
 
 def gold_replay_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paylake.sources.sinks import is_folder
+
 LEDGER_TABLES = ["tx_messages", "tx_bronze", "tx_silver", "gold_daily_appends"]
 
 
@@ -21,6 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One ledger table, a folder of files or a single file, as a stream of its files."""
+    path, reader = table_path(data_dir, name), spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream reads folders only, so a single file is picked by its name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Scan a table folder written by one of the pipeline's jobs.
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paylake.config import LedgerConfig, shared_work_dir
+from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.plans import gold_reports as gr
 from paylake.plans import silver_reports as sr
 from paylake.sources.tables import read_table
@@ -117,3 +117,17 @@ def test_late_commit_reaches_the_whole_day(spark):
             writer.write_batch(spark.createDataFrame(rows, schema), batch)
         writer.refresh_pending()
         assert spark.read.parquet(cfg.gold_cumulative_aggregates).first().total_amount == 16.0
+
+
+def test_gold_stream_resumes_from_its_checkpoint(spark, sf001, tmp_path):
+    prepare_session(spark)
+    silver, cfg = spark.read.parquet(f"{sf001}/tx_silver.parquet"), LedgerConfig(root=shared_work_dir(spark, "gold-resume"))
+    middle = silver.agg(F.percentile_approx("commit_version", 0.5)).first()[0]
+    rows = lambda df: sorted(map(str, df.select(*gr.GOLD_AGG_COLUMNS).collect()))
+    for part in (F.col("commit_version") <= middle, F.col("commit_version") > middle):
+        silver.where(part).write.mode("append").parquet(str(tmp_path / "tx_silver.parquet"))
+        got = rows(gr.run_gold_stream(spark, str(tmp_path), cfg))
+    assert got == rows(gr.gold_job(spark, sf001))
+    files = spark.read.parquet(cfg.gold_aggregates).inputFiles()
+    gr.run_gold_stream(spark, str(tmp_path), cfg)
+    assert spark.read.parquet(cfg.gold_aggregates).inputFiles() == files
