@@ -175,27 +175,22 @@ def money_order_desc() -> list[Column]:
     return [klass.desc(), huge.desc_nulls_last(), *finite]
 
 
-def cents(amount: Column) -> Column:
-    """Amount rounded half away from zero to 2 decimals; NULL if not finite."""
-    return F.when(is_finite(amount), F.round(amount.try_cast(EXACT_TYPE), 2))
-
-
 def sum_cents(amount: Column) -> Column:
     """Exact sum of the rounded amounts as ``decimal(28,2)``; NULL if none.
 
     Amounts on the ten-thousandths path are rounded to cents in ``long``
     arithmetic (half away from zero) and summed as ``long``; the others are
-    rounded and summed as decimals.
+    rounded and summed as decimals. The sum is also NULL where the type can't
+    hold it (1e26 and more) or an amount is 1e28 or more.
     """
     finite = is_finite(amount)
     units, in_units = _units(amount)
     in_units = finite & in_units
     whole_cents = F.signum(units).cast("long") * F.floor((F.abs(units) + F.lit(50)) / F.lit(100)).cast("long")
     fast = F.sum(F.when(in_units, whole_cents))
-    slow = F.sum(F.when(finite & ~in_units, F.round(amount.try_cast(EXACT_TYPE), 2)))
+    rounded = F.when(finite & ~in_units, F.round(amount.try_cast(EXACT_TYPE), 2))
+    slow = F.try_sum(rounded)
+    too_large = (F.count_if(finite & ~in_units) > F.count(rounded)) | (slow.isNull() & (F.count(rounded) > 0))
     fast_dec = (fast.cast("decimal(38,0)") / F.lit(100)).cast(CENTS_TYPE)
-    return (
-        F.when(fast.isNull() & slow.isNull(), F.lit(None).cast(CENTS_TYPE))
-        .otherwise(F.coalesce(fast_dec, F.lit(0).cast(CENTS_TYPE)) + F.coalesce(slow, F.lit(0)).cast(CENTS_TYPE))
-        .cast(CENTS_TYPE)
-    )
+    total = F.try_add(F.coalesce(fast_dec, F.lit(0).cast(CENTS_TYPE)), F.coalesce(slow, F.lit(0).cast(CENTS_TYPE)))
+    return F.when(~too_large & (fast.isNotNull() | slow.isNotNull()), total.try_cast(CENTS_TYPE))

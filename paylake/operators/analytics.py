@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from paylake.config import DEFAULT_TOP_K, ensure_checkpoint_dir
 from paylake.functions.money import (
-    cents,
     is_finite,
     merge_money_aggs,
     money_aggs,
@@ -165,14 +164,15 @@ def aggregates_daily_exact(silver: DataFrame) -> DataFrame:
     """Daily totals in exact two-decimal money.
 
     Amounts are rounded half away from zero to cents; NaN and Infinity
-    are left out of the sum and mean but counted in ``tx_count``.
+    are left out of the sum and mean but counted in ``tx_count``. A total too
+    large for its type is NULL, with its mean; the counts stay right.
     """
     return (
         silver.groupBy(*DAY_CURRENCY)
         .agg(
             sum_cents(F.col("amount")).alias("total_amount"),
             F.count(F.lit(1)).alias("tx_count"),
-            F.count(cents(F.col("amount"))).alias("finite_count"),
+            F.count_if(is_finite(F.col("amount"))).alias("finite_count"),
         )
         .withColumn(
             "avg_amount",

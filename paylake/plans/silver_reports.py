@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.config import prepare_session
-from paylake.operators import analytics
+from paylake.operators import activity, analytics
 from paylake.sources.tables import read_table
 
 
@@ -103,6 +103,54 @@ FROM series GROUP BY user_id, currency, amount, series HAVING count(*) >= 2
 """
 
 
+def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users of each day, of the last 7 and 30 days, and new users."""
+    return activity.active_users_rolling(_silver(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who come back in the weeks after their first transaction, by starting week."""
+    return activity.cohort_retention(_silver(spark, data_dir))
+
+
+def spending_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments at which a user's spending in a currency within 24 hours rises above 1,000."""
+    return activity.spending_limit_alerts(_silver(spark, data_dir))
+
+
+ACTIVE_USERS_ROLLING_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM tx_silver),
+active AS (SELECT DISTINCT user_id, event_date AS seen, min(event_date) OVER (PARTITION BY user_id) AS first_seen FROM tx_silver)
+SELECT event_date, count(DISTINCT user_id) FILTER (seen = event_date) AS users_1d,
+       count(DISTINCT user_id) FILTER (seen > event_date - 7) AS users_7d, count(DISTINCT user_id) AS users_30d,
+       count(DISTINCT user_id) FILTER (first_seen = event_date) AS new_users
+FROM days LEFT JOIN active ON seen <= event_date AND seen > event_date - 30 GROUP BY event_date
+"""
+
+COHORT_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM tx_silver),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+calendar AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM weeks)
+SELECT cohort_week, CAST((calendar.week - cohort_week) // 7 AS INTEGER) AS weeks_later,
+       count(DISTINCT cohorts.user_id) AS cohort_users, count(DISTINCT weeks.user_id) AS active_users
+FROM cohorts JOIN calendar ON calendar.week >= cohort_week
+LEFT JOIN weeks ON weeks.user_id = cohorts.user_id AND weeks.week = calendar.week GROUP BY ALL
+"""
+
+SPENDING_LIMIT_ALERTS_SQL = """
+WITH moments AS (
+  SELECT user_id, currency, event_ts_utc, count(*) AS n, sum(TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10))) AS own
+  FROM tx_silver WHERE CAST(amount AS VARCHAR) NOT ILIKE '%nan%' AND abs(amount) <> 'inf'::DOUBLE
+  GROUP BY user_id, currency, event_ts_utc),
+totals AS (
+  SELECT *, sum(own) OVER period AS total, sum(n) OVER period AS rows_24h FROM moments
+  WINDOW period AS (PARTITION BY user_id, currency ORDER BY event_ts_utc
+                    RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW))
+SELECT user_id, currency, event_ts_utc AS alert_ts, CAST(total AS DOUBLE) AS amount_24h, CAST(rows_24h AS BIGINT) AS tx_count_24h
+FROM totals WHERE total > 1000 AND total - own <= 1000
+"""
+
+
 # Exact money: each amount enters by its decimal spelling, summed as a decimal.
 _EXACT = "TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,10))"
 _FINITE = "(NOT (CAST(amount AS VARCHAR) ILIKE '%nan%') AND abs(amount) <> 'inf'::DOUBLE)"
