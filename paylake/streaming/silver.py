@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -237,7 +236,8 @@ class SilverReplay:
             bronze = bronze.where(F.unix_micros("ingested_at") >= F.lit(last["at"]))
         validated = validate(bronze, self.cfg.allowed_currencies, self.cfg.source_tz)
         result = mb.replay(validated, self.cfg.watermark_delay, prior)
-        judged = result["judged"].persist(StorageLevel.MEMORY_AND_DISK)
+        # Judging a row again costs less than keeping all of Bronze on the executors' disks.
+        judged = result["judged"]
         kept = result["kept"]
         fmt = self.cfg.table_format
         if path_exists(self.spark, self.cfg.silver):
@@ -265,5 +265,4 @@ class SilverReplay:
         batch_log = mb.late_per_batch(mb.written_per_batch(result["summary"], written), judged)
         batch_log = mb.rejected_per_batch(batch_log, refused)
         write_run(batch_log, self.log_path, run_no, [])
-        judged.unpersist()
         return read_path(self.spark, self.log_path, "parquet", SILVER_BATCH_LOG_SCHEMA).where(F.col("run") == run_no)
