@@ -276,14 +276,14 @@ def heavy_users(silver: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Users with at least ``min_share`` of their currency's transactions.
 
     Counts per user are exact and pre-aggregated map-side; the currency
-    totals are derived from those counts (one row per currency) and joined
-    back, which adaptive execution turns into a broadcast once it has seen
-    that side's size.
+    totals are derived from those counts and broadcast: Silver holds accepted
+    currencies only, so they have no more rows than the allow-list has codes,
+    and no currency's users meet in one task.
     """
     per_user = silver.groupBy("currency", "user_id").agg(F.count(F.lit(1)).alias("n"))
     totals = per_user.groupBy("currency").agg(F.sum("n").alias("total"))
     return (
-        per_user.join(totals, "currency")
+        per_user.join(F.broadcast(totals), "currency")
         .withColumn("est_share", F.col("n") / F.col("total"))
         .where(F.col("est_share") >= min_share)
         .select("currency", "user_id", "est_share")

@@ -19,8 +19,9 @@ from paylake.config import LedgerConfig, prepare_session, shared_work_dir
 from paylake.functions.rules import REASONS
 from paylake.operators import microbatch as mb
 from paylake.operators import synthetic
+from paylake.operators.trace import TRACE_COLUMNS, trace_records
 from paylake.operators.ingest import parse_events
-from paylake.operators.quality import valid_rows, validate
+from paylake.operators.quality import quarantined_rows, valid_rows, validate
 from paylake.schemas import (
     BRONZE_COLUMNS,
     BRONZE_STREAM_SCHEMA,
@@ -98,6 +99,30 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_traced(messages: DataFrame, cfg: LedgerConfig, run_no: int = 0) -> DataFrame:
+    """Land topic records in Silver and quarantine as one batch, and store where each one went.
+
+    Both tables are written from the stored trace, so they hold exactly the records that it
+    says they hold, also when a stopped run is repeated under its number. Returns the trace.
+    """
+    spark, path = messages.sparkSession, cfg.path("trace")
+    traced = trace_records(messages, cfg.allowed_currencies, cfg.source_tz).withColumnRenamed("broker_ts", "ingested_at")
+    write_run(traced, path, run_no, [])
+    stored = read_path(spark, path, schema=traced.schema.add("run", "long")).where(F.col("run") == run_no)
+    silver = valid_rows(stored.where("outcome = 'silver'")).select(*SILVER_COLUMNS, "ingested_at")
+    write_run(silver, cfg.silver, run_no, ["event_date"], cfg.table_format)
+    rejected = quarantined_rows(stored).select(*QUARANTINE_COLUMNS, "ingested_at")
+    write_run(rejected, cfg.quarantine, run_no, ["event_date"], cfg.table_format)
+    return stored
+
+
+def record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every topic record ended: in Silver, in quarantine, or as a duplicate of which record."""
+    prepare_session(spark)
+    cfg = LedgerConfig(root=shared_work_dir(spark, "trace"))
+    return run_traced(read_table(spark, data_dir, "tx_messages"), cfg).select(*TRACE_COLUMNS)
+
+
 def backfill_silver(
     bronze: DataFrame, silver_path: str, first: dt.date, last: dt.date, fmt: str = "parquet"
 ) -> DataFrame:
