@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.components import connected_components
-from paylake.llm.tables import prepare_text_session, read_table, written
+from paylake.llm.tables import prepare_text_session, read_table, rows_with_keys, written
 from paylake.llm.text_batches import document_groups, find_words, mix, sequence_hashes, span_hashes
 
 SHINGLE_WORDS = 5
@@ -267,10 +267,10 @@ def group_near_copies(texts: DataFrame, similarity: float = SIMILARITY) -> DataF
     buckets = written(_bucket_rows(texts, weights).groupBy("node").agg(F.first("buckets").alias("buckets")), "buckets")
     members = buckets.select("node", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = written(members.join(written(crowded, "crowded-buckets"), "bucket"), "bucket-members")
+    members = written(rows_with_keys(members, written(crowded, "crowded-buckets"), "bucket"), "bucket-members")
     nodes = members.select("node").distinct()
     roots = written(nodes.select("node", F.col("node").alias("root")), "roots")
-    candidates = texts.select("node", "text").join(written(nodes, "candidates"), "node", "left_semi")
+    candidates = rows_with_keys(texts.select("node", "text"), written(nodes, "candidates"), "node")
     candidates = written(candidates.dropDuplicates(["node"]), "candidate-texts")
 
     for compared in (*COMPARED_WITH, None):

@@ -10,8 +10,12 @@ from paylake.sources.tables import read_table
 
 # Rows of one Arrow batch: bounds what a Python worker holds when texts are long.
 ARROW_ROWS = 500
+# Bits for each key in the bitmap of ``rows_with_keys``: about one row in 32 without a key passes it.
+KEY_BITS = 32
+# Bits of the largest bitmap, 32 MB. With very many keys more rows pass; the join after it decides.
+MOST_BITS = 1 << 28
 
-__all__ = ["prepare_text_session", "read_table", "row_identity", "written"]
+__all__ = ["prepare_text_session", "read_table", "row_identity", "rows_with_keys", "written"]
 
 
 def prepare_text_session(spark: SparkSession) -> SparkSession:
@@ -32,6 +36,21 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, a written table: a left semi join for wide rows.
+
+    A bitmap of hashed keys goes to every executor first. Most rows without a key are
+    left out by it where they are read, so only the others are shuffled for the join.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(max(1, min(MOST_BITS, KEY_BITS * keys.count()))))
+    block, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmap = keys.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), bit.bitwiseAND(7).cast("int")) == 1
+    likely = rows.join(F.broadcast(bitmap), (block == F.col("block")) & is_set, "left_semi")
+    return likely.join(keys, key, "left_semi")
+
+
 def row_identity(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
     """Columns ``row_id`` and ``row_check`` that lead results back to the rows of a text.
 

@@ -6,6 +6,7 @@ import pytest
 
 from paylake.llm import near_copies as near
 from paylake.llm.components import connected_components
+from paylake.llm.tables import rows_with_keys, written
 
 SCHEMA = "doc_id long, text string, node string, root string"
 
@@ -90,3 +91,55 @@ def test_odd_rows(spark):
     kept = near.drop_near_copies(frame).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, ""), (0, "alone"), (3, long + " 50"), (5, "")]
     assert near.find_near_copies(frame.limit(0)).count() == near.drop_near_copies(frame.limit(0)).count() == 0
+
+
+def shuffled_rows(df):
+    """Rows of ``df`` and the most that one shuffle of its plan wrote."""
+    found = df.collect()
+    plans, most = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        metric = plan.metrics().get("shuffleRecordsWritten")
+        most = max(most, metric.get().value() if metric.isDefined() else 0)
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found, most
+
+
+@pytest.fixture
+def large_keys(spark):
+    """Joins as for keys that are too many to broadcast."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_only_candidate_texts_are_shuffled(spark, monkeypatch, large_keys):
+    shuffled = []
+
+    def recorded(df, purpose):
+        if purpose == "candidate-texts":
+            shuffled.append(shuffled_rows(df)[1])
+        return written(df, purpose)
+
+    monkeypatch.setattr(near, "written", recorded)
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(30)) for _ in range(1000)]
+    texts += [text + " end" for text in texts[:20]]
+    frame = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    classes = {r.doc_id: r.class_id for r in near.find_near_copies(frame).collect()}
+    assert classes == {i: i if i < 1000 else i - 1000 for i in range(1020)}
+    assert 40 <= shuffled[0] < 150
+
+
+@pytest.mark.parametrize("most_bits", [1 << 28, 8])
+def test_rows_with_keys(spark, monkeypatch, large_keys, most_bits):
+    monkeypatch.setattr("paylake.llm.tables.MOST_BITS", most_bits)
+    rows = spark.createDataFrame([(k, n) for n in range(2) for k in [None, *range(-2000, 2000)]], "k long, n int")
+    keys = spark.createDataFrame([(k,) for k in [None, *range(-2500, 2500, 50)]], "k long")
+    found, _ = shuffled_rows(rows_with_keys(rows, keys, "k"))
+    assert sorted(map(tuple, found)) == sorted((k, n) for n in range(2) for k in range(-2000, 2000, 50))
+    assert rows_with_keys(rows, keys.limit(0), "k").count() == 0
